@@ -31,7 +31,7 @@ from depotline.plans.orders import ORDERS_MART_COLUMNS, orders_mart
 from depotline.plans.shipments import SHIPMENTS_MART_COLUMNS, shipments_mart
 from depotline.plans.tickets import MAPPING_COLUMNS, recent_tickets, ticket_order_mapping, ticket_order_mapping_with_month
 from depotline.session import fresh_path
-from depotline.sources.sinks import read_table, replace_table, write_partitioned
+from depotline.sources.sinks import read_table, replace_table, table_exists, write_partitioned
 from depotline.sources.tables import SourceTables, open_sources
 
 PARTITION = "month"
@@ -124,8 +124,6 @@ def refresh_orders_table(spark: SparkSession, data_dir: str, path: str, as_of: s
     soft-deleted anywhere in the source are purged. Without a table every
     live order is built.
     """
-    from depotline.sources.sinks import table_exists
-
     src = open_sources(spark, data_dir)
     day = as_date(as_of, DEFAULT_AS_OF)
     if table_exists(spark, path):
@@ -147,8 +145,6 @@ def refresh_appointments_table(spark: SparkSession, data_dir: str, path: str, as
     to the new month and emptied months are emptied. Without a table every
     live appointment is built.
     """
-    from depotline.sources.sinks import table_exists
-
     src = open_sources(spark, data_dir)
     day = as_date(as_of, DEFAULT_AS_OF)
     if table_exists(spark, path):
@@ -202,9 +198,13 @@ def orders_mart_daily_replay(
     dead = dead_keys(src.orders, "id", soft_delete="deleted_at").cache()
     try:
         day = first_day
+        exists = table_exists(spark, path)
         while day <= last_day:
             start = window_start(day)
-            delta = staged.where(F.col("__synced") >= F.lit(start.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp"))
+            delta = staged
+            if exists:
+                delta = staged.where(F.col("__synced") >= F.lit(start.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp"))
+            exists = True
             refresh_stored_table(
                 spark, path, delta.drop("__synced"), ["id"], PARTITION, None,
                 dead_keys=dead, unique=True, stage_delta=False,

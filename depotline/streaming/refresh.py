@@ -30,11 +30,15 @@ PARTITION = "month"
 
 
 def read_change_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The source table's files as a stream, with its declared schema."""
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[table]).option("pathGlobFilter", f"{table}.parquet")
+    """The source table's files as a stream, with its declared schema.
+
+    The table is ``<data_dir>/<table>.parquet``, a single file or a folder of
+    files; files added later arrive as new micro-batches.
+    """
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir}/{table}.parquet*")
 
 
 def latest_per_key(batch: DataFrame, key: str = "id", synced: str = "_fivetran_synced") -> DataFrame:

@@ -4,7 +4,20 @@ from __future__ import annotations
 
 import pytest
 
-from depotline.plans import orders, orders_sql
+from depotline.plans import (
+    addresses,
+    appointments,
+    appointments_sql,
+    maintenance,
+    orders,
+    orders_sql,
+    reports,
+    reports_sql,
+    shipments,
+    shipments_sql,
+    tickets,
+    tickets_sql,
+)
 from tests.support import data_root, diff, duck, duck_rows, spark_rows
 
 CASES = {
@@ -21,6 +34,44 @@ CASES = {
     "order_notes_cleanup": (orders.order_notes_cleanup_job, orders_sql.ORDER_NOTES_CLEANUP_SQL),
     "external_id_parts": (orders.external_id_parts_job, orders_sql.EXTERNAL_ID_PARTS_SQL),
     "order_number_collisions": (orders.order_number_collisions_job, orders_sql.ORDER_NUMBER_COLLISIONS_SQL),
+    "location_type_classify": (addresses.location_type_classify_job, orders_sql.LOCATION_TYPE_CLASSIFY_SQL),
+    "province_resolution": (addresses.province_resolution_job, appointments_sql.PROVINCE_RESOLUTION_SQL),
+    "address_title_case": (addresses.address_title_case_job, appointments_sql.ADDRESS_TITLE_CASE_SQL),
+    "appointment_labels": (appointments.appointment_labels_job, appointments_sql.APPOINTMENT_LABELS_SQL),
+    "appointment_header": (appointments.appointment_header_job, appointments_sql.APPOINTMENT_HEADER_SQL),
+    "appointment_addresses": (appointments.appointment_addresses_job, appointments_sql.APPOINTMENT_ADDRESSES_SQL),
+    "appointment_items": (appointments.appointment_items_job, appointments_sql.APPOINTMENT_ITEMS_SQL),
+    "appointment_delivery_windows": (
+        appointments.appointment_delivery_windows_job, appointments_sql.APPOINTMENT_DELIVERY_WINDOWS_SQL),
+    "duplicate_appointment_shipments": (
+        appointments.duplicate_appointment_shipments_job, appointments_sql.DUPLICATE_APPOINTMENT_SHIPMENTS_SQL),
+    "one_person_flags": (appointments.one_person_flags_job, appointments_sql.ONE_PERSON_FLAGS_SQL),
+    "job_subtype_labels": (appointments.job_subtype_labels_job, appointments_sql.JOB_SUBTYPE_LABELS_SQL),
+    "item_packages": (shipments.item_packages_job, shipments_sql.ITEM_PACKAGES_SQL),
+    "package_item_links": (shipments.package_item_links_job, shipments_sql.PACKAGE_ITEM_LINKS_SQL),
+    "shipment_return_flags": (shipments.shipment_return_flags_job, shipments_sql.SHIPMENT_RETURN_FLAGS_SQL),
+    "dropped_carrier_shipments": (shipments.dropped_carrier_shipments_job, shipments_sql.DROPPED_CARRIER_SHIPMENTS_SQL),
+    "item_weight_conversion": (shipments.item_weight_conversion_job, shipments_sql.ITEM_WEIGHT_CONVERSION_SQL),
+    "item_dimensions_in_inches": (shipments.item_dimensions_in_inches_job, shipments_sql.ITEM_DIMENSIONS_IN_INCHES_SQL),
+    "package_measures": (shipments.package_measures_job, shipments_sql.PACKAGE_MEASURES_SQL),
+    "carrier_service_labels": (shipments.carrier_service_labels_job, shipments_sql.CARRIER_SERVICE_LABELS_SQL),
+    "recent_tickets": (tickets.recent_tickets_job, tickets_sql.RECENT_TICKETS_SQL),
+    "ticket_reference_usability": (tickets.ticket_reference_usability_job, tickets_sql.TICKET_REFERENCE_USABILITY_SQL),
+    "ticket_match_candidates": (tickets.ticket_match_candidates_job, tickets_sql.TICKET_MATCH_CANDIDATES_SQL),
+    "ticket_field_matches": (tickets.ticket_field_matches_job, tickets_sql.TICKET_FIELD_MATCHES_SQL),
+    "ticket_text_matches": (tickets.ticket_text_matches_job, tickets_sql.TICKET_TEXT_MATCHES_SQL),
+    "ticket_order_number_extract": (tickets.ticket_order_number_extract_job, tickets_sql.TICKET_ORDER_NUMBER_EXTRACT_SQL),
+    "unmapped_tickets": (tickets.unmapped_tickets_job, tickets_sql.UNMAPPED_TICKETS_SQL),
+    "liveness_counts": (reports.liveness_counts_job, reports_sql.LIVENESS_COUNTS_SQL),
+    "changed_keys": (reports.changed_keys_job, reports_sql.CHANGED_KEYS_SQL),
+    "shipments_either_synced": (reports.shipments_either_synced_job, reports_sql.SHIPMENTS_EITHER_SYNCED_SQL),
+    "orders_mart_build": (maintenance.orders_mart_build_job, orders_sql.ORDERS_MART_BUILD_SQL),
+    "appointments_mart_build": (maintenance.appointments_mart_build_job, appointments_sql.APPOINTMENTS_MART_BUILD_SQL),
+    "shipments_mart_build": (maintenance.shipments_mart_build_job, shipments_sql.SHIPMENTS_MART_BUILD_SQL),
+    "ticket_order_mapping_build": (maintenance.ticket_order_mapping_build_job, tickets_sql.TICKET_ORDER_MAPPING_BUILD_SQL),
+    "ticket_order_mapping_replace": (
+        maintenance.ticket_order_mapping_replace_job, tickets_sql.TICKET_ORDER_MAPPING_REPLACE_SQL),
+    "mart_month_partitions": (maintenance.mart_month_partitions_job, orders_sql.MART_MONTH_PARTITIONS_SQL),
 }
 
 SCALES = ("sf0.01", "odd")
