@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from depotline.session import fresh_path
-from depotline.sources.sinks import empty_partition, read_table, stored_schema, table_exists, write_partitioned
+from depotline.sources.sinks import empty_partition, read_table, stored_schema, stored_schema_or_none, write_partitioned
 
 # Directory name Spark gives the NULL partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -98,6 +98,24 @@ def _row_hash(df: DataFrame, columns: list[str]) -> Column:
     return F.xxhash64(*[F.col(c) for c in columns])
 
 
+def row_index(df: DataFrame, keys: list[str], partition_column: str, data_columns: list[str]) -> DataFrame:
+    """(keys, partition, row hash) of a table's rows: enough to tell which keys a batch changes."""
+    return df.select(*keys, partition_column, _row_hash(df, data_columns).alias("__h"))
+
+
+def differs_from(delta_index: DataFrame, table_index: DataFrame, keys: list[str], broadcast_table: bool) -> bool:
+    """Whether some row of a unique-key batch is missing from the table or differs from its stored row.
+
+    Both indexes come from ``row_index``. The check is an anti-join on (keys,
+    row hash) that stops at the first difference; the table index is broadcast
+    only when the caller has checked that its size allows it.
+    """
+    t = table_index.select(*keys, "__h")
+    if broadcast_table:
+        t = F.broadcast(t)
+    return bool(delta_index.select(*keys, "__h").join(t, [*keys, "__h"], "left_anti").limit(1).collect())
+
+
 def refresh_stored_table(
     spark: SparkSession,
     path: str,
@@ -140,11 +158,12 @@ def refresh_stored_table(
         delta = read_table(spark, delta_path, with_partition)
     if unique:
         assert_unique_keys(delta, keys)
-    if not table_exists(spark, path):
+    stored = stored_schema_or_none(spark, path)
+    if stored is None:
         write_partitioned(delta, path, partition_column, None, cluster_keys)
         return RefreshResult(path, True, _collect_partition_values(delta, partition_column), [], False)
 
-    stored_data = [f for f in stored_schema(spark, path).fields if f.name != partition_column]
+    stored_data = [f for f in stored.fields if f.name != partition_column]
     target = read_table(spark, path, StructType(stored_data + [StructField(partition_column, StringType())]))
     schema_changed = _shape(stored_data) != _shape(data_fields)
 

@@ -25,14 +25,14 @@ from depotline.functions.times import (
     window_start,
 )
 from depotline.operators.liveness import dead_keys
-from depotline.operators.maintain import RefreshResult, refresh_stored_table
+from depotline.operators.maintain import RefreshResult, assert_unique_keys, differs_from, refresh_stored_table, row_index
 from depotline.plans.appointments import APPOINTMENTS_MART_COLUMNS, appointments_mart
 from depotline.plans.orders import ORDERS_MART_COLUMNS, orders_mart
 from depotline.plans.shipments import SHIPMENTS_MART_COLUMNS, shipments_mart
 from depotline.plans.tickets import MAPPING_COLUMNS, recent_tickets, ticket_order_mapping, ticket_order_mapping_with_month
 from depotline.session import fresh_path
 from depotline.sources.sinks import read_table, replace_table, table_exists, write_partitioned
-from depotline.sources.tables import SourceTables, open_sources
+from depotline.sources.tables import MAX_BROADCAST_ROWS, SourceTables, open_sources
 
 PARTITION = "month"
 
@@ -181,10 +181,14 @@ def orders_mart_daily_replay(
     """Backfill the orders table by running the daily refresh for every day, starting from nothing.
 
     The sources do not change during a replay, so the full build is computed
-    once and staged with each order's replication time; each day's delta is
-    the staged rows of orders replicated in that day's window, and each day is
-    applied with the same refresh as a scheduled run (purge, unique-key check,
-    upsert of the rows that changed, touched months rewritten).
+    once and staged with each order's replication time; each day's delta is the
+    staged rows of orders replicated in that day's window. The staged build's
+    ids are checked for uniqueness once, which covers every day's delta (each
+    is a subset). Each day first compares its delta with a cached (id, month,
+    row hash) index of the stored table, and whether dead keys are still stored
+    is known from the last write; a day that changes rows is applied with the
+    same refresh as a scheduled run (purge, upsert, touched months rewritten),
+    and a day that changes nothing writes nothing.
     """
     src = open_sources(spark, data_dir)
     path = path or fresh_path(spark, "orders_mart")
@@ -194,25 +198,35 @@ def orders_mart_daily_replay(
     built = built.withColumn(PARTITION, month_of("created_at"))
     staged_path = fresh_path(spark, "orders_replay_build")
     write_partitioned(built, staged_path, PARTITION, None, ["id"])
-    staged = read_table(spark, staged_path).cache()
+    staged = read_table(spark, staged_path)
+    data_cols = list(ORDERS_MART_COLUMNS)
+    assert_unique_keys(staged, ["id"])
+    staged = staged.withColumn("__h", F.xxhash64(*[F.col(c) for c in data_cols])).cache()
     dead = dead_keys(src.orders, "id", soft_delete="deleted_at").cache()
+    index = None
     try:
         day = first_day
-        exists = table_exists(spark, path)
         while day <= last_day:
-            start = window_start(day)
-            delta = staged
-            if exists:
-                delta = staged.where(F.col("__synced") >= F.lit(start.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp"))
-            exists = True
-            refresh_stored_table(
-                spark, path, delta.drop("__synced"), ["id"], PARTITION, None,
-                dead_keys=dead, unique=True, stage_delta=False,
-            )
+            start = F.lit(window_start(day).strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
+            fresh = index is None and not table_exists(spark, path)
+            delta = staged if fresh else staged.where(F.col("__synced") >= start)
+            if index is None or stored_dead or differs_from(delta, index, ["id"], index_rows <= MAX_BROADCAST_ROWS):
+                refresh_stored_table(
+                    spark, path, delta.drop("__synced", "__h"), ["id"], PARTITION, None,
+                    dead_keys=dead, stage_delta=False,
+                )
+                if index is not None:
+                    index.unpersist()
+                index = row_index(read_table(spark, path), ["id"], PARTITION, data_cols).cache()
+                index_rows = index.count()
+                # Dead keys still stored after this day's purge; the set only changes when the table is written.
+                stored_dead = bool(index.join(dead, "id", "left_semi").limit(1).collect())
             day += dt.timedelta(days=1)
     finally:
         staged.unpersist()
         dead.unpersist()
+        if index is not None:
+            index.unpersist()
     return read_stored(spark, path, ORDERS_MART_COLUMNS)
 
 

@@ -27,6 +27,16 @@ def stored_schema(spark: SparkSession, path: str) -> StructType:
     return spark.read.parquet(path).schema
 
 
+def stored_schema_or_none(spark: SparkSession, path: str) -> StructType | None:
+    """The stored table's schema, or None when no table is stored at ``path`` (one listing)."""
+    try:
+        return spark.read.parquet(path).schema
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     reader = spark.read
     if schema is not None:
