@@ -274,8 +274,9 @@ def appointments_mart(
     a = live_strict(src.appointments if appointments is None else appointments).where(created_since(cutoff))
     header = appointment_header(src, a)
     labels = appointment_labels(src, a)
-    ids = a.select("id") if appointments is not None else None
-    items = appointment_items(src, ids).withColumnRenamed("appointment_id", "id")
+    # Items are nested only for the appointments being built: shipments without an appointment
+    # (a NULL method id) never form a group, and the semi-join shares the grouping key.
+    items = appointment_items(src, a.select("id")).withColumnRenamed("appointment_id", "id")
     address = appointment_addresses(src, a).withColumnRenamed("appointment_id", "id")
     out = header.join(labels, "id", "left").join(items, "id", "left").join(address, "id", "left")
     return out.select(*APPOINTMENTS_MART_COLUMNS)
@@ -303,10 +304,12 @@ def appointment_delivery_windows(src: SourceTables) -> DataFrame:
 def duplicate_appointment_shipments(src: SourceTables) -> DataFrame:
     """Strictly live appointments named by two or more strictly live shipments."""
     a = live_strict(src.appointments).select("id")
+    # Only shipments naming a live appointment are grouped, so shipments without a method id
+    # (one NULL key) never form a group.
     s = live_strict(src.shipments).select(F.col("shipping_method_id").alias("id"), F.col("id").alias("__sid"))
+    s = s.join(a, "id", "left_semi")
     per = s.groupBy("id").agg(F.count(F.lit(1)).alias("shipment_count"), F.sort_array(F.collect_list("__sid")).alias("shipment_ids"))
-    per = per.where(F.col("shipment_count") >= 2)
-    return per.join(a, "id", "left_semi").select("id", F.col("shipment_count").cast("long"), "shipment_ids")
+    return per.where(F.col("shipment_count") >= 2).select("id", F.col("shipment_count").cast("long"), "shipment_ids")
 
 
 def one_person_flags(src: SourceTables) -> DataFrame:
