@@ -172,6 +172,17 @@ def refresh_stored_table(
         touched = None
     else:
         delta_keys = delta.select(*keys).distinct()
+        # Months that can hold a changed key, from a narrow (keys, partition) scan of the table;
+        # the full-width comparison below then reads only those months.
+        keyed = delta_keys if dead_keys is None else delta_keys.unionByName(dead_keys.select(*keys))
+        candidates = _collect_partition_values(
+            target.select(*keys, partition_column).join(keyed, keys, "left_semi").select(partition_column)
+            .unionByName(delta.select(partition_column)),
+            partition_column,
+        )
+        if not candidates:
+            return RefreshResult(path, False, [], [], False)
+        target = target.where(_partition_in(partition_column, candidates))
         d = delta.select(*keys, _row_hash(delta, data_cols).alias("__h"))
         t = target.join(delta_keys, keys, "left_semi")
         t = t.select(*keys, _row_hash(t, data_cols).alias("__h"))

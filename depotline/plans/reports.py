@@ -19,12 +19,14 @@ TOMBSTONED_TABLES = tuple(t for t in REPLICATED_TABLES if t != "tickets")
 def liveness_counts(src: SourceTables) -> DataFrame:
     """Per table: distinct rows, and rows by tombstone state and liveness rule.
 
-    Each table is reduced by a partial aggregate before any shuffle; the union
-    of one-row results is tiny.
+    Replayed copies of a row share its id, so distinct (id, tombstone) pairs
+    count each row once; the union of one-row results is tiny.
     """
     parts = []
     for name in TOMBSTONED_TABLES:
-        t = src.table(name).distinct()
+        # Replayed copies share their id, so (id, tombstone) pairs count each row once
+        # while only two narrow columns are shuffled.
+        t = src.table(name).select("id", "_fivetran_deleted").distinct()
         flag = F.col("_fivetran_deleted")
         parts.append(
             t.agg(
