@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from depotline.session import fresh_path
+from depotline.session import discard, fresh_path
 from depotline.sources.sinks import empty_partition, read_table, stored_schema, stored_schema_or_none, write_partitioned
 
 # Directory name Spark gives the NULL partition value.
@@ -127,6 +127,34 @@ def refresh_stored_table(
     unique: bool = False,
     cluster_keys: list[str] | None = None,
     stage_delta: bool = True,
+) -> RefreshResult:
+    """Apply one change batch to the partitioned table at ``path`` (see ``_refresh``).
+
+    The staging folders the refresh creates are removed when it ends.
+    """
+    staging: list[str] = []
+    try:
+        return _refresh(
+            spark, path, delta, keys, partition_column, partition_value, dead_keys, unique, cluster_keys,
+            stage_delta, staging,
+        )
+    finally:
+        for folder in staging:
+            discard(spark, folder)
+
+
+def _refresh(
+    spark: SparkSession,
+    path: str,
+    delta: DataFrame,
+    keys: list[str],
+    partition_column: str,
+    partition_value: Column | None,
+    dead_keys: DataFrame | None,
+    unique: bool,
+    cluster_keys: list[str] | None,
+    stage_delta: bool,
+    staging: list[str],
 ) -> RefreshResult:
     """Apply one change batch to the partitioned table at ``path``.
 
@@ -154,6 +182,7 @@ def refresh_stored_table(
     delta = delta.select(*data_cols, F.col(partition_column).cast("string").alias(partition_column))
     if stage_delta:
         delta_path = fresh_path(spark, "delta")
+        staging.append(delta_path)
         write_partitioned(delta, delta_path, partition_column, None, cluster_keys)
         delta = read_table(spark, delta_path, with_partition)
     if unique:
@@ -212,6 +241,7 @@ def refresh_stored_table(
     staged = kept.unionByName(incoming.select(*data_cols, partition_column))
 
     stage_path = fresh_path(spark, "staging")
+    staging.append(stage_path)
     write_partitioned(staged, stage_path, partition_column, None, cluster_keys)
     staged_back = read_table(spark, stage_path, with_partition)
 
@@ -257,6 +287,9 @@ def purge_stored_table(spark: SparkSession, path: str, dead: DataFrame, keys: li
     schema = stored_schema(spark, path)
     kept = purge(read_table(spark, path, schema), dead, keys)
     stage_path = fresh_path(spark, "staging")
-    kept.write.mode("overwrite").parquet(stage_path)
-    read_table(spark, stage_path, schema).write.mode("overwrite").parquet(path)
+    try:
+        kept.write.mode("overwrite").parquet(stage_path)
+        read_table(spark, stage_path, schema).write.mode("overwrite").parquet(path)
+    finally:
+        discard(spark, stage_path)
     return path

@@ -30,7 +30,7 @@ from depotline.plans.appointments import APPOINTMENTS_MART_COLUMNS, appointments
 from depotline.plans.orders import ORDERS_MART_COLUMNS, orders_mart
 from depotline.plans.shipments import SHIPMENTS_MART_COLUMNS, shipments_mart
 from depotline.plans.tickets import MAPPING_COLUMNS, recent_tickets, ticket_order_mapping, ticket_order_mapping_with_month
-from depotline.session import fresh_path
+from depotline.session import discard, fresh_path
 from depotline.sources.sinks import read_table, replace_table, table_exists, write_partitioned
 from depotline.sources.tables import MAX_BROADCAST_ROWS, SourceTables, open_sources
 
@@ -227,6 +227,7 @@ def orders_mart_daily_replay(
         dead.unpersist()
         if index is not None:
             index.unpersist()
+        discard(spark, staged_path)
     return read_stored(spark, path, ORDERS_MART_COLUMNS)
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 # Folders set up for local sessions that had no spark.checkpoint.dir, keyed by application id.
 _LOCAL_ROOTS: dict[str, str] = {}
+# Locations handed out by fresh_path in this process; only these may be removed by discard.
+_MADE_HERE: set[str] = set()
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -45,4 +47,24 @@ def work_root(spark: SparkSession) -> str:
 
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused location under the work root for one table or staging result."""
-    return f"{work_root(spark)}/depotline/{name}-{uuid.uuid4().hex[:16]}"
+    path = f"{work_root(spark)}/depotline/{name}-{uuid.uuid4().hex[:16]}"
+    _MADE_HERE.add(path)
+    return path
+
+
+def discard(spark: SparkSession, path: str) -> bool:
+    """Remove a staging folder that ``fresh_path`` handed out in this process.
+
+    Any other path is left alone. Uses the Hadoop file system of the path, so it
+    works for local and cluster storage alike; returns whether anything was removed.
+    """
+    if path not in _MADE_HERE:
+        return False
+    jvm = getattr(spark.sparkContext, "_jvm", None)
+    if jvm is None:
+        return False
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    removed = bool(fs.delete(hadoop_path, True))
+    _MADE_HERE.discard(path)
+    return removed
