@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from depotline.session import discard, fresh_path
-from depotline.sources.sinks import empty_partition, read_table, stored_schema, stored_schema_or_none, write_partitioned
+from depotline.sources.sinks import empty_partition, partition_values, read_table, stored_schema, stored_schema_or_none, write_partitioned
 
 # Directory name Spark gives the NULL partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -190,7 +190,7 @@ def _refresh(
     stored = stored_schema_or_none(spark, path)
     if stored is None:
         write_partitioned(delta, path, partition_column, None, cluster_keys)
-        return RefreshResult(path, True, _collect_partition_values(delta, partition_column), [], False)
+        return RefreshResult(path, True, sorted(partition_values(read_table(spark, path, with_partition), partition_column), key=str), [], False)
 
     stored_data = [f for f in stored.fields if f.name != partition_column]
     target = read_table(spark, path, StructType(stored_data + [StructField(partition_column, StringType())]))
@@ -245,12 +245,13 @@ def _refresh(
     write_partitioned(staged, stage_path, partition_column, None, cluster_keys)
     staged_back = read_table(spark, stage_path, with_partition)
 
+    # The staged rows are already clustered, so publishing copies them without another shuffle.
     if touched is None:
-        write_partitioned(staged_back, path, partition_column, None, cluster_keys, mode="overwrite")
+        write_partitioned(staged_back, path, partition_column, None, None, mode="overwrite")
         return RefreshResult(path, False, [], [], True)
 
-    write_partitioned(staged_back, path, partition_column, None, cluster_keys, mode="overwrite", dynamic=True)
-    written = set(_collect_partition_values(staged_back, partition_column))
+    write_partitioned(staged_back, path, partition_column, None, None, mode="overwrite", dynamic=True)
+    written = partition_values(staged_back, partition_column)
     emptied = [v for v in touched if v not in written]
     for v in emptied:
         empty_partition(spark, path, partition_column, NULL_PARTITION if v is None else str(v), with_partition)

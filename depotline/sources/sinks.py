@@ -71,23 +71,40 @@ def write_partitioned(
     path: str,
     partition_column: str,
     partition_value: Column | None,
-    keys: list[str],
+    keys: list[str] | None,
     mode: str = "overwrite",
     dynamic: bool = False,
 ) -> None:
-    """Write ``df`` partitioned by ``partition_column`` and clustered by ``keys``.
+    """Write ``df`` partitioned by ``partition_column``, clustered by ``keys`` when given.
 
     ``partition_value`` computes the partition column when ``df`` lacks it.
-    With ``dynamic`` only the partitions present in ``df`` are replaced.
+    Without ``keys`` rows are written as they come, which keeps the layout of
+    an already clustered input. With ``dynamic`` only the partitions present
+    in ``df`` are replaced.
     """
     if partition_value is not None:
         df = df.withColumn(partition_column, partition_value)
-    writer = clustered(df, partition_column, keys).write.mode(mode).partitionBy(partition_column)
+    if keys:
+        df = clustered(df, partition_column, keys)
+    writer = df.write.mode(mode).partitionBy(partition_column)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
 
 
+def partition_values(df: DataFrame, partition_column: str) -> set[str | None]:
+    """Partition values present in a stored table, from its file listing (no job is run)."""
+    from urllib.parse import unquote
+
+    marker = f"/{partition_column}="
+    values: set[str | None] = set()
+    for f in df.inputFiles():
+        if marker in f:
+            raw = unquote(f.split(marker, 1)[1].split("/", 1)[0])
+            values.add(None if raw == "__HIVE_DEFAULT_PARTITION__" else raw)
+    return values
+
+
 def empty_partition(spark: SparkSession, path: str, partition_column: str, value: str, schema: StructType) -> None:
     """Replace one partition's rows with none (a partition whose rows all moved or were purged)."""
     data_schema = StructType([f for f in schema.fields if f.name != partition_column])
