@@ -13,14 +13,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from depotline.functions.times import (
     DEFAULT_AS_OF,
     DEFAULT_CUTOFF,
     as_date,
     month_of,
-    synced_before,
     synced_since,
     window_start,
 )
@@ -32,7 +30,7 @@ from depotline.plans.shipments import SHIPMENTS_MART_COLUMNS, shipments_mart
 from depotline.plans.tickets import MAPPING_COLUMNS, recent_tickets, ticket_order_mapping, ticket_order_mapping_with_month
 from depotline.session import discard, fresh_path
 from depotline.sources.sinks import read_table, replace_table, table_exists, write_partitioned
-from depotline.sources.tables import MAX_BROADCAST_ROWS, SourceTables, open_sources
+from depotline.sources.tables import MAX_BROADCAST_ROWS, open_sources
 
 PARTITION = "month"
 

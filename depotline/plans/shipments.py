@@ -28,11 +28,6 @@ RETURN_ACTION = 8
 SKU_IDENTIFIER_TYPE = 0
 ORDER_SOURCE_TYPE = "Fulfillment::Order"
 
-PACKAGE_FIELDS = (
-    "id", "name", "height_in", "length_in", "width_in", "weight_lb", "carrier_service_code", "tracking_number",
-    "label_id", "tracking_url",
-)
-
 SHIPMENTS_MART_COLUMNS = (
     "id", "shipment_number", "external_shipment_id", "facility_id", "created_at", "shipped_at", "items", "is_return",
     "is_billed", "is_freight", "fulfillment_orders_id", "logistics_carriers_id", "organization_id",

@@ -148,12 +148,6 @@ def ticket_order_mapping_with_month(src: SourceTables, tickets: DataFrame | None
     return mapping.join(months, "ticket_id", "inner")
 
 
-def order_number_collisions_for_tickets(src: SourceTables) -> DataFrame:
-    from depotline.plans.orders import order_number_collisions
-
-    return order_number_collisions(src)
-
-
 # Jobs over a data folder -------------------------------------------------------
 
 

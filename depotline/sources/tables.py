@@ -12,6 +12,20 @@ from depotline.sources.schemas import SOURCE_SCHEMAS
 # lookups are joined by shuffle, where adaptive execution may still pick a broadcast.
 MAX_BROADCAST_ROWS = 500_000
 
+# Row counts of lookup tables, keyed by application and the exact files counted. A
+# rewritten table has new file names, so it is counted again.
+_COUNTS: dict[tuple, object] = {}
+
+
+def _counted(spark: SparkSession, df: DataFrame, compute):
+    files = tuple(sorted(df.inputFiles()))
+    if not files:
+        return compute()
+    key = (spark.sparkContext.applicationId, files)
+    if key not in _COUNTS:
+        _COUNTS[key] = compute()
+    return _COUNTS[key]
+
 
 class SourceTables:
     """The replicated tables of one folder, read with declared schemas.
@@ -90,9 +104,13 @@ class SourceTables:
 
     def _sizes(self) -> dict[str, int]:
         if self._list_sizes is None:
-            # One small aggregate; its result has one row per list name.
-            rows = self.table("reference_codes").groupBy("list_name").count().collect()
-            self._list_sizes = {r["list_name"]: r["count"] for r in rows}
+            codes = self.table("reference_codes")
+
+            def count_lists() -> dict[str, int]:
+                # One small aggregate; its result has one row per list name.
+                return {r["list_name"]: r["count"] for r in codes.groupBy("list_name").count().collect()}
+
+            self._list_sizes = _counted(self.spark, codes, count_lists)
         return self._list_sizes
 
     def codes(self, list_name: str) -> DataFrame:
@@ -113,7 +131,7 @@ class SourceTables:
         """Delivery windows, broadcast when their checked row count allows it."""
         df = self.table("time_boxes")
         if self._time_box_rows is None:
-            self._time_box_rows = df.count()
+            self._time_box_rows = _counted(self.spark, df, df.count)
         if self._time_box_rows <= MAX_BROADCAST_ROWS:
             return F.broadcast(df)
         return df
