@@ -67,7 +67,9 @@ def _usable_refs(src: SourceTables, tickets: DataFrame | None) -> DataFrame:
 
 def _unusable_tickets(src: SourceTables, tickets: DataFrame | None) -> DataFrame:
     t = distinct_tickets(src, tickets)
-    return t.where(~is_usable(typed_reference())).select(F.col("id").alias("ticket_id"), "description")
+    return t.where(~is_usable(typed_reference())).select(
+        F.col("id").alias("ticket_id"), F.col("created_at").alias("ticket_created_at"), "description"
+    )
 
 
 def order_keys(src: SourceTables) -> DataFrame:
@@ -103,12 +105,19 @@ def ticket_match_candidates(src: SourceTables) -> DataFrame:
 def _field_matches(src: SourceTables, tickets: DataFrame | None) -> DataFrame:
     refs = _usable_refs(src, tickets)
     first = earliest_prior_match(refs, "reference", "ticket_created_at", order_keys(src), "order_created_at", "fulfillment_orders_id")
-    return first.select("ticket_id", "reference", "fulfillment_orders_id")
+    return first.select("ticket_id", "ticket_created_at", "reference", "fulfillment_orders_id")
+
+
+def _mapping_columns(df: DataFrame, with_month: bool) -> DataFrame:
+    cols = [F.col("ticket_id").cast("string").alias("ticket_id"), "fulfillment_orders_id"]
+    if with_month:
+        cols.append(month_of("ticket_created_at").alias("month"))
+    return df.select(*cols)
 
 
-def ticket_field_matches(src: SourceTables, tickets: DataFrame | None = None) -> DataFrame:
+def ticket_field_matches(src: SourceTables, tickets: DataFrame | None = None, with_month: bool = False) -> DataFrame:
     """Each usable-reference ticket mapped to the earliest earlier matching order."""
-    return _field_matches(src, tickets).select(F.col("ticket_id").cast("string").alias("ticket_id"), "fulfillment_orders_id")
+    return _mapping_columns(_field_matches(src, tickets), with_month)
 
 
 def unmapped_tickets(src: SourceTables) -> DataFrame:
@@ -123,12 +132,14 @@ def ticket_order_number_extract(src: SourceTables) -> DataFrame:
     return t.select("id", text_after_marker("description").alias("order_number_text"))
 
 
-def ticket_text_matches(src: SourceTables, tickets: DataFrame | None = None) -> DataFrame:
+def ticket_text_matches(src: SourceTables, tickets: DataFrame | None = None, with_month: bool = False) -> DataFrame:
     """Tickets without a usable reference mapped to every order numbered as in their description."""
-    t = _unusable_tickets(src, tickets).select("ticket_id", text_after_marker("description").alias("__number"))
+    t = _unusable_tickets(src, tickets).select(
+        "ticket_id", "ticket_created_at", text_after_marker("description").alias("__number")
+    )
     t = t.where(F.col("__number").isNotNull())
     o = src.orders.select(F.col("order_id").alias("__number"), F.col("id").alias("fulfillment_orders_id"))
-    return t.join(o, "__number", "inner").select(F.col("ticket_id").cast("string").alias("ticket_id"), "fulfillment_orders_id")
+    return _mapping_columns(t.join(o, "__number", "inner"), with_month)
 
 
 def ticket_order_mapping(src: SourceTables, tickets: DataFrame | None = None) -> DataFrame:
@@ -141,11 +152,7 @@ def ticket_order_mapping_with_month(src: SourceTables, tickets: DataFrame | None
 
     Recently replicated tickets are mostly recent ones, so a refresh rewrites few months.
     """
-    mapping = ticket_order_mapping(src, tickets)
-    months = distinct_tickets(src, tickets).select(
-        F.col("id").cast("string").alias("ticket_id"), month_of("created_at").alias("month")
-    )
-    return mapping.join(months, "ticket_id", "inner")
+    return ticket_field_matches(src, tickets, True).unionByName(ticket_text_matches(src, tickets, True))
 
 
 # Jobs over a data folder -------------------------------------------------------
