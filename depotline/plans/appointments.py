@@ -106,8 +106,16 @@ def _location_names(src: SourceTables) -> DataFrame:
     )
 
 
-def _appointment_core(src: SourceTables, a: DataFrame) -> DataFrame:
-    """Appointment columns from the row itself and its location name."""
+def _location_part(src: SourceTables, a: DataFrame) -> DataFrame:
+    """(id, external_location_name) of the given appointments, from a narrow (id, location id) projection."""
+    narrow = a.select("id", "location_id")
+    return narrow.join(_location_names(src), F.col("location_id") == F.col("__loc_id"), "inner").select(
+        "id", "external_location_name"
+    )
+
+
+def _appointment_core(src: SourceTables, a: DataFrame, with_location: bool = True) -> DataFrame:
+    """Appointment columns from the row itself, and its location name when ``with_location``."""
     core = a.select(
         "id",
         F.col("number").alias("name"),
@@ -129,6 +137,8 @@ def _appointment_core(src: SourceTables, a: DataFrame) -> DataFrame:
         utc_instant("created_at").alias("created_at"),
         "claim_number",
     )
+    if not with_location:
+        return core.drop("location_id")
     return core.join(_location_names(src), F.col("location_id") == F.col("__loc_id"), "left").drop("__loc_id", "location_id")
 
 
@@ -272,7 +282,10 @@ def appointments_mart(
     batch); item and address work is then limited to those appointments.
     """
     a = live_strict(src.appointments if appointments is None else appointments).where(created_since(cutoff))
-    header = appointment_header(src, a)
+    # Every piece joins on the appointment id, so the appointment rows are shuffled once; the location
+    # name is resolved on a narrow projection first.
+    core = _appointment_core(src, a, with_location=False).join(_location_part(src, a), "id", "left")
+    header = core.join(_live_shipments_by_appointment(src), F.col("id") == F.col("__method_id"), "left")
     labels = appointment_labels(src, a)
     # Items are nested only for the appointments being built: shipments without an appointment
     # (a NULL method id) never form a group, and the semi-join shares the grouping key.
