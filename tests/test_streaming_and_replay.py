@@ -87,3 +87,25 @@ def test_daily_replay_over_a_short_span_equals_build(spark):
         spark, folder, first_day=dt.date(2024, 12, 20), last_day=dt.date(2025, 1, 1)
     )
     _check(spark, folder, out, ORDERS_MART_ALL_SQL)
+
+
+def test_orders_stream_resumes_with_newly_arrived_files(spark):
+    """A stopped stream picks up files that arrive later, from its checkpoint."""
+    source = f"{data_root()}/sf0.01"
+    folder = fresh_path(spark, "arriving_tables")
+    for t in TABLES:
+        if t != "fulfillment_orders":
+            spark.read.parquet(f"{source}/{t}.parquet").write.parquet(f"{folder}/{t}.parquet")
+    orders = spark.read.parquet(f"{source}/fulfillment_orders.parquet")
+    # Arrival order follows replication time: older rows first, the rest in a later file.
+    cut = orders.selectExpr("percentile_approx(_fivetran_synced, 0.7)").collect()[0][0]
+    orders.where(orders["_fivetran_synced"] <= cut).write.parquet(f"{folder}/fulfillment_orders.parquet")
+    table = fresh_path(spark, "orders_mart")
+    checkpoint = fresh_path(spark, "orders_checkpoint")
+    streaming.stream_orders_table(spark, folder, table, checkpoint)
+    first = read_table(spark, table).count()
+    orders.where(orders["_fivetran_synced"] > cut).write.mode("append").parquet(f"{folder}/fulfillment_orders.parquet")
+    streaming.stream_orders_table(spark, folder, table, checkpoint)
+    final = read_table(spark, table).select(*maintenance.ORDERS_MART_COLUMNS)
+    assert final.count() > first
+    _check(spark, source, final, ORDERS_MART_ALL_SQL)
