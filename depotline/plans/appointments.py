@@ -297,7 +297,7 @@ def appointments_mart(
 
 def appointment_delivery_windows(src: SourceTables) -> DataFrame:
     """Every appointment chained to its time box and the time box's service area name (as stored)."""
-    a = src.appointments.select("id", "logistics_time_box_id").dropDuplicates(["id"])
+    a = src.appointments.select("id", "logistics_time_box_id")
     tb = src.time_boxes().select(
         F.col("id").alias("__tb_id"),
         F.col("base_date").alias("delivery_date"),
@@ -326,7 +326,7 @@ def duplicate_appointment_shipments(src: SourceTables) -> DataFrame:
 
 
 def one_person_flags(src: SourceTables) -> DataFrame:
-    a = src.appointments.select("id", "delivery_service_level", "delivery_type").dropDuplicates(["id"])
+    a = src.appointments.select("id", "delivery_service_level", "delivery_type")
     a = attach_label(a, code_text("delivery_service_level"), src.codes("delivery_service_levels"), "level_name")
     return a.select(
         "id",

@@ -341,7 +341,7 @@ def orders_mart(
 
 
 def customer_email_normalize(src: SourceTables) -> DataFrame:
-    return src.customers.select("id", normalize_email("email_address").alias("customer_email")).dropDuplicates(["id"])
+    return src.customers.select("id", normalize_email("email_address").alias("customer_email"))
 
 
 def order_notes_cleanup(src: SourceTables) -> DataFrame:

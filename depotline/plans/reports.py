@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotline.functions.times import DEFAULT_AS_OF, as_date, synced_since
-from depotline.sources.schemas import REPLICATED_TABLES
+from depotline.sources.schemas import REPLICATED_TABLES, TABLES_WITH_COPIES
 from depotline.sources.tables import SourceTables, open_sources
 
 # Tables with a replication tombstone.
@@ -25,8 +25,10 @@ def liveness_counts(src: SourceTables) -> DataFrame:
     parts = []
     for name in TOMBSTONED_TABLES:
         # Replayed copies share their id, so (id, tombstone) pairs count each row once
-        # while only two narrow columns are shuffled.
-        t = src.table(name).select("id", "_fivetran_deleted").distinct()
+        # while only two narrow columns are shuffled; tables without copies need no de-duplication.
+        t = src.table(name).select("id", "_fivetran_deleted")
+        if name in TABLES_WITH_COPIES:
+            t = t.distinct()
         flag = F.col("_fivetran_deleted")
         parts.append(
             t.agg(

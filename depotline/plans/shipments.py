@@ -89,7 +89,7 @@ def package_measures(src: SourceTables) -> DataFrame:
         package_measure_in("length_value", "length_unit", "in").alias("length_in"),
         package_measure_in("width_value", "width_unit", "in").alias("width_in"),
         package_measure_in("weight_value", "weight_unit", "lb").alias("weight_lb"),
-    ).dropDuplicates(["id"])
+    )
 
 
 def carrier_service_labels(src: SourceTables) -> DataFrame:

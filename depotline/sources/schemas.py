@@ -122,3 +122,7 @@ REPLICATED_TABLES = (
     "shipment_packages",
     "tickets",
 )
+
+# Tables into which replication can replay a row more than once; the copies share
+# their id and every other value. Every other replicated table has unique ids.
+TABLES_WITH_COPIES = ("fulfillment_order_items", "shipment_items", "tickets")
