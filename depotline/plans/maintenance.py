@@ -26,7 +26,8 @@ from depotline.operators.liveness import dead_keys
 from depotline.operators.maintain import RefreshResult, assert_unique_keys, differs_from, refresh_stored_table, row_index
 from depotline.plans.appointments import APPOINTMENTS_MART_COLUMNS, appointments_mart
 from depotline.plans.orders import ORDERS_MART_COLUMNS, orders_mart
-from depotline.plans.shipments import SHIPMENTS_MART_COLUMNS, shipments_mart
+from depotline.plans.reports import shipments_either_synced
+from depotline.plans.shipments import CARRIER_METHOD, SHIPMENTS_MART_COLUMNS, shipments_mart
 from depotline.plans.tickets import MAPPING_COLUMNS, recent_tickets, ticket_order_mapping, ticket_order_mapping_with_month
 from depotline.session import discard, fresh_path
 from depotline.sources.sinks import read_table, replace_table, table_exists, write_partitioned
@@ -156,6 +157,29 @@ def refresh_appointments_table(spark: SparkSession, data_dir: str, path: str, as
     )
 
 
+def refresh_shipments_table(spark: SparkSession, data_dir: str, path: str, as_of: str | dt.date | None = None) -> RefreshResult:
+    """One scheduled refresh of the stored shipments table at ``path``.
+
+    Shipments whose own row or whose carrier record was replicated since the
+    start of the day before ``as_of`` are rebuilt and upserted by id (a repeated
+    id fails the run). Shipments tombstoned in the source, or whose method is
+    no longer an external carrier shipment, are purged. Without a table every
+    qualifying shipment is built.
+    """
+    src = open_sources(spark, data_dir)
+    day = as_date(as_of, DEFAULT_AS_OF)
+    if table_exists(spark, path):
+        recent = shipments_either_synced(src, day).select("id")
+        delta = shipments_mart(src, None, shipments=src.shipments.join(recent, "id", "left_semi"))
+    else:
+        delta = shipments_mart(src, None)
+    method = F.col("shipping_method_type")
+    dead = src.shipments.where(
+        (F.col("_fivetran_deleted") == F.lit(True)) | (method.isNotNull() & (method != F.lit(CARRIER_METHOD)))
+    ).select("id")
+    return refresh_stored_table(spark, path, delta, ["id"], PARTITION, month_of("shipped_at"), dead_keys=dead, unique=True)
+
+
 def refresh_ticket_mapping(spark: SparkSession, data_dir: str, path: str, as_of: str | dt.date | None = None) -> RefreshResult:
     """One scheduled refresh of the stored ticket mapping at ``path``.
 

@@ -65,6 +65,7 @@ REFERENCE_SQL: dict[str, str] = {
     "orders_mart_refresh": orders_sql.ORDERS_MART_ALL_SQL,
     "appointments_mart_refresh": appointments_sql.APPOINTMENTS_MART_ALL_SQL,
     "ticket_order_mapping_refresh": tickets_sql.TICKET_ORDER_MAPPING_BUILD_SQL,
+    "shipments_mart_refresh": shipments_sql.SHIPMENTS_MART_ALL_SQL,
     "mart_merge_upsert": maintenance_sql.UPSERTED_STALE_HEADER_SQL,
     "mart_delete_insert": maintenance_sql.DELETE_INSERTED_HEADER_SQL,
     "mart_tombstone_purge": maintenance_sql.PURGED_SHIPMENT_NUMBERS_SQL,

@@ -102,3 +102,4 @@ WHERE s._fivetran_deleted = false AND s.shipping_method_type = 'Logistics::Exter
 
 
 SHIPMENTS_MART_BUILD_SQL = shipments_mart_sql("2023-03-01")
+SHIPMENTS_MART_ALL_SQL = shipments_mart_sql(None)
