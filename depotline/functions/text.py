@@ -15,9 +15,6 @@ WHITESPACE_CLASS = (
 # Characters after which title-casing starts a new word, besides white space.
 TITLE_CASE_PUNCTUATION = r"\-./_,():;"
 
-# Private-use marker put after each word delimiter so that initcap starts a word there.
-_MARK = "\u0001"
-
 # Display fixes applied, in this order, to carrier service labels after title-casing.
 CARRIER_LABEL_FIXES = (("Ups", "UPS"), ("Fedex", "FedEx"), ("Usa", "USA"), ("dhl", "DHL"))
 
@@ -31,34 +28,17 @@ def strip_ws(c: Column | str) -> Column:
     return F.regexp_replace(col_of(c), f"^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+$", "")
 
 
-def _title_case_by_char(low: Column) -> Column:
-    """Exact per-character title-casing of already lower-cased text."""
-    n = F.length(low)
-    boundary = f"^[{WHITESPACE_CLASS}{TITLE_CASE_PUNCTUATION}]$"
-    chars = F.transform(
-        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        lambda i: F.when(
-            (i == 1) | low.substr(i - 1, F.lit(1)).rlike(boundary),
-            F.upper(low.substr(i, F.lit(1))),
-        ).otherwise(low.substr(i, F.lit(1))),
-    )
-    return F.when(n == 0, low).otherwise(F.array_join(chars, ""))
-
-
 def title_case(c: Column | str) -> Column:
     """Lower-case, then upper-case each letter at the start or after white space or - . / _ , ( ) : ;
 
     A letter after an apostrophe stays lower case (``o'brannock`` gives ``O'brannock``).
-    Spark's ``initcap`` starts words only after a space, so each other delimiter
-    is first followed by a marker and a space, and the pair is removed afterwards.
-    Text that already holds the marker takes the exact per-character path.
+    Spark's ``initcap`` starts words only after a space, so one space is inserted
+    after every other delimiter, ``initcap`` runs, and exactly one space after
+    every such delimiter is removed again, which restores the original spacing.
     """
-    c = col_of(c)
-    low = F.lower(c)
     others = WHITESPACE_CLASS.replace(" ", "") + TITLE_CASE_PUNCTUATION
-    marked = F.regexp_replace(low, f"([{others}])", "$1" + _MARK + " ")
-    fast = F.replace(F.initcap(marked), F.lit(_MARK + " "), F.lit(""))
-    return F.when(F.instr(c, _MARK) > 0, _title_case_by_char(low)).otherwise(fast)
+    spaced = F.regexp_replace(F.lower(col_of(c)), f"([{others}])", "$1 ")
+    return F.regexp_replace(F.initcap(spaced), f"([{others}]) ", "$1")
 
 
 def blank_to_null(c: Column | str) -> Column:

@@ -208,3 +208,28 @@ def test_repeated_key_is_rejected_before_writing(spark):
     assert [(r.id, r.v) for r in read_table(spark, path).collect()] == [(1, "x")]
     with pytest.raises(DuplicateKeyError):
         merge_upsert(base, dup, ["id"])
+
+
+def _title_case_by_hand(text: str | None) -> str | None:
+    """Per-character title-casing, written plainly for comparison."""
+    if text is None:
+        return None
+    low = text.lower()
+    out = []
+    for i, ch in enumerate(low):
+        if i == 0 or low[i - 1].isspace() or low[i - 1] in "-./_,():;":
+            out.append(ch.upper())
+        else:
+            out.append(ch)
+    return "".join(out)
+
+
+def test_title_case_matches_a_per_character_version(spark):
+    import random
+
+    rng = random.Random(7)
+    alphabet = "abcXYZé ÉØ-./_,():;'\t\n !?#1"
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 14))) for _ in range(400)]
+    texts += ["  --a", "a--b", "a- -b", "-- --", "\t\ta", "x ,y", "((a))", "o'neil-smith", None]
+    got = apply(spark, title_case, texts)
+    assert got == [_title_case_by_hand(t) for t in texts]
