@@ -9,7 +9,7 @@ from depotline.functions.text import col_of, strip_ws
 
 # Pounds per kilogram, as the marts use it.
 LB_PER_KG = 2.20462
-# Grams are multiplied by this factor before the kilogram rules apply (the marts' own rule).
+# Grams are multiplied by this factor before the kilogram rules apply (the established rule).
 GRAM_FACTOR = 1000
 
 

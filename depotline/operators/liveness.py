@@ -1,6 +1,6 @@
 """Row liveness: replication tombstones and application soft deletes.
 
-Two tombstone rules exist because the source jobs disagree on a NULL tombstone:
+Two tombstone rules exist because the tables treat a NULL tombstone differently:
 the *strict* rule treats it as dead, the *lenient* rule as live. Both are
 written as plain comparisons so that they reach the Parquet scan as pushed filters.
 """

@@ -1,4 +1,7 @@
-"""Edge cases on small rows built here, including NULLs, padding and repeated keys."""
+"""Edge cases on small rows built here, including NULLs, padding and repeated keys.
+
+Every row, e-mail address, ticket text and order number in this file is made up for the tests.
+"""
 
 from __future__ import annotations
 
