@@ -67,10 +67,30 @@ def _build_and_store(spark: SparkSession, df: DataFrame, table: str, path: str |
 # Full builds ---------------------------------------------------------------------
 
 
-def orders_mart_build(spark: SparkSession, data_dir: str, cutoff: str | dt.date | None = None, path: str | None = None) -> DataFrame:
-    """Build and store the orders table; ``cutoff`` 'none' builds every live order."""
+def _stored_appointments(spark: SparkSession, appointments_path: str | None) -> DataFrame | None:
+    """The maintained appointments table's columns that the orders table reads, when a path is given."""
+    if appointments_path is None:
+        return None
+    return read_table(spark, appointments_path).select(
+        "fulfillment_orders_id", "type_name", "delivery_date", "external_location_name"
+    )
+
+
+def orders_mart_build(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: str | dt.date | None = None,
+    path: str | None = None,
+    appointments_path: str | None = None,
+) -> DataFrame:
+    """Build and store the orders table; ``cutoff`` 'none' builds every live order.
+
+    Partner locations come from the stored appointments table at
+    ``appointments_path`` when given, else from appointments built from the sources.
+    """
     src = open_sources(spark, data_dir)
-    return _build_and_store(spark, orders_mart(src, as_date(cutoff, DEFAULT_CUTOFF)), "orders", path)
+    built = orders_mart(src, as_date(cutoff, DEFAULT_CUTOFF), appointments=_stored_appointments(spark, appointments_path))
+    return _build_and_store(spark, built, "orders", path)
 
 
 def appointments_mart_build(spark: SparkSession, data_dir: str, cutoff: str | dt.date | None = None, path: str | None = None) -> DataFrame:
@@ -114,21 +134,29 @@ def ticket_order_mapping_replace(
 # Scheduled refreshes ---------------------------------------------------------------
 
 
-def refresh_orders_table(spark: SparkSession, data_dir: str, path: str, as_of: str | dt.date | None = None) -> RefreshResult:
+def refresh_orders_table(
+    spark: SparkSession,
+    data_dir: str,
+    path: str,
+    as_of: str | dt.date | None = None,
+    appointments_path: str | None = None,
+) -> RefreshResult:
     """One scheduled refresh of the stored orders table at ``path``.
 
     Orders replicated since the start of the day before ``as_of`` are rebuilt
     (their children semi-joined to them first) and upserted by id; a repeated
     id fails the run before the table is touched. Orders tombstoned or
     soft-deleted anywhere in the source are purged. Without a table every
-    live order is built.
+    live order is built. Partner locations come from the stored appointments
+    table at ``appointments_path`` when given.
     """
     src = open_sources(spark, data_dir)
     day = as_date(as_of, DEFAULT_AS_OF)
+    visits = _stored_appointments(spark, appointments_path)
     if table_exists(spark, path):
-        delta = orders_mart(src, None, orders=src.orders.where(synced_since(day)))
+        delta = orders_mart(src, None, orders=src.orders.where(synced_since(day)), appointments=visits)
     else:
-        delta = orders_mart(src, None)
+        delta = orders_mart(src, None, appointments=visits)
     dead = dead_keys(src.orders, "id", soft_delete="deleted_at")
     return refresh_stored_table(
         spark, path, delta, ["id"], PARTITION, month_of("created_at"), dead_keys=dead, unique=True

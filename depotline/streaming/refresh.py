@@ -64,15 +64,25 @@ def stream_orders_table(
     checkpoint_path: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    appointments_path: str | None = None,
 ) -> None:
-    """Keep the orders table at ``table_path`` current from the orders stream."""
+    """Keep the orders table at ``table_path`` current from the orders stream.
+
+    Partner locations come from the stored appointments table at
+    ``appointments_path`` when given, read afresh for every batch.
+    """
     src = open_sources(spark, data_dir)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         rows = latest_per_key(batch).persist()
         try:
             dead = dead_keys(rows, "id", soft_delete="deleted_at")
-            delta = orders_mart(src, None, orders=rows)
+            visits = None
+            if appointments_path is not None:
+                visits = read_table(spark, appointments_path).select(
+                    "fulfillment_orders_id", "type_name", "delivery_date", "external_location_name"
+                )
+            delta = orders_mart(src, None, orders=rows, appointments=visits)
             refresh_stored_table(spark, table_path, delta, ["id"], PARTITION, month_of("created_at"), dead_keys=dead, unique=True)
         finally:
             rows.unpersist()

@@ -23,3 +23,15 @@ def test_files_of_a_month_cover_disjoint_id_ranges(spark):
     assert sum(f.rows for f in files) == want
     months = duck(folder).sql(f"SELECT DISTINCT strftime(created_at, '%Y-%m') FROM ({ORDERS_MART_ALL_SQL})").fetchall()
     assert set(by_month) == {m[0] for m in months}
+
+
+def test_orders_table_can_read_partner_locations_from_the_stored_appointments_table(spark):
+    from depotline.session import fresh_path
+    from tests.support import spark_rows
+
+    folder = f"{data_root()}/sf0.01"
+    appointments_path = fresh_path(spark, "appointments_mart")
+    maintenance.appointments_mart_build(spark, folder, "none", appointments_path)
+    from_table = maintenance.orders_mart_build(spark, folder, "none", appointments_path=appointments_path)
+    from_sources = maintenance.orders_mart_build(spark, folder, "none")
+    assert spark_rows(from_table) == spark_rows(from_sources)
