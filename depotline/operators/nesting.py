@@ -23,13 +23,33 @@ def nest_distinct_sorted(df: DataFrame, key: str | list[str], element: Column, n
     return df.groupBy(*keys).agg(F.sort_array(F.collect_set(element)).alias(name))
 
 
-def rank_in_group(df: DataFrame, group: str, order: str, name: str = "position") -> DataFrame:
-    """Number rows within ``group`` by ``order`` from 1, as a 64-bit value.
+# Ids of one group are cut into ranges of 2**ID_RANGE_BITS consecutive values for numbering.
+ID_RANGE_BITS = 20
 
-    ``dense_rank`` gives exact copies of a row the same number and leaves no gaps.
+
+def rank_ids_in_group(df: DataFrame, group: str, order: str, name: str = "position", range_bits: int = ID_RANGE_BITS) -> DataFrame:
+    """Distinct (group, id) rows numbered by id within their group from 1, with no gaps.
+
+    Exact copies of a row collapse to one. The ids of a group are cut into fixed
+    ranges of ``2**range_bits`` values (an exact integer shift), so no window sees
+    more ids than that and a group holding a third of all rows is spread over
+    many tasks: each row is ranked within its (group, range), and the counts of
+    the group's earlier ranges, summed on a small per-range count table, are
+    added. The ranges are a pure function of the id, so a recomputed task gives
+    the same numbers. The rows are hash-exchanged once on (group, range); the
+    count table is built from a narrow (group, range, id) exchange.
     """
-    w = Window.partitionBy(group).orderBy(F.col(order).asc_nulls_first())
-    return df.withColumn(name, F.dense_rank().over(w).cast("long"))
+    ranged = df.withColumn("__range", F.shiftright(F.col(order), range_bits))
+    ranged = ranged.repartition(group, "__range").dropDuplicates([group, "__range", order])
+    w = Window.partitionBy(group, "__range").orderBy(F.col(order).asc_nulls_first())
+    ranked = ranged.withColumn("__in_range", F.row_number().over(w))
+    counts = ranked.groupBy(group, "__range").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy(group).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(group, "__range", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    out = ranked.join(offsets, [group, "__range"], "inner")
+    return out.withColumn(name, (F.col("__offset") + F.col("__in_range")).cast("long")).drop(
+        "__range", "__in_range", "__offset"
+    )
 
 
 def first_per_group(df: DataFrame, group: str | list[str], order: list[Column]) -> DataFrame:

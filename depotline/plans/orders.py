@@ -25,7 +25,7 @@ from depotline.functions.text import (
 from depotline.functions.times import DEFAULT_CUTOFF, created_since, utc_instant
 from depotline.operators.liveness import leniently_live, live_business
 from depotline.operators.lookups import attach_label, code_text
-from depotline.operators.nesting import first_per_group, nest_sorted, rank_in_group
+from depotline.operators.nesting import first_per_group, nest_sorted, rank_ids_in_group
 from depotline.plans.addresses import resolve_province
 from depotline.sources.tables import SourceTables, open_sources
 
@@ -63,12 +63,12 @@ def live_orders(src: SourceTables, orders: DataFrame | None = None) -> DataFrame
 def order_item_positions(src: SourceTables, items: DataFrame | None = None) -> DataFrame:
     """Every distinct item with its rank by id among all items of its order, in any state.
 
-    One hash exchange on the order id serves both the removal of replayed copies
-    and the numbering window.
+    Replayed copies collapse in the same exchange that feeds the numbering, and
+    the numbering splits an order's ids into ranges, so an order holding a large
+    share of all items is numbered by many tasks.
     """
     items = src.order_items if items is None else items
-    distinct = items.repartition("fulfillment_order_id").dropDuplicates(["fulfillment_order_id", "id"])
-    return rank_in_group(distinct, "fulfillment_order_id", "id")
+    return rank_ids_in_group(items, "fulfillment_order_id", "id")
 
 
 def kept_order_items(src: SourceTables, items: DataFrame | None = None) -> DataFrame:

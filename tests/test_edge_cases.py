@@ -236,3 +236,17 @@ def test_title_case_matches_a_per_character_version(spark):
     texts += ["  --a", "a--b", "a- -b", "-- --", "\t\ta", "x ,y", "((a))", "o'neil-smith", None]
     got = apply(spark, title_case, texts)
     assert got == [_title_case_by_hand(t) for t in texts]
+
+
+def test_positions_split_by_id_ranges_match_a_plain_count(spark):
+    from depotline.operators.nesting import rank_ids_in_group
+
+    # Made-up items: one hot order with sparse ids across many ranges, copies, and small orders.
+    rows = [(1, i * 7 + (i % 3)) for i in range(300)] + [(1, 14), (1, 14), (2, 5), (2, 3), (3, 1_000_000), (4, 2**62 + 5), (4, 2**62 + 3)]
+    df = spark.createDataFrame(rows, "g long, id long")
+    got = {(r.g, r.id): r.position for r in rank_ids_in_group(df, "g", "id", range_bits=4).collect()}
+    expected = {}
+    for g in {g for g, _ in rows}:
+        ids = sorted({i for gg, i in rows if gg == g})
+        expected.update({(g, i): n + 1 for n, i in enumerate(ids)})
+    assert got == expected

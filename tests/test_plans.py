@@ -57,7 +57,11 @@ def test_lookups_are_broadcast_and_liveness_reaches_the_scan(spark):
     assert "Or(IsNull(_fivetran_deleted)" in plan
 
 
-def test_item_positions_use_one_exchange(spark):
+def test_item_positions_split_orders_into_id_ranges(spark):
+    import re
+
     plan = plan_text(orders.order_item_positions_job(spark, f"{data_root()}/sf0.01"))
-    # De-duplication of replayed copies and the numbering window share one hash exchange on the order id.
-    assert plan.count("hashpartitioning(") == 1
+    # Rows are exchanged on (order, id range) and numbered within it, never in one window per order.
+    assert re.search(r"hashpartitioning\(fulfillment_order_id#\d+L, __range#\d+L", plan)
+    assert re.search(r"row_number\(\) windowspecdefinition\(fulfillment_order_id#\d+L, __range#\d+L", plan)
+    assert "dense_rank" not in plan
