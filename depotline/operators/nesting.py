@@ -36,8 +36,8 @@ def rank_ids_in_group(df: DataFrame, group: str, order: str, name: str = "positi
     many tasks: each row is ranked within its (group, range), and the counts of
     the group's earlier ranges, summed on a small per-range count table, are
     added. The ranges are a pure function of the id, so a recomputed task gives
-    the same numbers. The rows are hash-exchanged once on (group, range); the
-    count table is built from a narrow (group, range, id) exchange.
+    the same numbers. The rows are hash-exchanged once on (group, range), and
+    the count table reads that same exchange.
     """
     ranged = df.withColumn("__range", F.shiftright(F.col(order), range_bits))
     ranged = ranged.repartition(group, "__range").dropDuplicates([group, "__range", order])
@@ -45,10 +45,16 @@ def rank_ids_in_group(df: DataFrame, group: str, order: str, name: str = "positi
     ranked = ranged.withColumn("__in_range", F.row_number().over(w))
     counts = ranked.groupBy(group, "__range").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy(group).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(group, "__range", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
-    out = ranked.join(offsets, [group, "__range"], "inner")
+    offsets = counts.select(
+        F.col(group).alias("__g"), F.col("__range").alias("__r"),
+        F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"),
+    )
+    # Null-safe equality adds no inferred not-null filters, so both branches keep one plan below
+    # the exchange and the count table reuses the rows' exchange instead of shuffling them again.
+    cond = F.col(group).eqNullSafe(F.col("__g")) & F.col("__range").eqNullSafe(F.col("__r"))
+    out = ranked.join(offsets, cond, "inner")
     return out.withColumn(name, (F.col("__offset") + F.col("__in_range")).cast("long")).drop(
-        "__range", "__in_range", "__offset"
+        "__range", "__in_range", "__offset", "__g", "__r"
     )
 
 
