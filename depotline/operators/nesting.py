@@ -23,6 +23,19 @@ def nest_distinct_sorted(df: DataFrame, key: str | list[str], element: Column, n
     return df.groupBy(*keys).agg(F.sort_array(F.collect_set(element)).alias(name))
 
 
+def rank_in_group(df: DataFrame, group: str, order: str, name: str = "position") -> DataFrame:
+    """Distinct (group, id) rows numbered by id within their group from 1, in one window per group.
+
+    One hash exchange on the group serves both the removal of copies and the
+    window, so a whole group is numbered in one task. Use it where the result
+    holds each group in one row anyway (a nested array per group); otherwise
+    ``rank_ids_in_group`` spreads a large group over many tasks.
+    """
+    distinct = df.repartition(group).dropDuplicates([group, order])
+    w = Window.partitionBy(group).orderBy(F.col(order).asc_nulls_first())
+    return distinct.withColumn(name, F.row_number().over(w).cast("long"))
+
+
 # Ids of one group are cut into ranges of 2**ID_RANGE_BITS consecutive values for numbering.
 ID_RANGE_BITS = 20
 

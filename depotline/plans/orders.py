@@ -25,7 +25,7 @@ from depotline.functions.text import (
 from depotline.functions.times import DEFAULT_CUTOFF, created_since, utc_instant
 from depotline.operators.liveness import leniently_live, live_business
 from depotline.operators.lookups import attach_label, code_text
-from depotline.operators.nesting import first_per_group, nest_sorted, rank_ids_in_group
+from depotline.operators.nesting import first_per_group, nest_sorted, rank_ids_in_group, rank_in_group
 from depotline.plans.addresses import resolve_province
 from depotline.sources.tables import SourceTables, open_sources
 
@@ -60,31 +60,38 @@ def live_orders(src: SourceTables, orders: DataFrame | None = None) -> DataFrame
 # Items ------------------------------------------------------------------------
 
 
-def order_item_positions(src: SourceTables, items: DataFrame | None = None) -> DataFrame:
+def order_item_positions(src: SourceTables, items: DataFrame | None = None, split_orders: bool = True) -> DataFrame:
     """Every distinct item with its rank by id among all items of its order, in any state.
 
-    Replayed copies collapse in the same exchange that feeds the numbering, and
-    the numbering splits an order's ids into ranges, so an order holding a large
-    share of all items is numbered by many tasks.
+    Replayed copies collapse in the same exchange that feeds the numbering. With
+    ``split_orders`` an order's ids are numbered in ranges, so an order holding a
+    large share of all items is numbered by many tasks; without it each order is
+    numbered in one window, for results that nest each order's items in one row.
     """
     items = src.order_items if items is None else items
-    return rank_ids_in_group(items, "fulfillment_order_id", "id")
+    if split_orders:
+        return rank_ids_in_group(items, "fulfillment_order_id", "id")
+    return rank_in_group(items, "fulfillment_order_id", "id")
 
 
-def kept_order_items(src: SourceTables, items: DataFrame | None = None) -> DataFrame:
+def kept_order_items(src: SourceTables, items: DataFrame | None = None, split_orders: bool = True) -> DataFrame:
     """Items still on their order, with their position among all items and the product SKU.
 
     Positions are assigned before dropping removed and deleted items, so dropped
     items leave gaps.
     """
-    ranked = order_item_positions(src, items)
+    ranked = order_item_positions(src, items, split_orders)
     kept = ranked.where(leniently_live() & F.col("deleted_at").isNull() & (F.col("removed") == F.lit(False)))
     return attach_label(kept, code_text("fulfillment_product_id"), src.codes("products"), "sku")
 
 
 def order_items_nested(src: SourceTables, items: DataFrame | None = None) -> DataFrame:
-    """One row per order with kept items: the items as an array of structs ordered by id."""
-    kept = kept_order_items(src, items)
+    """One row per order with kept items: the items as an array of structs ordered by id.
+
+    Each order's items end up in one row, so each order is numbered in one window
+    on the same exchange that groups it.
+    """
+    kept = kept_order_items(src, items, split_orders=False)
     element = F.struct(*[F.col(c) for c in ORDER_ITEM_FIELDS])
     return nest_sorted(kept, "fulfillment_order_id", element, "items")
 

@@ -65,3 +65,9 @@ def test_item_positions_split_orders_into_id_ranges(spark):
     assert re.search(r"hashpartitioning\(fulfillment_order_id#\d+L, __range#\d+L", plan)
     assert re.search(r"row_number\(\) windowspecdefinition\(fulfillment_order_id#\d+L, __range#\d+L", plan)
     assert "dense_rank" not in plan
+
+
+def test_nested_items_share_one_exchange(spark):
+    plan = plan_text(orders.order_items_nested_job(spark, f"{data_root()}/sf0.01"))
+    # Copies, numbering and nesting per order all run on one hash exchange of the item rows.
+    assert plan.count("hashpartitioning(") == 1
