@@ -21,6 +21,8 @@ from depotline.sources.sinks import empty_partition, partition_values, read_tabl
 
 # Directory name Spark gives the NULL partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Marker that a change batch repeats a key, collected together with partition values.
+_REPEATED_KEY = "\u0000repeated key"
 
 
 class DuplicateKeyError(ValueError):
@@ -185,10 +187,10 @@ def _refresh(
         staging.append(delta_path)
         write_partitioned(delta, delta_path, partition_column, None, cluster_keys)
         delta = read_table(spark, delta_path, with_partition)
-    if unique:
-        assert_unique_keys(delta, keys)
     stored = stored_schema_or_none(spark, path)
     if stored is None:
+        if unique:
+            assert_unique_keys(delta, keys)
         write_partitioned(delta, path, partition_column, None, cluster_keys)
         return RefreshResult(path, True, sorted(partition_values(read_table(spark, path, with_partition), partition_column), key=str), [], False)
 
@@ -197,18 +199,24 @@ def _refresh(
     schema_changed = _shape(stored_data) != _shape(data_fields)
 
     if schema_changed:
+        if unique:
+            assert_unique_keys(delta, keys)
         changed_keys = None
         touched = None
     else:
         delta_keys = delta.select(*keys).distinct()
         # Months that can hold a changed key, from a narrow (keys, partition) scan of the table;
-        # the full-width comparison below then reads only those months.
+        # the full-width comparison below then reads only those months. The same job looks for a
+        # repeated delta key, reported as a value no partition can have.
         keyed = delta_keys if dead_keys is None else delta_keys.unionByName(dead_keys.select(*keys))
-        candidates = _collect_partition_values(
-            target.select(*keys, partition_column).join(keyed, keys, "left_semi").select(partition_column)
-            .unionByName(delta.select(partition_column)),
-            partition_column,
-        )
+        months = target.select(*keys, partition_column).join(keyed, keys, "left_semi").select(partition_column)
+        months = months.unionByName(delta.select(partition_column))
+        if unique:
+            repeated = delta.groupBy(*keys).count().where(F.col("count") > 1).limit(1)
+            months = months.unionByName(repeated.select(F.lit(_REPEATED_KEY).alias(partition_column)))
+        candidates = _collect_partition_values(months, partition_column)
+        if _REPEATED_KEY in candidates:
+            assert_unique_keys(delta, keys)
         if not candidates:
             return RefreshResult(path, False, [], [], False)
         target = target.where(_partition_in(partition_column, candidates))
