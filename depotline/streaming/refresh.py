@@ -13,6 +13,7 @@ stored table itself.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from depotline.functions.times import month_of
@@ -47,14 +48,15 @@ def latest_per_key(batch: DataFrame, key: str = "id", synced: str = "_fivetran_s
     return batch.withColumn("__n", F.row_number().over(w)).where(F.col("__n") == 1).drop("__n")
 
 
-def _run(query_writer, stop_after_available: bool) -> None:
+def _run(query_writer, stop_after_available: bool) -> StreamingQuery:
+    """Start the query; with ``stop_after_available`` process what is there now and wait for it."""
     if stop_after_available:
         q = query_writer.trigger(availableNow=True).start()
         q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
-    else:
-        query_writer.start()
+        return q
+    return query_writer.start()
 
 
 def stream_orders_table(
@@ -65,7 +67,7 @@ def stream_orders_table(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     appointments_path: str | None = None,
-) -> None:
+) -> StreamingQuery:
     """Keep the orders table at ``table_path`` current from the orders stream.
 
     Partner locations come from the stored appointments table at
@@ -88,7 +90,7 @@ def stream_orders_table(
             rows.unpersist()
 
     writer = read_change_stream(spark, data_dir, "fulfillment_orders", max_files_per_trigger).writeStream.foreachBatch(apply)
-    _run(writer.option("checkpointLocation", checkpoint_path), available_now)
+    return _run(writer.option("checkpointLocation", checkpoint_path), available_now)
 
 
 def stream_appointments_table(
@@ -98,7 +100,7 @@ def stream_appointments_table(
     checkpoint_path: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-) -> None:
+) -> StreamingQuery:
     """Keep the appointments table at ``table_path`` current from the appointments stream.
 
     Every appointment of a batch has all its stored rows replaced by its rebuilt
@@ -119,7 +121,7 @@ def stream_appointments_table(
             rows.unpersist()
 
     writer = read_change_stream(spark, data_dir, "appointments", max_files_per_trigger).writeStream.foreachBatch(apply)
-    _run(writer.option("checkpointLocation", checkpoint_path), available_now)
+    return _run(writer.option("checkpointLocation", checkpoint_path), available_now)
 
 
 def stream_ticket_mapping(
@@ -129,7 +131,7 @@ def stream_ticket_mapping(
     checkpoint_path: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-) -> None:
+) -> StreamingQuery:
     """Maintain the ticket mapping at ``table_path`` from the tickets stream, accumulating mappings."""
     src = open_sources(spark, data_dir)
 
@@ -138,7 +140,7 @@ def stream_ticket_mapping(
         refresh_stored_table(spark, table_path, delta, ["ticket_id"], PARTITION, None, cluster_keys=["ticket_id", "fulfillment_orders_id"])
 
     writer = read_change_stream(spark, data_dir, "tickets", max_files_per_trigger).writeStream.foreachBatch(apply)
-    _run(writer.option("checkpointLocation", checkpoint_path), available_now)
+    return _run(writer.option("checkpointLocation", checkpoint_path), available_now)
 
 
 def orders_mart_stream(spark: SparkSession, data_dir: str) -> DataFrame:
