@@ -109,3 +109,14 @@ def test_orders_stream_resumes_with_newly_arrived_files(spark):
     final = read_table(spark, table).select(*maintenance.ORDERS_MART_COLUMNS)
     assert final.count() > first
     _check(spark, source, final, ORDERS_MART_ALL_SQL)
+
+
+def test_continuous_ticket_stream_can_be_drained_and_stopped(spark, split_folder):
+    source, folder = split_folder
+    table = fresh_path(spark, "ticket_order_mapping")
+    query = streaming.stream_ticket_mapping(spark, folder, table, fresh_path(spark, "ck"), available_now=False)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    _check(spark, source, read_table(spark, table).select("ticket_id", "fulfillment_orders_id"), TICKET_ORDER_MAPPING_BUILD_SQL)
