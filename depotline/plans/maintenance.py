@@ -302,7 +302,7 @@ def mart_clustered_write(spark: SparkSession, data_dir: str, path: str | None =
     """
     path = path or fresh_path(spark, "orders_mart")
     orders_mart_build(spark, data_dir, "none", path)
-    stored = read_table(spark, path).withColumn("file_name", F.input_file_name())
+    stored = read_table(spark, path).withColumn("file_name", F.col("_metadata.file_path"))
     return stored.groupBy(PARTITION, "file_name").agg(
         F.min("id").alias("min_id"), F.max("id").alias("max_id"), F.count(F.lit(1)).alias("rows")
     ).select(F.col(PARTITION).alias("month"), "file_name", "min_id", "max_id", F.col("rows").cast("long"))
