@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotline.functions.text import strip_ws, title_case
+from depotline.functions.text import classify_location, strip_ws, title_case
 from depotline.sources.tables import SourceTables, open_sources
 
 
@@ -21,12 +21,11 @@ def resolve_province(df: DataFrame, src: SourceTables, country: Column, province
     lookup is a small broadcast list, so rows stay where they are.
     """
     countries = src.codes("countries")
-    country_keys = (
-        countries.select(F.lower(F.col("id")).alias("__ckey"), F.col("id").alias("__cid"))
-        .unionByName(countries.select(F.lower(F.col("name")).alias("__ckey"), F.col("id").alias("__cid")))
-        .where(F.col("__ckey").isNotNull())
-        .distinct()
-    )
+    # Each country once under its lower-cased id and once under its lower-cased name (once when equal).
+    country_keys = countries.select(
+        F.explode(F.array_distinct(F.array(F.lower(F.col("id")), F.lower(F.col("name"))))).alias("__ckey"),
+        F.col("id").alias("__cid"),
+    ).where(F.col("__ckey").isNotNull())
     aliases = src.codes("province_aliases").select(
         F.col("id").alias("__akey"), F.col("parent_id").alias("__acountry"), F.col("name").alias("__aiso")
     )
@@ -36,6 +35,7 @@ def resolve_province(df: DataFrame, src: SourceTables, country: Column, province
     names = src.codes("countries").select(F.col("id").alias("__nid"), F.col("name").alias("__nname"))
 
     out = df.withColumn("__ctext", F.lower(strip_ws(country))).withColumn("__ptext", F.lower(strip_ws(province)))
+    # At most two rows per country of the size-checked list, so the broadcast stays bounded.
     out = out.join(F.broadcast(country_keys), F.col("__ctext") == F.col("__ckey"), "left")
     out = out.join(
         aliases,
@@ -74,8 +74,6 @@ def address_title_case(src: SourceTables) -> DataFrame:
 
 def location_type_classify(src: SourceTables) -> DataFrame:
     """Location names classified by suffix into Store or CDC."""
-    from depotline.functions.text import classify_location
-
     names = src.addresses.select("external_id").where(F.col("external_id").isNotNull()).distinct()
     return names.select("external_id", classify_location("external_id").alias("location_type"))
 
