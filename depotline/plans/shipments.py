@@ -141,8 +141,10 @@ def shipment_items_nested(src: SourceTables, shipment_ids: DataFrame | None = No
         items = items.join(shipment_ids.select(F.col(shipment_ids.columns[0]).alias("logistics_shipment_id")), "logistics_shipment_id", "left_semi")
     order_items = live_lenient(src.order_items).dropDuplicates(["id"]).select(F.col("id").alias("__oi_id"), "fulfillment_product_id")
     pk = item_packages(src).withColumnRenamed("logistics_shipment_item_id", "__pk_item")
-    joined = items.join(order_items, F.col("external_id") == F.col("__oi_id"), "left").join(
-        pk, F.col("id") == F.col("__pk_item"), "left"
+    # Packages join on the item id first, the key the copies were removed on, so the item rows
+    # move once more only for the order-item join.
+    joined = items.join(pk, F.col("id") == F.col("__pk_item"), "left").join(
+        order_items, F.col("external_id") == F.col("__oi_id"), "left"
     )
     element = F.struct(
         F.col("id"),
