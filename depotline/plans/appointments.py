@@ -192,7 +192,10 @@ def appointment_items(src: SourceTables, appointment_ids: DataFrame | None = Non
     s = s.select(F.col("id").alias("__shipment_id"), F.col("shipping_method_id").alias("appointment_id"))
     if appointment_ids is not None:
         s = s.join(appointment_ids.select(F.col(appointment_ids.columns[0]).alias("appointment_id")), "appointment_id", "left_semi")
-    items = live_lenient(src.shipment_items).dropDuplicates(["id"])
+    # Copies share their shipment, so one exchange on the shipment id removes them and feeds the join.
+    items = live_lenient(src.shipment_items).repartition("logistics_shipment_id").dropDuplicates(
+        ["logistics_shipment_id", "id"]
+    )
     lb, kg = item_weights("weight_value", "weight_unit")
     items = items.select(
         F.col("id").alias("__item_id"),
