@@ -55,10 +55,12 @@ def changed_keys(src: SourceTables, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame
 def shipments_either_synced(src: SourceTables, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Shipments to rebuild because the shipment or its carrier record was replicated recently."""
     s = src.shipments.select("id", "shipping_method_id", synced_since(as_of).alias("shipment_recent"))
-    c = src.carrier_shipments.select(F.col("id").alias("__cs_id"), synced_since(as_of).alias("__carrier_recent"))
+    # Only recently replicated carrier records can set the flag, so the carrier side is filtered at the
+    # scan before the join; carrier ids are unique, so no shipment row multiplies.
+    c = src.carrier_shipments.where(synced_since(as_of)).select(F.col("id").alias("__cs_id"))
     out = s.join(c, F.col("shipping_method_id") == F.col("__cs_id"), "left").select(
         "id", F.coalesce("shipment_recent", F.lit(False)).alias("shipment_recent"),
-        F.coalesce("__carrier_recent", F.lit(False)).alias("carrier_recent"),
+        F.col("__cs_id").isNotNull().alias("carrier_recent"),
     )
     return out.where(F.col("shipment_recent") | F.col("carrier_recent"))
 
