@@ -17,14 +17,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     written table, so no round depends on an executor that held an earlier one.
     """
     spark = edges.sparkSession
-    previous = None
-    links = _oriented(edges)
+    links, path = _stored(_oriented(edges))
     while True:
-        path = fresh_path(spark, "links")
-        _smaller_to_smallest(_larger_to_smallest(links)).write.parquet(path)
-        if previous:
-            discard(spark, previous)
-        previous, links = path, spark.read.schema("node long, root long").parquet(path)
+        previous = path
+        links, path = _stored(_smaller_to_smallest(_larger_to_smallest(links)))
+        discard(spark, previous)
         ends = links.select(F.col("node").alias("end"), F.lit(1).alias("below"), F.lit(0).alias("above")).union(
             links.select("root", F.lit(0), F.lit(1))
         )
@@ -33,6 +30,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return links
 
 
+def _stored(links: DataFrame) -> tuple[DataFrame, str]:
+    path = fresh_path(links.sparkSession, "links")
+    links.write.parquet(path)
+    return links.sparkSession.read.schema("node long, root long").parquet(path), path
+
+
 def _oriented(edges: DataFrame) -> DataFrame:
     return edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).where("node > root").distinct()
 
