@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -88,23 +89,28 @@ def encode(spark: SparkSession, text: Column, ranks: dict[bytes, int]) -> Column
 
     No string in the text is taken for a special token.
     """
-    sent = spark.sparkContext.broadcast(ranks)
+    sent = spark.sparkContext.broadcast(tuple(ranks.items()))
 
     @F.arrow_udf("binary")
     def encode_texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = ByteBpe(sent.value)
-
-        def as_bytes(piece: str) -> bytes:
-            ids = bpe.encode(piece.encode())
-            return struct.pack(f"<{len(ids)}I", *ids)
-
-        encoder = TextEncoder(as_bytes)
+        encoder = _encoder(sent.value)
         for texts in columns:
             yield pa.array([encoder(text) for text in texts.to_pylist()], pa.binary())
 
     return encode_texts(text)
 
 
+@lru_cache(maxsize=1)  # lasts as long as the worker, so that its tasks share what they have encoded
+def _encoder(ranks: tuple[tuple[bytes, int], ...]) -> TextEncoder:
+    bpe = ByteBpe(dict(ranks))
+
+    def encode(piece: str) -> bytes:
+        ids = bpe.encode(piece.encode())
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    return TextEncoder(encode)
+
+
 def decode(spark: SparkSession, ids: Column, ranks: dict[bytes, int]) -> Column:
     """The bytes that ``encode`` turned into ``ids``; none for NULL."""
     sent = spark.sparkContext.broadcast(ranks)

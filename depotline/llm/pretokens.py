@@ -8,8 +8,8 @@ import regex
 
 from depotline.llm.vocabulary import SPLIT_PATTERN
 
-# Encodings a task keeps of words and of pre-tokens; it starts afresh beyond that.
-_CACHED = 700_000
+# Encodings a worker keeps of words and of pre-tokens; it starts afresh beyond that.
+_CACHED = 1_000_000
 
 
 class TextEncoder:
@@ -42,6 +42,8 @@ class TextEncoder:
         return b"".join(map(self._pieces.__getitem__, self._split(text)))
 
     def _encode_word(self, word: str) -> bytes | None:
+        if word.isalpha():  # one pre-token
+            return self._pieces[" " + word]
         if not word or word[0].isspace() or word[-1].isspace():
             return None
         return self._encode(" " + word)

@@ -10,7 +10,9 @@ that all documents share. ``dictionary`` holds that dictionary beside its hash.
 from __future__ import annotations
 
 import hashlib
+import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,10 @@ DICTIONARY_BYTES = 112_640
 # A block is closed beyond this many compressed bytes.
 BLOCK_BYTES = 2_000_000
 
+# Byte-level vocabularies spell visible Latin-1 characters as themselves and the other bytes from U+0100 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(byte for byte in range(256) if byte not in _VISIBLE)}
+
 _BLOCKS = (
     "part int, block int, first_id long, last_id long, dictionary_sha256 string, n_tokens long, "
     "doc_ids array<long>, frame_ends array<long>, frames binary"
@@ -38,7 +44,7 @@ _BLOCKS = (
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: int) -> None:
     """Encode every whole text of ``docs`` (doc_id, text), append ``end_id`` and write the token table ``path``.
 
-    ``tokenizer_json`` is the tokenizer's definition. Names of special tokens in
+    ``tokenizer_json`` defines a byte-level BPE tokenizer that splits text by the usual pattern. Names of special tokens in
     a text are ordinary text. A NULL text is empty. Rows without doc_id come
     first; repeated ids stay side by side.
     """
@@ -71,10 +77,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     ordered.mapInArrow(pack, _BLOCKS).write.option("compression", "none").parquet(f"{path}/blocks")
 
 
+@lru_cache(maxsize=1)  # lasts as long as the worker, so that its tasks share what they have encoded
 def _encoder(tokenizer_json: str) -> TextEncoder:
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
-    return TextEncoder(lambda piece: np.array(tokenizer.encode(piece, add_special_tokens=False).ids, dtype="<u4").tobytes())
+    merge = Tokenizer.from_str(tokenizer_json).model.tokenize
+
+    def encode(piece: str) -> bytes:
+        ids = [token.id for token in merge(piece.encode().decode("latin-1").translate(_BYTE_CHARACTERS))]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    return TextEncoder(encode)
 
 
 def _learn_dictionary(docs: DataFrame, tokenizer_json: str) -> bytes:
