@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -31,57 +30,53 @@ class ByteBpe:
         self._compatible: dict[tuple[int, int], bool] = {}
         # The automaton takes text, so each byte stands as the Latin-1 character of its value.
         self._automaton = ahocorasick.Automaton()
-        for token in ranks:
-            self._automaton.add_word(token.decode("latin-1"), len(token))
+        for token, rank in ranks.items():
+            self._automaton.add_word(token.decode("latin-1"), (len(token), rank))
         self._automaton.make_automaton()
 
     def encode(self, piece: bytes) -> list[int]:
         if piece in self.ranks:
             return [self.ranks[piece]]
-        longest = [0] * (len(piece) + 1)
-        for end, length in self._automaton.iter(piece.decode("latin-1")):
-            longest[end + 1 - length] = length  # ends only grow, so the longest comes last
-        open_ends = bytearray(b"\1" * (len(piece) + 1))
-        tokens: list[int] = []
-        at, length = 0, longest[0]
+        options: list[list[tuple[int, int]]] = [[] for _ in piece]
+        for end, found in self._automaton.iter(piece.decode("latin-1")):
+            options[end + 1 - found[0]].append(found)  # ends only grow, so the longest comes last
+        # Only one token can rightly end at each place, so an option that failed there never needs another try.
+        path: list[tuple[int, int]] = []
+        at, compatible = 0, self._compatible
         while at < len(piece):
-            token = self._next(piece, at, length, open_ends, tokens)
-            if token is None:  # no token leads on from here
-                open_ends[at] = 0
-                length = len(self.tokens[tokens.pop()])
-                at -= length
-                length -= 1
-            else:
-                tokens.append(token)
-                at += len(self.tokens[token])
-                length = longest[at]
-        return tokens
-
-    def _next(self, piece: bytes, at: int, length: int, open_ends: bytearray, tokens: list[int]) -> int | None:
-        for size in range(length, 0, -1):
-            if open_ends[at + size]:
-                token = self.ranks.get(piece[at : at + size])
-                if token is not None and (not tokens or self._go_together(tokens[-1], token)):
-                    return token
-        return None
+            if not options[at]:  # no token leads on from here
+                at -= path.pop()[0]
+                continue
+            option = options[at].pop()
+            if path:
+                pair = path[-1][1], option[1]
+                fits = compatible.get(pair)
+                if fits is None:
+                    fits = compatible[pair] = self._go_together(*pair)
+                if not fits:
+                    continue
+            path.append(option)
+            at += option[0]
+        return [token for _, token in path]
 
     def _go_together(self, left: int, right: int) -> bool:
-        found = self._compatible.get((left, right))
-        if found is None:
-            found = self._merge(self.tokens[left] + self.tokens[right]) == [self.tokens[left], self.tokens[right]]
-            self._compatible[left, right] = found
-        return found
-
-    def _merge(self, text: bytes) -> list[bytes]:
-        """The merge rules applied one by one, the lowest rank first; only ever used on two tokens."""
+        """Whether the merge rules, lowest rank first, never join the two tokens' bytes across their border."""
+        text, none = self.tokens[left] + self.tokens[right], len(self.ranks)
         parts = [text[i : i + 1] for i in range(len(text))]
-        while len(parts) > 1:
-            options = [(self.ranks.get(a + b, len(self.ranks)), i) for i, (a, b) in enumerate(zip(parts, parts[1:]))]
-            rank, i = min(options)
-            if rank == len(self.ranks):
-                break
+        ranks = [self.ranks.get(text[i : i + 2], none) for i in range(len(text) - 1)]
+        border = len(self.tokens[left]) - 1
+        while (rank := min(ranks)) < none:
+            i = ranks.index(rank)
+            if i == border:
+                return False
+            border -= i < border
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        return parts
+            del ranks[i]
+            if i:
+                ranks[i - 1] = self.ranks.get(parts[i - 1] + parts[i], none)
+            if i < len(ranks):
+                ranks[i] = self.ranks.get(parts[i] + parts[i + 1], none)
+        return len(parts) == 2
 
 
 def encode(spark: SparkSession, text: Column, ranks: dict[bytes, int]) -> Column:
@@ -89,7 +84,7 @@ def encode(spark: SparkSession, text: Column, ranks: dict[bytes, int]) -> Column
 
     No string in the text is taken for a special token.
     """
-    sent = spark.sparkContext.broadcast(tuple(ranks.items()))
+    sent = spark.sparkContext.broadcast(ranks)
 
     @F.arrow_udf("binary")
     def encode_texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -100,9 +95,8 @@ def encode(spark: SparkSession, text: Column, ranks: dict[bytes, int]) -> Column
     return encode_texts(text)
 
 
-@lru_cache(maxsize=1)  # lasts as long as the worker, so that its tasks share what they have encoded
-def _encoder(ranks: tuple[tuple[bytes, int], ...]) -> TextEncoder:
-    bpe = ByteBpe(dict(ranks))
+def _encoder(ranks: dict[bytes, int]) -> TextEncoder:
+    bpe = ByteBpe(ranks)
 
     def encode(piece: str) -> bytes:
         ids = bpe.encode(piece.encode())

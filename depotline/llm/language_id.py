@@ -25,7 +25,7 @@ from depotline.llm.vocabulary import SPLIT_PATTERN, word_pieces
 NO_LANGUAGE = "und"
 _WORD = re.compile(r"[^\W\d_]+")
 # Words whose scores a task keeps; it starts afresh beyond that.
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 300_000
 
 
 @dataclass(frozen=True)

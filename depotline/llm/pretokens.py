@@ -9,7 +9,7 @@ import regex
 from depotline.llm.vocabulary import SPLIT_PATTERN
 
 # Encodings a worker keeps of words and of pre-tokens; it starts afresh beyond that.
-_CACHED = 1_000_000
+_CACHED = 600_000
 
 
 class TextEncoder:
