@@ -27,7 +27,7 @@ class ByteBpe:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self._compatible: dict[tuple[int, int], bool] = {}
+        self._compatible: dict[int, bool] = {}
         # The automaton takes text, so each byte stands as the Latin-1 character of its value.
         self._automaton = ahocorasick.Automaton()
         for token, rank in ranks.items():
@@ -49,10 +49,11 @@ class ByteBpe:
                 continue
             option = options[at].pop()
             if path:
-                pair = path[-1][1], option[1]
+                left, right = path[-1][1], option[1]
+                pair = left << 32 | right
                 fits = compatible.get(pair)
                 if fits is None:
-                    fits = compatible[pair] = self._go_together(*pair)
+                    fits = compatible[pair] = self._go_together(left, right)
                 if not fits:
                     continue
             path.append(option)

@@ -8,8 +8,8 @@ import regex
 
 from depotline.llm.vocabulary import SPLIT_PATTERN
 
-# Encodings a worker keeps of words and of pre-tokens; it starts afresh beyond that.
-_CACHED = 600_000
+# Encodings kept of words and of pre-tokens; an encoder starts afresh beyond that.
+CACHED = 250_000
 
 
 class TextEncoder:
@@ -21,14 +21,15 @@ class TextEncoder:
     split as a whole.
     """
 
-    def __init__(self, encode: Callable[[str], bytes], pattern: str = SPLIT_PATTERN):
+    def __init__(self, encode: Callable[[str], bytes], pattern: str = SPLIT_PATTERN, cached: int = CACHED):
+        self._cached = cached
         self._split = regex.compile(pattern).findall
         self._pieces = _Remembered(encode)
         self._words = _Remembered(self._encode_word)
 
     def __call__(self, text: str | None) -> bytes:
         for known in (self._pieces, self._words):
-            if len(known) > _CACHED:
+            if len(known) > self._cached:
                 known.clear()
         first, *rest = (text or "").split(" ")
         if not first[-1:].isspace():

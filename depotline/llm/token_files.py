@@ -85,7 +85,7 @@ def _encoder(tokenizer_json: str) -> TextEncoder:
         ids = [token.id for token in merge(piece.encode().decode("latin-1").translate(_BYTE_CHARACTERS))]
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    return TextEncoder(encode)
+    return TextEncoder(encode, cached=700_000)
 
 
 def _learn_dictionary(docs: DataFrame, tokenizer_json: str) -> bytes:
