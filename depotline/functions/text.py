@@ -101,8 +101,9 @@ def tag_id_text(c: Column | str) -> Column:
     Numbers become their text (``2`` gives ``'2'``). Invalid JSON gives NULL.
     """
     cleaned = F.replace(col_of(c), F.lit('"'), F.lit(""))
-    return F.from_json(
-        cleaned,
-        "array<string>",
-        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"},
-    )
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+    # The parser stops at the end of the first value. The text holds no quotes any more, so it can't fake the
+    # closing marker: the marker comes second only if the text is one whole value.
+    marked = F.from_json(F.concat(F.lit("["), cleaned, F.lit(',"end"]')), "array<string>", strict)
+    whole = (F.size(marked) == 2) & (F.get(marked, 1) == "end")
+    return F.when(whole, F.from_json(cleaned, "array<string>", strict))

@@ -1,18 +1,17 @@
 """Keyed maintenance of stored tables: upsert, delete-insert, purge, schema sync and refresh.
 
 The pure operators take and return DataFrames. ``refresh_stored_table`` applies
-them to a partitioned Parquet table in place, rewriting only the partitions
-that the change touches: the new rows of those partitions are first staged in
-a fresh folder (so the job never overwrites what it reads), then published
-with a dynamic partition overwrite. Partitions left without rows are emptied.
-Every step is idempotent, so a failed or repeated run converges on the same table.
+them to a partitioned Parquet table in place. It rewrites only the partitions
+that hold changed rows, with one clustered write that replaces them when all its
+tasks have succeeded, so a write that fails leaves the table as it was. Every
+step is idempotent: a repeated run converges on the same table.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -21,8 +20,6 @@ from depotline.sources.sinks import empty_partition, partition_values, read_tabl
 
 # Directory name Spark gives the NULL partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# Marker that a change batch repeats a key, collected together with partition values.
-_REPEATED_KEY = "\u0000repeated key"
 
 
 class DuplicateKeyError(ValueError):
@@ -160,15 +157,14 @@ def _refresh(
 ) -> RefreshResult:
     """Apply one change batch to the partitioned table at ``path``.
 
-    Rows of ``dead_keys`` are purged, and all rows of each key in ``delta`` are
-    replaced by the delta's rows for that key (delete-insert; with ``unique`` a
-    delta that repeats a key is rejected before the table is touched). The
-    table's columns follow ``delta``'s. Without a table at ``path`` the delta
-    becomes the table.
+    All stored rows of each key in ``delta`` or ``dead_keys`` give way to the
+    delta's rows for that key, of which there may be none (with ``unique`` a delta
+    that repeats a key is rejected before the table is touched). The table's
+    columns follow ``delta``'s. Without a table at ``path`` the delta becomes the
+    table.
 
-    Only keys whose rows actually differ are rewritten: a key changes when its
-    delta rows and stored rows differ as sets (compared by row hash) or when it
-    is purged. Only the partitions holding changed keys, before or after, are
+    Whole rows are compared, NULLs and repeats included, to find the keys that
+    really change. Only partitions that hold such rows, before or after, are
     rewritten, and a batch that changes nothing writes nothing.
 
     ``partition_value`` computes the partition column; when it is None the
@@ -178,92 +174,57 @@ def _refresh(
     cluster_keys = cluster_keys or keys
     if partition_value is not None:
         delta = delta.withColumn(partition_column, partition_value.cast("string"))
-    data_cols = [c for c in delta.columns if c != partition_column]
     data_fields = [f for f in delta.schema.fields if f.name != partition_column]
-    with_partition = StructType(data_fields + [StructField(partition_column, StringType())])
-    delta = delta.select(*data_cols, F.col(partition_column).cast("string").alias(partition_column))
+    columns = [*(f.name for f in data_fields), partition_column]
+    with_partition = StructType([*data_fields, StructField(partition_column, StringType())])
+    delta = delta.withColumn(partition_column, F.col(partition_column).cast("string")).select(*columns)
     if stage_delta:
         delta_path = fresh_path(spark, "delta")
         staging.append(delta_path)
         write_partitioned(delta, delta_path, partition_column, None, cluster_keys)
         delta = read_table(spark, delta_path, with_partition)
+    if unique:
+        assert_unique_keys(delta, keys)
     stored = stored_schema_or_none(spark, path)
     if stored is None:
-        if unique:
-            assert_unique_keys(delta, keys)
         write_partitioned(delta, path, partition_column, None, cluster_keys)
         return RefreshResult(path, True, sorted(partition_values(read_table(spark, path, with_partition), partition_column), key=str), [], False)
 
     stored_data = [f for f in stored.fields if f.name != partition_column]
-    target = read_table(spark, path, StructType(stored_data + [StructField(partition_column, StringType())]))
+    table = read_table(spark, path, StructType([*stored_data, StructField(partition_column, StringType())]))
+    table = table.select(*[_aligned_col(table, f) for f in data_fields], partition_column)
     schema_changed = _shape(stored_data) != _shape(data_fields)
 
-    if schema_changed:
-        if unique:
-            assert_unique_keys(delta, keys)
-        changed_keys = None
-        touched = None
-    else:
-        delta_keys = delta.select(*keys).distinct()
-        # Months that can hold a changed key, from a narrow (keys, partition) scan of the table;
-        # the full-width comparison below then reads only those months. The same job looks for a
-        # repeated delta key, reported as a value no partition can have.
-        keyed = delta_keys if dead_keys is None else delta_keys.unionByName(dead_keys.select(*keys))
-        months = target.select(*keys, partition_column).join(keyed, keys, "left_semi").select(partition_column)
-        months = months.unionByName(delta.select(partition_column))
-        if unique:
-            repeated = delta.groupBy(*keys).count().where(F.col("count") > 1).limit(1)
-            months = months.unionByName(repeated.select(F.lit(_REPEATED_KEY).alias(partition_column)))
-        candidates = _collect_partition_values(months, partition_column)
-        if _REPEATED_KEY in candidates:
-            assert_unique_keys(delta, keys)
-        if not candidates:
-            return RefreshResult(path, False, [], [], False)
-        target = target.where(_partition_in(partition_column, candidates))
-        d = delta.select(*keys, _row_hash(delta, data_cols).alias("__h"))
-        t = target.join(delta_keys, keys, "left_semi")
-        t = t.select(*keys, _row_hash(t, data_cols).alias("__h"))
-        changed_keys = d.join(t, [*keys, "__h"], "left_anti").select(*keys).unionByName(
-            t.join(d, [*keys, "__h"], "left_anti").select(*keys)
-        )
-        if dead_keys is not None:
-            changed_keys = changed_keys.unionByName(target.join(dead_keys.select(*keys), keys, "left_semi").select(*keys))
-        changed_keys = changed_keys.distinct()
-        parts = target.join(changed_keys, keys, "left_semi").select(partition_column).unionByName(
-            delta.join(changed_keys, keys, "left_semi").select(partition_column)
-        )
-        touched = _collect_partition_values(parts, partition_column)
-        if not touched:
-            return RefreshResult(path, False, [], [], False)
-
-    if touched is None:
-        removed = delta.select(*keys)
-        if dead_keys is not None:
-            removed = removed.unionByName(dead_keys.select(*keys))
-        kept = target.join(removed.distinct(), keys, "left_anti")
-        incoming = delta
-    else:
-        kept = target.where(_partition_in(partition_column, touched)).join(changed_keys, keys, "left_anti")
-        incoming = delta.join(changed_keys, keys, "left_semi")
-    kept = kept.select(*[_aligned_col(kept, f) for f in data_fields], F.col(partition_column))
-    staged = kept.unionByName(incoming.select(*data_cols, partition_column))
-
-    stage_path = fresh_path(spark, "staging")
-    staging.append(stage_path)
-    write_partitioned(staged, stage_path, partition_column, None, cluster_keys)
-    staged_back = read_table(spark, stage_path, with_partition)
-
-    # The staged rows are already clustered, so publishing copies them without another shuffle.
-    if touched is None:
-        write_partitioned(staged_back, path, partition_column, None, None, mode="overwrite")
-        return RefreshResult(path, False, [], [], True)
+    replaced = delta.select(*keys)
+    if dead_keys is not None:
+        replaced = replaced.unionByName(dead_keys.select(*keys))
+    before = table.join(replaced.distinct(), keys, "left_semi")
+    balance = delta.withColumn("__n", F.lit(1)).unionByName(before.withColumn("__n", F.lit(-1)))
+    changed = balance.groupBy(*columns).agg(F.sum("__n").alias("__n")).where("__n != 0").select(*keys, partition_column).distinct()
+    changed_path = fresh_path(spark, "changed")
+    staging.append(changed_path)
+    changed.write.parquet(changed_path)
+    changed = read_table(spark, changed_path, changed.schema)
 
-    write_partitioned(staged_back, path, partition_column, None, None, mode="overwrite", dynamic=True)
-    written = partition_values(staged_back, partition_column)
-    emptied = [v for v in touched if v not in written]
-    for v in emptied:
-        empty_partition(spark, path, partition_column, NULL_PARTITION if v is None else str(v), with_partition)
-    return RefreshResult(path, False, [str(v) for v in written], [str(v) for v in emptied], False)
+    # Bounded by the number of partitions of the table (months).
+    touched = _collect_partition_values(table if schema_changed else changed, partition_column)
+    if schema_changed:
+        touched = list({*touched, *_collect_partition_values(changed, partition_column)})
+    if not touched:
+        return RefreshResult(path, False, [], [], False)
+    changed_keys = changed.select(*keys).distinct()
+    kept = table.where(_partition_in(partition_column, touched)).join(changed_keys, keys, "left_anti")
+    rows = kept.unionByName(delta.join(changed_keys, keys, "left_semi"))
+    filled = Observation()
+    rows = rows.observe(filled, F.collect_set(F.coalesce(partition_column, F.lit(NULL_PARTITION))).alias("partitions"))
+    # A dynamic overwrite replaces partitions only once every row is written, so it may read the table itself.
+    write_partitioned(rows, path, partition_column, None, cluster_keys, dynamic=True)
+    written = set(filled.get["partitions"])
+    touched_names = {NULL_PARTITION if value is None else value for value in touched}
+    emptied = sorted(touched_names - written)
+    for name in emptied:
+        empty_partition(spark, path, partition_column, name, with_partition)
+    return RefreshResult(path, False, sorted(written), emptied, schema_changed)
 
 
 def _shape(fields) -> list[tuple[str, str]]:
@@ -292,13 +253,15 @@ def purge_stored_table(spark: SparkSession, path: str, dead: DataFrame, keys: li
     """Delete the rows of ``dead`` keys from the unpartitioned table at ``path``.
 
     The remaining rows are staged in a fresh folder first, then replace the table.
+    If that fails, the error names the folder, which is kept.
     """
     schema = stored_schema(spark, path)
     kept = purge(read_table(spark, path, schema), dead, keys)
     stage_path = fresh_path(spark, "staging")
+    kept.write.parquet(stage_path)
     try:
-        kept.write.mode("overwrite").parquet(stage_path)
         read_table(spark, stage_path, schema).write.mode("overwrite").parquet(path)
-    finally:
-        discard(spark, stage_path)
+    except Exception as error:
+        raise RuntimeError(f"{path} was not replaced; its remaining rows are in {stage_path}") from error
+    discard(spark, stage_path)
     return path

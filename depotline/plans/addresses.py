@@ -35,8 +35,7 @@ def resolve_province(df: DataFrame, src: SourceTables, country: Column, province
     names = src.codes("countries").select(F.col("id").alias("__nid"), F.col("name").alias("__nname"))
 
     out = df.withColumn("__ctext", F.lower(strip_ws(country))).withColumn("__ptext", F.lower(strip_ws(province)))
-    # At most two rows per country of the size-checked list, so the broadcast stays bounded.
-    out = out.join(F.broadcast(country_keys), F.col("__ctext") == F.col("__ckey"), "left")
+    out = out.join(country_keys, F.col("__ctext") == F.col("__ckey"), "left")
     out = out.join(
         aliases,
         (F.col("__cid") == F.col("__acountry")) & (F.col("__ptext") == F.col("__akey")),

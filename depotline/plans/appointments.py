@@ -217,11 +217,7 @@ def appointment_items(src: SourceTables, appointment_ids: DataFrame | None = Non
     joined = joined.join(order_items, F.col("__order_item_id") == F.col("__oi_id"), "left")
     element = F.struct(
         F.col("__item_id").alias("id"),
-        F.when(F.col("__item_id").isNotNull(), F.col("dimensions"))
-        .otherwise(
-            F.struct(*[F.lit(None).cast("double").alias(n) for n in ("length_in", "width_in", "height_in", "weight_lb", "weight_kg")])
-        )
-        .alias("dimensions"),
+        F.when(F.col("__item_id").isNotNull(), F.col("dimensions")).alias("dimensions"),
         F.lit(1).cast("long").alias("quantity"),
         F.col("fulfillment_product_id"),
         F.col("item_group_id"),

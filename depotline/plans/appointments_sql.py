@@ -70,12 +70,12 @@ APPOINTMENT_ITEMS_SQL = f"""
 SELECT s.shipping_method_id AS appointment_id,
        list(struct_pack(
            id := i.id,
-           dimensions := struct_pack(
+           dimensions := CASE WHEN i.id IS NOT NULL THEN struct_pack(
                length_in := {item_in('i.length_value', 'i.length_unit')},
                width_in := {item_in('i.width_value', 'i.width_unit')},
                height_in := {item_in('i.height_value', 'i.height_unit')},
                weight_lb := {weight_lb('i.weight_value', 'i.weight_unit')},
-               weight_kg := {weight_kg('i.weight_value', 'i.weight_unit')}),
+               weight_kg := {weight_kg('i.weight_value', 'i.weight_unit')}) END,
            quantity := CAST(1 AS BIGINT),
            fulfillment_product_id := oi.fulfillment_product_id,
            item_group_id := i.logistics_shipment_item_group_id) ORDER BY i.id NULLS FIRST) AS items

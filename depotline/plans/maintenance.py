@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from depotline.functions.times import (
     DEFAULT_AS_OF,
@@ -26,12 +27,11 @@ from depotline.operators.liveness import dead_keys
 from depotline.operators.maintain import RefreshResult, assert_unique_keys, differs_from, refresh_stored_table, row_index
 from depotline.plans.appointments import APPOINTMENTS_MART_COLUMNS, appointments_mart
 from depotline.plans.orders import ORDERS_MART_COLUMNS, orders_mart
-from depotline.plans.reports import shipments_either_synced
 from depotline.plans.shipments import CARRIER_METHOD, SHIPMENTS_MART_COLUMNS, shipments_mart
 from depotline.plans.tickets import MAPPING_COLUMNS, recent_tickets, ticket_order_mapping, ticket_order_mapping_with_month
 from depotline.session import discard, fresh_path
 from depotline.sources.sinks import read_table, replace_table, table_exists, write_partitioned
-from depotline.sources.tables import MAX_BROADCAST_ROWS, open_sources
+from depotline.sources.tables import MAX_BROADCAST_ROWS, SourceTables, open_sources
 
 PARTITION = "month"
 
@@ -47,9 +47,12 @@ REPLAY_FIRST_DAY = dt.date(2023, 1, 2)
 REPLAY_LAST_DAY = dt.date(2025, 1, 1)
 
 
-def read_stored(spark: SparkSession, path: str, columns: tuple[str, ...]) -> DataFrame:
-    """A stored table without its partition column, in the given column order."""
-    return read_table(spark, path).select(*columns)
+def read_stored(spark: SparkSession, path: str, columns: tuple[str, ...], schema: StructType | None = None) -> DataFrame:
+    """A stored table without its partition column, in the given column order.
+
+    A table without rows has no files to take a schema from, so it needs ``schema``.
+    """
+    return read_table(spark, path, schema).select(*columns)
 
 
 def write_mart(df: DataFrame, path: str, table: str) -> None:
@@ -61,7 +64,7 @@ def write_mart(df: DataFrame, path: str, table: str) -> None:
 def _build_and_store(spark: SparkSession, df: DataFrame, table: str, path: str | None) -> DataFrame:
     path = path or fresh_path(spark, f"{table}_mart")
     write_mart(df, path, table)
-    return read_stored(spark, path, TABLES[table][2])
+    return read_stored(spark, path, TABLES[table][2], df.schema)
 
 
 # Full builds ---------------------------------------------------------------------
@@ -109,8 +112,9 @@ def ticket_order_mapping_build(spark: SparkSession, data_dir: str, path: str | N
     """Map every ticket and replace the mapping table with the result."""
     src = open_sources(spark, data_dir)
     path = path or fresh_path(spark, "ticket_order_mapping")
-    write_partitioned(ticket_order_mapping_with_month(src), path, PARTITION, None, ["ticket_id"])
-    return read_stored(spark, path, MAPPING_COLUMNS)
+    mapping = ticket_order_mapping_with_month(src)
+    write_partitioned(mapping, path, PARTITION, None, ["ticket_id"])
+    return read_stored(spark, path, MAPPING_COLUMNS, mapping.schema)
 
 
 def ticket_order_mapping_replace(
@@ -167,8 +171,8 @@ def refresh_appointments_table(spark: SparkSession, data_dir: str, path: str, as
     """One scheduled refresh of the stored appointments table at ``path``.
 
     Appointments replicated since the start of the day before ``as_of`` are
-    rebuilt and replace all rows of their id (several rows per id allowed);
-    tombstoned appointments are purged. Rows whose delivery month changed move
+    rebuilt and replace all rows of their id (several rows per id allowed, or
+    none); tombstoned appointments are purged. Rows whose delivery month changed move
     to the new month and emptied months are emptied. Without a table every
     live appointment is built.
     """
@@ -178,7 +182,7 @@ def refresh_appointments_table(spark: SparkSession, data_dir: str, path: str, as
         delta = appointments_mart(src, None, appointments=src.appointments.where(synced_since(day)))
     else:
         delta = appointments_mart(src, None)
-    dead = dead_keys(src.appointments, "id")
+    dead = dead_keys(src.appointments, "id").unionByName(src.appointments.where(synced_since(day)).select("id"))
     return refresh_stored_table(
         spark, path, delta, ["id"], PARTITION, month_of("delivery_date"), dead_keys=dead,
         cluster_keys=["id", "logistics_shipment_id"],
@@ -189,15 +193,15 @@ def refresh_shipments_table(spark: SparkSession, data_dir: str, path: str, as_of
     """One scheduled refresh of the stored shipments table at ``path``.
 
     Shipments whose own row or whose carrier record was replicated since the
-    start of the day before ``as_of`` are rebuilt and upserted by id (a repeated
-    id fails the run). Shipments tombstoned in the source, or whose method is
+    start of the day before ``as_of`` are rebuilt and replace their stored row, or
+    remove it if they no longer qualify (a repeated id fails the run). Shipments tombstoned in the source, or whose method is
     no longer an external carrier shipment, are purged. Without a table every
     qualifying shipment is built.
     """
     src = open_sources(spark, data_dir)
     day = as_date(as_of, DEFAULT_AS_OF)
+    recent = _recent_shipments(src, day)
     if table_exists(spark, path):
-        recent = shipments_either_synced(src, day).select("id")
         delta = shipments_mart(src, None, shipments=src.shipments.join(recent, "id", "left_semi"))
     else:
         delta = shipments_mart(src, None)
@@ -205,7 +209,17 @@ def refresh_shipments_table(spark: SparkSession, data_dir: str, path: str, as_of
     dead = src.shipments.where(
         (F.col("_fivetran_deleted") == F.lit(True)) | (method.isNotNull() & (method != F.lit(CARRIER_METHOD)))
     ).select("id")
-    return refresh_stored_table(spark, path, delta, ["id"], PARTITION, month_of("shipped_at"), dead_keys=dead, unique=True)
+    return refresh_stored_table(
+        spark, path, delta, ["id"], PARTITION, month_of("shipped_at"), dead_keys=dead.unionByName(recent), unique=True
+    )
+
+
+def _recent_shipments(src: SourceTables, day: dt.date) -> DataFrame:
+    """Ids of shipments whose own row or carrier record, live or not, was replicated in the window."""
+    carrier = F.when(F.col("shipping_method_type") == F.lit(CARRIER_METHOD), F.col("shipping_method_id"))
+    records = src.carrier_shipments.where(synced_since(day)).select("id").distinct()
+    by_record = src.shipments.select("id", carrier.alias("record")).join(records.withColumnRenamed("id", "record"), "record", "left_semi")
+    return src.shipments.where(synced_since(day)).select("id").unionByName(by_record.select("id")).distinct()
 
 
 def refresh_ticket_mapping(spark: SparkSession, data_dir: str, path: str, as_of: str | dt.date | None = None) -> RefreshResult:

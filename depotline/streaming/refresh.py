@@ -73,9 +73,8 @@ def stream_orders_table(
     Partner locations come from the stored appointments table at
     ``appointments_path`` when given, read afresh for every batch.
     """
-    src = open_sources(spark, data_dir)
-
     def apply(batch: DataFrame, epoch_id: int) -> None:
+        src = open_sources(spark, data_dir)  # lists the tables anew, so each batch sees the files of its time
         rows = latest_per_key(batch).persist()
         try:
             dead = dead_keys(rows, "id", soft_delete="deleted_at")
@@ -106,15 +105,13 @@ def stream_appointments_table(
     Every appointment of a batch has all its stored rows replaced by its rebuilt
     rows (none when it is no longer live); tombstoned ones are purged.
     """
-    src = open_sources(spark, data_dir)
-
     def apply(batch: DataFrame, epoch_id: int) -> None:
+        src = open_sources(spark, data_dir)  # lists the tables anew, so each batch sees the files of its time
         rows = latest_per_key(batch).persist()
         try:
-            dead = dead_keys(rows, "id").unionByName(rows.where(F.col("_fivetran_deleted").isNull()).select("id"))
             delta = appointments_mart(src, None, appointments=rows)
             refresh_stored_table(
-                spark, table_path, delta, ["id"], PARTITION, month_of("delivery_date"), dead_keys=dead,
+                spark, table_path, delta, ["id"], PARTITION, month_of("delivery_date"), dead_keys=rows,
                 cluster_keys=["id", "logistics_shipment_id"],
             )
         finally:
@@ -133,9 +130,8 @@ def stream_ticket_mapping(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Maintain the ticket mapping at ``table_path`` from the tickets stream, accumulating mappings."""
-    src = open_sources(spark, data_dir)
-
     def apply(batch: DataFrame, epoch_id: int) -> None:
+        src = open_sources(spark, data_dir)  # lists the tables anew, so each batch sees the files of its time
         delta = ticket_order_mapping_with_month(src, batch)
         refresh_stored_table(spark, table_path, delta, ["ticket_id"], PARTITION, None, cluster_keys=["ticket_id", "fulfillment_orders_id"])
 
