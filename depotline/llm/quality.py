@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from depotline.session import fresh_path
+
 # Labelled documents that the text classifier is fitted on, at most.
 FIT_ROWS = 20_000
 
@@ -82,7 +84,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS)
     def evidence(texts: pa.Array) -> pa.Array:
         return pa.array([float(1 / (1 + np.exp(-np.clip(text_features(text) @ weights, -30, 30)))) for text in texts.to_pylist()])
 
-    scored = docs.select("doc_id", _group_key("host").alias("host"), _group_key("path").alias("path"), evidence(F.col("text").cast("binary")).alias("evidence"))
+    path = fresh_path(spark, "evidence")  # every later step reads it, none the texts
+    docs.select("doc_id", _group_key("host").alias("host"), _group_key("path").alias("path"), evidence(F.col("text").cast("binary")).alias("evidence")).write.parquet(path)
+    scored = spark.read.schema("doc_id long, host string, path string, evidence double").parquet(path)
     scored = scored.join(labels, "doc_id", "left").withColumn("good", F.coalesce("label", "evidence"))
 
     paths = scored.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("good").alias("good"))
