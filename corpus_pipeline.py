@@ -17,10 +17,17 @@ from depotline.session import fresh_path
 
 # A text that no language explains clearly better than the others is rejected.
 MIN_LANGUAGE_SCORE = 0.5
+# Texts that a Python worker is handed at once. Workers outlive a stage, and so does the memory they have taken.
+TEXTS_AT_ONCE = 1_000
+
+
+def _hand_out_few_texts(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_ONCE)
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without text in a language that the labelled documents teach."""
+    _hand_out_few_texts(spark)
     models = language_id.learn_languages(docs, jobs.multilingual_ranks())
     found = language_id.with_language(docs, models)
     clear = (F.col("lang_pred") != language_id.NO_LANGUAGE) & (F.col("score") >= MIN_LANGUAGE_SCORE)
@@ -29,21 +36,25 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_one_of_each_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each text, white space aside."""
+    _hand_out_few_texts(spark)
     return exact_dedup.without_copies(docs)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
+    _hand_out_few_texts(spark)
     return simhash.without_near_copies(docs, shingle_words=4, max_bits=4)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that repeat 10 words in a row of a benchmark item."""
+    _hand_out_few_texts(spark)
     return without_contaminated(docs, jobs.benchmark(spark, data_dir), width=10)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text they decode to."""
+    _hand_out_few_texts(spark)
     return jobs.token_digests(docs.select("doc_id", "text"))
 
 
