@@ -23,27 +23,6 @@ def attach_label(
     return df.join(side, code == F.col(k), "left").drop(k)
 
 
-def attach_columns(
-    df: DataFrame,
-    left_key: Column,
-    right: DataFrame,
-    right_key: str,
-    columns: dict[str, Column | str],
-    how: str = "left",
-) -> DataFrame:
-    """Join ``right`` on ``left_key == right[right_key]`` and add the named columns.
-
-    ``columns`` maps output names to columns of ``right``; every right column is
-    renamed first so that nothing collides with ``df``.
-    """
-    k = f"__{'_'.join(columns)}__key"[:60]
-    side = right.select(
-        F.col(right_key).alias(k),
-        *[(F.col(v) if isinstance(v, str) else v).alias(n) for n, v in columns.items()],
-    )
-    return df.join(side, left_key == F.col(k), how).drop(k)
-
-
 def code_text(c: Column | str) -> Column:
     """A numeric code as decimal text, the form lookup ids are stored in."""
     return (F.col(c) if isinstance(c, str) else c).cast("string")

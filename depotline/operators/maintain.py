@@ -79,6 +79,22 @@ def append(target: DataFrame, delta: DataFrame) -> DataFrame:
     return target.unionByName(align_to(delta, target.schema))
 
 
+def table_drift(stored: DataFrame, rebuilt: DataFrame, key: str) -> DataFrame:
+    """One row per ``key`` on which two tables of unique keys and equal columns disagree.
+
+    ``drift`` is ``missing`` (only rebuilt), ``extra`` (only stored) or ``changed``,
+    for which ``changed_columns`` names the differing columns in order.
+    """
+    columns = sorted(name for name in rebuilt.columns if name != key)
+    sides = [df.select(key, F.struct(*columns).alias(side)) for df, side in ((stored, "__stored"), (rebuilt, "__rebuilt"))]
+    both = sides[0].join(sides[1], key, "full")
+    names = [F.when(~F.col("__stored")[name].eqNullSafe(F.col("__rebuilt")[name]), F.lit(name)) for name in columns]
+    drift = F.when(F.col("__stored").isNull(), "missing").when(F.col("__rebuilt").isNull(), "extra").otherwise("changed")
+    found = both.select(key, drift.alias("drift"), F.array_compact(F.array(*names)).alias("changed_columns"))
+    found = found.where("drift != 'changed' or size(changed_columns) > 0")
+    return found.withColumn("changed_columns", F.when(F.col("drift") == "changed", F.col("changed_columns")))
+
+
 @dataclass
 class RefreshResult:
     path: str
@@ -93,28 +109,6 @@ def _collect_partition_values(df: DataFrame, column: str) -> list[str | None]:
     return [r[0] for r in df.select(column).distinct().collect()]
 
 
-def _row_hash(df: DataFrame, columns: list[str]) -> Column:
-    return F.xxhash64(*[F.col(c) for c in columns])
-
-
-def row_index(df: DataFrame, keys: list[str], partition_column: str, data_columns: list[str]) -> DataFrame:
-    """(keys, partition, row hash) of a table's rows: enough to tell which keys a batch changes."""
-    return df.select(*keys, partition_column, _row_hash(df, data_columns).alias("__h"))
-
-
-def differs_from(delta_index: DataFrame, table_index: DataFrame, keys: list[str], broadcast_table: bool) -> bool:
-    """Whether some row of a unique-key batch is missing from the table or differs from its stored row.
-
-    Both indexes come from ``row_index``. The check is an anti-join on (keys,
-    row hash) that stops at the first difference; the table index is broadcast
-    only when the caller has checked that its size allows it.
-    """
-    t = table_index.select(*keys, "__h")
-    if broadcast_table:
-        t = F.broadcast(t)
-    return bool(delta_index.select(*keys, "__h").join(t, [*keys, "__h"], "left_anti").limit(1).collect())
-
-
 def refresh_stored_table(
     spark: SparkSession,
     path: str,

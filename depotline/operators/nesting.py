@@ -17,12 +17,6 @@ def nest_sorted(df: DataFrame, key: str | list[str], element: Column, name: str)
     return df.groupBy(*keys).agg(F.sort_array(F.collect_list(element)).alias(name))
 
 
-def nest_distinct_sorted(df: DataFrame, key: str | list[str], element: Column, name: str) -> DataFrame:
-    """As ``nest_sorted``, but exact repeated structs count once (replayed source rows)."""
-    keys = [key] if isinstance(key, str) else key
-    return df.groupBy(*keys).agg(F.sort_array(F.collect_set(element)).alias(name))
-
-
 def rank_in_group(df: DataFrame, group: str, order: str, name: str = "position") -> DataFrame:
     """Distinct (group, id) rows numbered by id within their group from 1, in one window per group.
 

@@ -75,28 +75,30 @@ def _attach_time_box(df: DataFrame, src: SourceTables) -> DataFrame:
     return df.join(tb, code_text("logistics_time_box_id") == F.col("__tb_id"), "left").drop("__tb_id")
 
 
-def appointment_labels(src: SourceTables, appointments: DataFrame | None = None) -> DataFrame:
-    """Each strictly live appointment with decoded codes, time box and service area."""
-    a = live_strict(src.appointments if appointments is None else appointments)
-    a = a.select(
-        "id",
-        code_text("job_type").alias("type_id"),
-        code_text("status").alias("status_id"),
-        code_text("delivery_service_level").alias("delivery_service_level_id"),
-        code_text("failed_reason").alias("failed_reason_id"),
-        "logistics_time_box_id",
-        humanize_code("job_subtype").alias("job_subtype"),
-    )
+def with_appointment_labels(src: SourceTables, appointments: DataFrame) -> DataFrame:
+    """Appointment rows with decoded codes, time box and service area; lookups only, so rows stay where they are."""
+    a = appointments.withColumns({
+        "type_id": code_text("job_type"),
+        "status_id": code_text("status"),
+        "delivery_service_level_id": code_text("delivery_service_level"),
+        "failed_reason_id": code_text("failed_reason"),
+        "job_subtype": humanize_code("job_subtype"),
+    })
     a = attach_label(a, F.col("type_id"), src.codes("appointment_types"), "type_name")
     a = attach_label(a, F.col("status_id"), src.codes("appointment_statuses"), "status_name")
     a = attach_label(a, F.col("delivery_service_level_id"), src.codes("delivery_service_levels"), "delivery_service_level_name")
     a = attach_label(a, F.col("failed_reason_id"), src.codes("appointment_failed_reasons"), "failed_reason_name")
     a = _attach_time_box(a, src)
     a = attach_label(a, code_text("service_area_id"), src.codes("regions"), "__region")
-    a = a.withColumn("service_area_name", F.upper("__region")).withColumn(
+    return a.withColumn("service_area_name", F.upper("__region")).withColumn(
         "is_one_person_appointment", one_person_flag(F.col("delivery_service_level_name"))
     )
-    return a.select(*APPOINTMENT_LABEL_COLUMNS)
+
+
+def appointment_labels(src: SourceTables, appointments: DataFrame | None = None) -> DataFrame:
+    """Each strictly live appointment with decoded codes, time box and service area."""
+    a = live_strict(src.appointments if appointments is None else appointments)
+    return with_appointment_labels(src, a).select(*APPOINTMENT_LABEL_COLUMNS)
 
 
 def _location_names(src: SourceTables) -> DataFrame:
@@ -114,9 +116,9 @@ def _location_part(src: SourceTables, a: DataFrame) -> DataFrame:
     )
 
 
-def _appointment_core(src: SourceTables, a: DataFrame, with_location: bool = True) -> DataFrame:
-    """Appointment columns from the row itself, and its location name when ``with_location``."""
-    core = a.select(
+def _appointment_core(a: DataFrame, *others: str) -> DataFrame:
+    """Appointment columns from the row itself, and ``others`` as they are."""
+    return a.select(
         "id",
         F.col("number").alias("name"),
         F.lit(None).cast("long").alias("timeslot_id"),
@@ -127,7 +129,6 @@ def _appointment_core(src: SourceTables, a: DataFrame, with_location: bool = Tru
         utc_instant("incomplete_at").alias("incomplete_at"),
         strip_ws("failed_notes").alias("failed_notes"),
         "user_id",
-        "location_id",
         F.when(F.col("source_type") == F.lit(ORDER_SOURCE_TYPE), F.col("source_id")).alias("fulfillment_orders_id"),
         parcel_flag(F.col("delivery_type")).alias("is_parcel"),
         "estimated_duration_seconds",
@@ -136,10 +137,8 @@ def _appointment_core(src: SourceTables, a: DataFrame, with_location: bool = Tru
         "logistics_time_box_id",
         utc_instant("created_at").alias("created_at"),
         "claim_number",
+        *others,
     )
-    if not with_location:
-        return core.drop("location_id")
-    return core.join(_location_names(src), F.col("location_id") == F.col("__loc_id"), "left").drop("__loc_id", "location_id")
 
 
 def _live_shipments_by_appointment(src: SourceTables) -> DataFrame:
@@ -158,7 +157,7 @@ def appointment_header(src: SourceTables, appointments: DataFrame | None = None)
     method type), or one row with NULL shipment columns.
     """
     a = live_strict(src.appointments if appointments is None else appointments)
-    core = _appointment_core(src, a)
+    core = _appointment_core(a, "location_id").join(_location_names(src), F.col("location_id") == F.col("__loc_id"), "left")
     out = core.join(_live_shipments_by_appointment(src), F.col("id") == F.col("__method_id"), "left")
     return out.select(*APPOINTMENT_HEADER_COLUMNS)
 
@@ -217,7 +216,7 @@ def appointment_items(src: SourceTables, appointment_ids: DataFrame | None = Non
     joined = joined.join(order_items, F.col("__order_item_id") == F.col("__oi_id"), "left")
     element = F.struct(
         F.col("__item_id").alias("id"),
-        F.when(F.col("__item_id").isNotNull(), F.col("dimensions")).alias("dimensions"),
+        F.struct("dimensions.*").alias("dimensions"),  # fields are NULL for an itemless shipment, the struct isn't
         F.lit(1).cast("long").alias("quantity"),
         F.col("fulfillment_product_id"),
         F.col("item_group_id"),
@@ -283,14 +282,14 @@ def appointments_mart(
     a = live_strict(src.appointments if appointments is None else appointments).where(created_since(cutoff))
     # Every piece joins on the appointment id, so the appointment rows are shuffled once; the location
     # name is resolved on a narrow projection first.
-    core = _appointment_core(src, a, with_location=False).join(_location_part(src, a), "id", "left")
+    labels = [name for name in APPOINTMENT_LABEL_COLUMNS if name != "id"]
+    core = _appointment_core(with_appointment_labels(src, a), *labels).join(_location_part(src, a), "id", "left")
     header = core.join(_live_shipments_by_appointment(src), F.col("id") == F.col("__method_id"), "left")
-    labels = appointment_labels(src, a)
     # Items are nested only for the appointments being built: shipments without an appointment
     # (a NULL method id) never form a group, and the semi-join shares the grouping key.
     items = appointment_items(src, a.select("id")).withColumnRenamed("appointment_id", "id")
     address = appointment_addresses(src, a).withColumnRenamed("appointment_id", "id")
-    out = header.join(labels, "id", "left").join(items, "id", "left").join(address, "id", "left")
+    out = header.join(items, "id", "left").join(address, "id", "left")
     return out.select(*APPOINTMENTS_MART_COLUMNS)
 
 

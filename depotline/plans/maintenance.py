@@ -10,6 +10,7 @@ replicated tickets rewrites few months.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,17 +22,16 @@ from depotline.functions.times import (
     as_date,
     month_of,
     synced_since,
-    window_start,
 )
 from depotline.operators.liveness import dead_keys
-from depotline.operators.maintain import RefreshResult, assert_unique_keys, differs_from, refresh_stored_table, row_index
-from depotline.plans.appointments import APPOINTMENTS_MART_COLUMNS, appointments_mart
+from depotline.operators.maintain import RefreshResult, refresh_stored_table, table_drift
+from depotline.plans.appointments import APPOINTMENTS_MART_COLUMNS, ORDER_SOURCE_TYPE, appointments_mart
 from depotline.plans.orders import ORDERS_MART_COLUMNS, orders_mart
 from depotline.plans.shipments import CARRIER_METHOD, SHIPMENTS_MART_COLUMNS, shipments_mart
 from depotline.plans.tickets import MAPPING_COLUMNS, recent_tickets, ticket_order_mapping, ticket_order_mapping_with_month
-from depotline.session import discard, fresh_path
+from depotline.session import fresh_path
 from depotline.sources.sinks import read_table, replace_table, table_exists, write_partitioned
-from depotline.sources.tables import MAX_BROADCAST_ROWS, SourceTables, open_sources
+from depotline.sources.tables import SourceTables, open_sources
 
 PARTITION = "month"
 
@@ -42,10 +42,6 @@ TABLES = {
     "shipments": ("shipped_at", ["id"], SHIPMENTS_MART_COLUMNS),
 }
 
-# First and last run dates of the daily replay of the orders refresh.
-REPLAY_FIRST_DAY = dt.date(2023, 1, 2)
-REPLAY_LAST_DAY = dt.date(2025, 1, 1)
-
 
 def read_stored(spark: SparkSession, path: str, columns: tuple[str, ...], schema: StructType | None = None) -> DataFrame:
     """A stored table without its partition column, in the given column order.
@@ -235,64 +231,43 @@ def refresh_ticket_mapping(spark: SparkSession, data_dir: str, path: str, as_of:
     return refresh_stored_table(spark, path, delta, ["ticket_id"], PARTITION, None, cluster_keys=["ticket_id", "fulfillment_orders_id"])
 
 
-def orders_mart_daily_replay(
-    spark: SparkSession,
-    data_dir: str,
-    path: str | None = None,
-    first_day: dt.date = REPLAY_FIRST_DAY,
-    last_day: dt.date = REPLAY_LAST_DAY,
-) -> DataFrame:
-    """Backfill the orders table by running the daily refresh for every day, starting from nothing.
-
-    The sources do not change during a replay, so the full build is computed
-    once and staged with each order's replication time; each day's delta is the
-    staged rows of orders replicated in that day's window. The staged build's
-    ids are checked for uniqueness once, which covers every day's delta (each
-    is a subset). Each day first compares its delta with a cached (id, month,
-    row hash) index of the stored table, and whether dead keys are still stored
-    is known from the last write; a day that changes rows is applied with the
-    same refresh as a scheduled run (purge, upsert, touched months rewritten),
-    and a day that changes nothing writes nothing.
+def refresh_orders_from_children(spark: SparkSession, data_dir: str, path: str, as_of: str | dt.date | None = None) -> RefreshResult:
+    """Refresh the stored orders whose items, customer or addresses changed, whenever the order itself did.
+
+    Items, customers and addresses replicated since the start of the day before
+    ``as_of`` count as changed, in any state. Only the orders that they belong to
+    are rebuilt and replace their stored rows.
     """
     src = open_sources(spark, data_dir)
-    path = path or fresh_path(spark, "orders_mart")
-    synced = src.orders.select(F.col("id").alias("__sid"), F.col("_fivetran_synced").alias("__synced"))
-    built = orders_mart(src, None)
-    built = built.join(synced, built["id"] == synced["__sid"], "left").drop("__sid")
-    built = built.withColumn(PARTITION, month_of("created_at"))
-    staged_path = fresh_path(spark, "orders_replay_build")
-    write_partitioned(built, staged_path, PARTITION, None, ["id"])
-    staged = read_table(spark, staged_path)
-    data_cols = list(ORDERS_MART_COLUMNS)
-    assert_unique_keys(staged, ["id"])
-    staged = staged.withColumn("__h", F.xxhash64(*[F.col(c) for c in data_cols])).cache()
-    dead = dead_keys(src.orders, "id", soft_delete="deleted_at").cache()
-    index = None
-    try:
-        day = first_day
-        while day <= last_day:
-            start = F.lit(window_start(day).strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
-            fresh = index is None and not table_exists(spark, path)
-            delta = staged if fresh else staged.where(F.col("__synced") >= start)
-            if index is None or stored_dead or differs_from(delta, index, ["id"], index_rows <= MAX_BROADCAST_ROWS):
-                refresh_stored_table(
-                    spark, path, delta.drop("__synced", "__h"), ["id"], PARTITION, None,
-                    dead_keys=dead, stage_delta=False,
-                )
-                if index is not None:
-                    index.unpersist()
-                index = row_index(read_table(spark, path), ["id"], PARTITION, data_cols).cache()
-                index_rows = index.count()
-                # Dead keys still stored after this day's purge; the set only changes when the table is written.
-                stored_dead = bool(index.join(dead, "id", "left_semi").limit(1).collect())
-            day += dt.timedelta(days=1)
-    finally:
-        staged.unpersist()
-        dead.unpersist()
-        if index is not None:
-            index.unpersist()
-        discard(spark, staged_path)
-    return read_stored(spark, path, ORDERS_MART_COLUMNS)
+    orders = src.orders.join(orders_of_changed_children(src, as_date(as_of, DEFAULT_AS_OF)), "id", "left_semi")
+    return refresh_stored_table(spark, path, orders_mart(src, None, orders=orders), ["id"], PARTITION, month_of("created_at"), unique=True)
+
+
+def orders_of_changed_children(src: SourceTables, day: dt.date) -> DataFrame:
+    """Distinct ids of the orders that a recently replicated item, customer or address belongs to."""
+    recent = synced_since(day)
+    customers = src.customers.where(recent).select(F.col("id").alias("fulfillment_customer_id")).distinct()
+    places = src.addresses.where(recent).select("id").distinct()
+    visits = src.appointments.where(F.col("source_type") == F.lit(ORDER_SOURCE_TYPE)).select(F.col("source_id").alias("order"), "location_id")
+    found = [
+        src.order_items.where(recent).select("fulfillment_order_id"),
+        src.orders.select("id", "fulfillment_customer_id").join(customers, "fulfillment_customer_id", "left_semi").select("id"),
+        src.orders.select("id", "fulfillment_customer_address_id")
+        .join(places.withColumnRenamed("id", "fulfillment_customer_address_id"), "fulfillment_customer_address_id", "left_semi").select("id"),
+        visits.join(places.withColumnRenamed("id", "location_id"), "location_id", "left_semi").select("order"),
+    ]
+    return reduce(DataFrame.union, found).toDF("id").distinct()
+
+
+def replay_orders_refresh(spark: SparkSession, data_dir: str, path: str, first_day: dt.date, last_day: dt.date) -> None:
+    """Backfill the orders table at ``path`` by running its refresh for every day in order."""
+    for day in range((last_day - first_day).days + 1):
+        refresh_orders_table(spark, data_dir, path, first_day + dt.timedelta(days=day))
+
+
+def audit_orders_table(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Every order on which the stored table at ``path`` and a full rebuild disagree."""
+    return table_drift(read_stored(spark, path, ORDERS_MART_COLUMNS), orders_mart(open_sources(spark, data_dir), None), "id")
 
 
 # Table reports ---------------------------------------------------------------------
@@ -342,10 +317,6 @@ def shipments_mart_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return shipments_mart_build(spark, data_dir)
 
 
-def orders_mart_daily_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orders_mart_daily_replay(spark, data_dir)
-
-
 def mart_month_partitions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart_month_partitions(spark, data_dir)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotline.functions.text import (
@@ -75,6 +75,11 @@ def order_item_positions(src: SourceTables, items: DataFrame | None = None, spli
     return rank_in_group(items, "fulfillment_order_id", "id")
 
 
+def still_on_order() -> Column:
+    """Items leniently live, not soft-deleted and not removed from their order."""
+    return leniently_live() & F.col("deleted_at").isNull() & (F.col("removed") == F.lit(False))
+
+
 def kept_order_items(src: SourceTables, items: DataFrame | None = None, split_orders: bool = True) -> DataFrame:
     """Items still on their order, with their position among all items and the product SKU.
 
@@ -82,7 +87,7 @@ def kept_order_items(src: SourceTables, items: DataFrame | None = None, split_or
     items leave gaps.
     """
     ranked = order_item_positions(src, items, split_orders)
-    kept = ranked.where(leniently_live() & F.col("deleted_at").isNull() & (F.col("removed") == F.lit(False)))
+    kept = ranked.where(still_on_order())
     return attach_label(kept, code_text("fulfillment_product_id"), src.codes("products"), "sku")
 
 
@@ -105,7 +110,8 @@ def live_order_items_with_status(src: SourceTables) -> DataFrame:
     """Kept items of live orders with position, SKU and the order's status label."""
     orders = live_orders(src).select(F.col("id").alias("order_id_ref"), F.col("status").alias("status_id"))
     orders = attach_label(orders, code_text("status_id"), src.codes("order_statuses"), "status_name")
-    items = kept_order_items(src).select(
+    of_live_orders = src.order_items.join(orders.select(F.col("order_id_ref").alias("fulfillment_order_id")), "fulfillment_order_id", "left_semi")
+    items = kept_order_items(src, of_live_orders).select(
         F.col("fulfillment_order_id").alias("order_id_ref"),
         F.col("id").alias("item_id"),
         "position",

@@ -7,7 +7,7 @@ checked against the full build they must equal.
 
 from __future__ import annotations
 
-from depotline.plans import appointments_sql, maintenance_sql, orders_sql, reports_sql, shipments_sql, tickets_sql
+from depotline.plans import appointments_sql, maintenance_sql, orders_sql, reports_sql, service_sql, shipments_sql, tickets_sql
 
 REFERENCE_SQL: dict[str, str] = {
     "live_order_items_with_status": orders_sql.LIVE_ORDER_ITEMS_WITH_STATUS_SQL,
@@ -52,13 +52,16 @@ REFERENCE_SQL: dict[str, str] = {
     "liveness_counts": reports_sql.LIVENESS_COUNTS_SQL,
     "changed_keys": reports_sql.CHANGED_KEYS_SQL,
     "shipments_either_synced": reports_sql.SHIPMENTS_EITHER_SYNCED_SQL,
+    "order_timeline": service_sql.ORDER_TIMELINE_SQL,
+    "support_contact_rates": service_sql.SUPPORT_CONTACT_RATES_SQL,
+    "unshipped_backlog_by_product": service_sql.UNSHIPPED_BACKLOG_BY_PRODUCT_SQL,
     "orders_mart_build": orders_sql.ORDERS_MART_BUILD_SQL,
     "appointments_mart_build": appointments_sql.APPOINTMENTS_MART_BUILD_SQL,
     "shipments_mart_build": shipments_sql.SHIPMENTS_MART_BUILD_SQL,
     "ticket_order_mapping_build": tickets_sql.TICKET_ORDER_MAPPING_BUILD_SQL,
     "ticket_order_mapping_replace": tickets_sql.TICKET_ORDER_MAPPING_REPLACE_SQL,
     "mart_month_partitions": orders_sql.MART_MONTH_PARTITIONS_SQL,
-    "orders_mart_daily_replay": orders_sql.ORDERS_MART_ALL_SQL,
+    "orders_mart_refresh_from_children": orders_sql.ORDERS_MART_ALL_SQL,
     "orders_mart_stream": orders_sql.ORDERS_MART_ALL_SQL,
     "appointments_mart_stream": appointments_sql.APPOINTMENTS_MART_ALL_SQL,
     "ticket_order_mapping_stream": tickets_sql.TICKET_ORDER_MAPPING_BUILD_SQL,

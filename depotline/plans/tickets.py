@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from depotline.functions.text import split_part, strip_ws, text_after_marker
 from depotline.functions.times import DEFAULT_AS_OF, as_date, month_of, synced_since, utc_instant
-from depotline.operators.linking import earliest_prior_match, explode_keys, prior_matches
+from depotline.operators.linking import earliest_per_key, earliest_prior_match, explode_keys, prior_matches
 from depotline.sources.tables import SourceTables, open_sources
 
 # Separator of composite marketplace ids such as STORE___REF.
@@ -122,9 +122,10 @@ def ticket_field_matches(src: SourceTables, tickets: DataFrame | None = None, wi
 
 def unmapped_tickets(src: SourceTables) -> DataFrame:
     """Usable-reference tickets that match no earlier order."""
-    refs = _usable_refs(src, None)
-    mapped = _field_matches(src, None).select("ticket_id")
-    return refs.join(mapped, "ticket_id", "left_anti").select(F.col("ticket_id").alias("id"), "reference")
+    first = earliest_per_key(order_keys(src), "order_created_at", "fulfillment_orders_id")
+    found = _usable_refs(src, None).join(first, F.col("reference") == F.col("match_key"), "left")
+    matched = F.coalesce(F.col("order_created_at") < F.col("ticket_created_at"), F.lit(False))
+    return found.where(~matched).select(F.col("ticket_id").alias("id"), "reference")
 
 
 def ticket_order_number_extract(src: SourceTables) -> DataFrame:

@@ -30,9 +30,8 @@ def _counted(spark: SparkSession, df: DataFrame, compute):
 class SourceTables:
     """The replicated tables of one folder, read with declared schemas.
 
-    Each table is the Parquet file or folder ``<data_dir>/<name>.parquet``. A
-    table can be replaced by another DataFrame with ``with_table``, which is how
-    incremental jobs build from a change batch instead of the whole source.
+    Each table is the Parquet file or folder ``<data_dir>/<name>.parquet``, or the
+    DataFrame given for it in ``overrides``.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, overrides: dict[str, DataFrame] | None = None):
@@ -50,15 +49,6 @@ class SourceTables:
             )
         return self._frames[name]
 
-    def with_table(self, name: str, df: DataFrame) -> "SourceTables":
-        """A copy whose ``name`` table is ``df``; lookup sizes are shared."""
-        frames = {k: v for k, v in self._frames.items() if k != name}
-        frames[name] = df
-        other = SourceTables(self.spark, self.data_dir, frames)
-        other._list_sizes = self._list_sizes
-        other._time_box_rows = self._time_box_rows
-        return other
-
     # Named accessors for readability at call sites.
     @property
     def orders(self) -> DataFrame:

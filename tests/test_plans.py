@@ -8,6 +8,7 @@ import io
 import pytest
 
 from depotline.plans import addresses, appointments, orders, reports, shipments, tickets
+from depotline.sources.tables import open_sources
 from tests.support import data_root
 
 JOBS = {
@@ -71,3 +72,11 @@ def test_nested_items_share_one_exchange(spark):
     plan = plan_text(orders.order_items_nested_job(spark, f"{data_root()}/sf0.01"))
     # Copies, numbering and nesting per order all run on one hash exchange of the item rows.
     assert plan.count("hashpartitioning(") == 1
+
+
+def test_appointment_labels_need_no_join_of_appointments_with_themselves(spark):
+    plan = plan_text(appointments.appointment_labels_job(spark, f"{data_root()}/sf0.01"))
+    assert plan.count("/appointments.parquet") == 1
+    built = appointments.appointments_mart(open_sources(spark, f"{data_root()}/sf0.01"))
+    # The row itself, its location name, its items and its address.
+    assert plan_text(built).count("/appointments.parquet") == 4

@@ -13,6 +13,8 @@ from depotline.plans import (
     orders_sql,
     reports,
     reports_sql,
+    service,
+    service_sql,
     shipments,
     shipments_sql,
     tickets,
@@ -65,6 +67,9 @@ CASES = {
     "liveness_counts": (reports.liveness_counts_job, reports_sql.LIVENESS_COUNTS_SQL),
     "changed_keys": (reports.changed_keys_job, reports_sql.CHANGED_KEYS_SQL),
     "shipments_either_synced": (reports.shipments_either_synced_job, reports_sql.SHIPMENTS_EITHER_SYNCED_SQL),
+    "order_timeline": (service.order_timeline_job, service_sql.ORDER_TIMELINE_SQL),
+    "support_contact_rates": (service.support_contact_rates_job, service_sql.SUPPORT_CONTACT_RATES_SQL),
+    "unshipped_backlog_by_product": (service.unshipped_backlog_by_product_job, service_sql.UNSHIPPED_BACKLOG_BY_PRODUCT_SQL),
     "orders_mart_build": (maintenance.orders_mart_build_job, orders_sql.ORDERS_MART_BUILD_SQL),
     "appointments_mart_build": (maintenance.appointments_mart_build_job, appointments_sql.APPOINTMENTS_MART_BUILD_SQL),
     "shipments_mart_build": (maintenance.shipments_mart_build_job, shipments_sql.SHIPMENTS_MART_BUILD_SQL),

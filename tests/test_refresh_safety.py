@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from depotline.functions.text import tag_id_text
-from depotline.operators.maintain import refresh_stored_table
+from depotline.operators.maintain import refresh_stored_table, table_drift
 from depotline.session import fresh_path
 from depotline.sources.sinks import read_table, write_partitioned
 
@@ -72,3 +72,12 @@ def test_only_whole_json_lists_give_tags(spark):
     texts = {"[2]": ["2"], '["2","10"]': ["2", "10"], "[]": [], "[2, 99]": ["2", "99"], "[2] x": None, "[2]]": None, "[2],[3]": None, "oops": None, None: None, "[2": None}
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", tag_id_text("t").alias("ids")).collect()
     assert {r.t: r.ids for r in rows} == texts
+
+
+def test_drift_names_missing_extra_and_changed_rows(spark):
+    schema = "id long, a double, tags array<struct<x:string>>"
+    same = (1, float("nan"), [(None,)])
+    stored = spark.createDataFrame([same, (2, 1.0, None), (3, None, [("p",)])], schema)
+    rebuilt = spark.createDataFrame([same, (3, 2.0, [("q",)]), (4, 1.0, None)], schema)
+    found = {row.id: (row.drift, row.changed_columns) for row in table_drift(stored, rebuilt, "id").collect()}
+    assert found == {2: ("extra", None), 3: ("changed", ["a", "tags"]), 4: ("missing", None)}

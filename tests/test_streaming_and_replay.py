@@ -83,10 +83,9 @@ def test_refresh_rerun_changes_nothing(spark):
 
 def test_daily_replay_over_a_short_span_equals_build(spark):
     folder = f"{data_root()}/sf0.001"
-    out = maintenance.orders_mart_daily_replay(
-        spark, folder, first_day=dt.date(2024, 12, 20), last_day=dt.date(2025, 1, 1)
-    )
-    _check(spark, folder, out, ORDERS_MART_ALL_SQL)
+    path = fresh_path(spark, "orders_mart")
+    maintenance.replay_orders_refresh(spark, folder, path, dt.date(2024, 12, 30), dt.date(2025, 1, 1))
+    _check(spark, folder, read_table(spark, path).select(*maintenance.ORDERS_MART_COLUMNS), ORDERS_MART_ALL_SQL)
 
 
 def test_orders_stream_resumes_with_newly_arrived_files(spark):
