@@ -10,16 +10,23 @@ together. Whether two tokens go together is worked out once and remembered.
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from depotline.llm.pretokens import TextEncoder
 
+# Pairs of tokens whose compatibility is remembered; an encoder starts afresh beyond that.
+REMEMBERED_PAIRS = 400_000
+# Texts that are encoded or decoded before their results are handed back.
+TEXTS_AT_ONCE = 1_000
+
 
 class ByteBpe:
     """Encodes single pre-tokens by the merge ranks of a vocabulary that holds every byte."""
@@ -37,6 +44,8 @@ class ByteBpe:
     def encode(self, piece: bytes) -> list[int]:
         if piece in self.ranks:
             return [self.ranks[piece]]
+        if len(self._compatible) > REMEMBERED_PAIRS:
+            self._compatible.clear()
         options: list[list[tuple[int, int]]] = [[] for _ in piece]
         for end, found in self._automaton.iter(piece.decode("latin-1")):
             options[end + 1 - found[0]].append(found)  # ends only grow, so the longest comes last
@@ -89,31 +98,58 @@ def encode(spark: SparkSession, text: Column, ranks: dict[bytes, int]) -> Column
 
     @F.arrow_udf("binary")
     def encode_texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(sent.value)
-        for texts in columns:
-            yield pa.array([encoder(text) for text in texts.to_pylist()], pa.binary())
+        encoder = _encoder(sent)
+        for texts in _slices(columns):
+            yield pa.array(map(encoder, texts), pa.binary())
 
     return encode_texts(text)
 
 
-def _encoder(ranks: dict[bytes, int]) -> TextEncoder:
-    bpe = ByteBpe(ranks)
-
-    def encode(piece: str) -> bytes:
-        ids = bpe.encode(piece.encode())
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    return TextEncoder(encode)
-
-
 def decode(spark: SparkSession, ids: Column, ranks: dict[bytes, int]) -> Column:
     """The bytes that ``encode`` turned into ``ids``; none for NULL."""
     sent = spark.sparkContext.broadcast(ranks)
 
     @F.arrow_udf("binary")
     def decode_ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = {rank: text for text, rank in sent.value.items()}.__getitem__
-        for rows in columns:
-            yield pa.array([b"".join(map(token, np.frombuffer(row or b"", dtype="<u4").tolist())) for row in rows.to_pylist()], pa.binary())
+        decoder = _decoder(sent)
+        for rows in _slices(columns):
+            yield pa.array(map(decoder, rows), pa.binary())
 
     return decode_ids(ids)
+
+
+def encode_and_decode(spark: SparkSession, text: Column, ranks: dict[bytes, int]) -> Column:
+    """``encode``'s ``ids`` and what they are ``decoded`` to, as a struct that one Python worker fills."""
+    sent = spark.sparkContext.broadcast(ranks)
+
+    @F.arrow_udf("struct<ids:binary,decoded:binary>")
+    def there_and_back(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = _encoder(sent), _decoder(sent)
+        for texts in _slices(columns):
+            ids = list(map(encoder, texts))
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(decoder, ids), pa.binary())], ["ids", "decoded"])
+
+    return there_and_back(text)
+
+
+def _slices(columns: Iterator[pa.Array]) -> Iterator[list]:
+    for column in columns:
+        for at in range(0, len(column), TEXTS_AT_ONCE):
+            yield column[at : at + TEXTS_AT_ONCE].to_pylist()
+
+
+@lru_cache(maxsize=1)  # lasts as long as the worker, so that its tasks share what they have encoded
+def _encoder(ranks: Broadcast) -> TextEncoder:
+    bpe = ByteBpe(ranks.value)
+
+    def encode(piece: str) -> bytes:
+        ids = bpe.encode(piece.encode())
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    return TextEncoder(encode)
+
+
+@lru_cache(maxsize=1)
+def _decoder(ranks: Broadcast) -> Callable[[bytes | None], bytes]:
+    token = {rank: text for text, rank in ranks.value.items()}.__getitem__
+    return lambda ids: b"".join(map(token, np.frombuffer(ids or b"", dtype="<u4").tolist()))

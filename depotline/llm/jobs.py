@@ -81,15 +81,13 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(docs: DataFrame) -> DataFrame:
     """Replace ``text`` by n_tokens, ids_sha256 and decoded_sha256."""
-    ranks = multilingual_ranks()
-    encoded = docs.withColumn("_ids", byte_bpe.encode(docs.sparkSession, F.col("text"), ranks)).drop("text")
-    decoded = encoded.withColumn("_decoded", byte_bpe.decode(docs.sparkSession, F.col("_ids"), ranks))
+    found = docs.withColumn("_found", byte_bpe.encode_and_decode(docs.sparkSession, F.col("text"), multilingual_ranks())).drop("text")
     digests = {
-        "n_tokens": (F.octet_length("_ids") / 4).cast("long"),
-        "ids_sha256": F.sha2("_ids", 256),
-        "decoded_sha256": F.sha2("_decoded", 256),
+        "n_tokens": (F.octet_length("_found.ids") / 4).cast("long"),
+        "ids_sha256": F.sha2("_found.ids", 256),
+        "decoded_sha256": F.sha2("_found.decoded", 256),
     }
-    return decoded.withColumns(digests).drop("_ids", "_decoded")
+    return found.withColumns(digests).drop("_found")
 
 
 def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from depotline.llm.vocabulary import SPLIT_PATTERN
 
 # Encodings kept of words and of pre-tokens; an encoder starts afresh beyond that.
 CACHED = 250_000
+# Longer words and pre-tokens are encoded anew each time, so that what is kept stays small.
+CACHED_CHARS = 100
 
 
 class TextEncoder:
@@ -56,5 +58,7 @@ class _Remembered(dict):
         self._compute = compute
 
     def __missing__(self, key: str) -> bytes | None:
-        self[key] = value = self._compute(key)
+        value = self._compute(key)
+        if len(key) <= CACHED_CHARS:
+            self[key] = value
         return value

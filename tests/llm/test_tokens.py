@@ -43,7 +43,9 @@ def test_documents_encode_as_the_library_does_and_decode_again(spark):
     docs = spark.read.parquet(os.environ["TEST_DATA_DIR"] + "/sf0.01/documents.parquet").select("text").limit(300)
     docs = docs.union(spark.createDataFrame([(text,) for text in [*ODD, None]], "text string"))
     encoded = docs.withColumn("ids", byte_bpe.encode(spark, F.col("text"), RANKS))
+    encoded = encoded.withColumn("both", byte_bpe.encode_and_decode(spark, F.col("text"), RANKS))
     for row in encoded.withColumn("decoded", byte_bpe.decode(spark, F.col("ids"), RANKS)).collect():
+        assert (row["both"]["ids"], row["both"]["decoded"]) == (row["ids"], row["decoded"])
         assert ids(row["ids"]) == LIBRARY.encode_ordinary(row["text"] or "")
         assert row["decoded"] == (row["text"] or "").encode()
 
