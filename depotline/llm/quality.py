@@ -69,7 +69,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS)
     spark = docs.sparkSession
     labels = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.avg("quality").alias("label"))
 
-    sample = docs.join(labels.orderBy(F.xxhash64("doc_id")).limit(fit_rows), "doc_id")
+    sample = docs.join(F.broadcast(labels.orderBy(F.xxhash64("doc_id")).limit(fit_rows)), "doc_id")  # at most fit_rows rows
 
     @F.arrow_udf("array<double>")
     def features(texts: pa.Array) -> pa.Array:
