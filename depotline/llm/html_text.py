@@ -23,7 +23,7 @@ PATH_SLOTS, WORD_SLOTS, HIDDEN = 512, 64, 24
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|head|svg|iframe|select|textarea|button)\b.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style|textarea)\b.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
     r"|<[!?][^>]*>"
     r"|(?P<text>[^<]+|<)",
@@ -31,12 +31,15 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _NAME = re.compile(r"[A-Za-z][a-z]*")
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# The head's end tag can be left out, and what it may hold is no text or stands in _UNREAD, so its tags bound nothing.
+_VOID = frozenset("area base br col embed head hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
     "a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
+# Elements whose content is no text of the page.
+_UNREAD = frozenset("button iframe noscript option select svg template title".split())
 # Elements that a new one of the named kinds ends, if they are still open.
-_ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+_ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
 @dataclass(slots=True)
@@ -51,17 +54,29 @@ def leaf_blocks(page: str | None) -> list[Block]:
     """Blocks of text in page order, references decoded and white space closed up.
 
     Inline elements and line breaks don't end a block. What scripts, styles, the
-    page's head and form controls hold is no text.
+    page's title, drawings and form controls hold is no text. Where such an
+    element is never closed, only the words up to the next tag count as its own;
+    scripts, styles and text areas then reach to the end of the page.
     """
     blocks: list[Block] = []
     opened: list[tuple[str, tuple[str, ...]]] = []
     path: tuple[str, ...] = ()
     parts: list[str] = []
+    unread = False
+    # For each open unread element its place in ``opened`` and what to return to at its end tag.
+    before: list[tuple[int, int, list[str], tuple[str, ...], bool]] = []
 
     def close() -> None:
-        if text := " ".join(html.unescape("".join(parts)).split()):
+        nonlocal unread
+        if not unread and (text := " ".join(html.unescape("".join(parts)).split())):
             blocks.append(Block(text, path))
         parts.clear()
+        unread = False
+
+    def leave(at: int) -> None:
+        del opened[at:]
+        while before and before[-1][0] >= at:
+            before.pop()
 
     for token in _TOKEN.finditer(page or ""):
         if token["text"]:
@@ -75,15 +90,29 @@ def leaf_blocks(page: str | None) -> list[Block]:
         if tag in _INLINE:
             if tag == "br":
                 parts.append(" ")
+            elif unread and token["end"]:
+                close()
+            continue
+        if tag in _UNREAD and not token["end"]:
+            if not token["attributes"].endswith("/"):
+                if opened and opened[-1][0] in _ENDED_BY.get(tag, ()):
+                    leave(len(opened) - 1)
+                before.append((len(opened), len(blocks), parts[:], path, unread))
+                close()
+                opened.append((tag, ()))
+                unread = True
             continue
         close()
         if token["end"]:
             at = next((i for i in range(len(opened) - 1, -1, -1) if opened[i][0] == tag), None)
             if at is not None:
-                del opened[at:]
+                if tag in _UNREAD:
+                    _, count, parts, path, unread = next(held for held in reversed(before) if held[0] == at)
+                    del blocks[count:]
+                leave(at)
         elif tag not in _VOID and not token["attributes"].endswith("/"):
             if opened and (opened[-1][0] == "p" or opened[-1][0] in _ENDED_BY.get(tag, ())):
-                opened.pop()
+                leave(len(opened) - 1)
             names = [word.lower() for found in _ATTRIBUTE.findall(token["attributes"]) for word in _NAME.findall("".join(found))]
             opened.append((tag, (f"<{tag}>", *names)))
     close()

@@ -24,6 +24,28 @@ def test_blocks_carry_decoded_text_and_their_path():
     assert html_text.leaf_blocks(None) == html_text.leaf_blocks("") == html_text.leaf_blocks("<p> </p><!-- open") == []
 
 
+def test_text_after_unclosed_elements_is_kept():
+    # Pages made up for the test.
+    pages = {
+        "<head><title>T</title><meta name=a><p>One<p>Two": ["One", "Two"],
+        "<html><head><title>T</title><style>p{}</style><body><p>One</p></body>": ["One"],
+        "<title>T<body><p>One": ["One"],
+        "<p>One <svg width=1 /> two</p><p>Three": ["One two", "Three"],
+        "<p>One <svg><g><svg><text>x</text></svg><text>y</text></g></svg> two</p>": ["One two"],
+        "<p><a href=/><svg><path d='M0'></a>One</p><p>Two</p><svg><text>x</text></svg>": ["One", "Two"],
+        "<article><p>One</p><button>Share<p>Two</p><button><div>Like</div></button><p>Three</p></article>": ["One", "Two", "Three"],
+        "<div><button>Share</div><p>One</p></button>": ["One"],
+        "<p>One <button><p>x</p><b>y</b> z</button> two": ["One two"],
+        "<select><option>x<option>y<p>One</p><select><option>z</select>": ["One"],
+        "<p>One<iframe src=/a></p><p>Two</p><noscript><p>x</p></noscript><template><template>x</template><p>y</p></template>": ["One", "Two"],
+        "<p>One</p><script>var a = '<p>x</p>'": ["One"],
+    }
+    for page, texts in pages.items():
+        blocks = html_text.leaf_blocks(page)
+        assert [b.text for b in blocks] == texts, page
+        assert not {"<head>", "<button>", "<svg>"} & {name for b in blocks for name in b.path}
+
+
 def test_slopes_match_small_steps():
     chance = np.random.default_rng(0)
     labeller = html_text.BlockLabeller()
