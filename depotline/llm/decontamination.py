@@ -2,11 +2,13 @@
 
 Each task builds suffix arrays over its documents, shard by shard, and looks up
 every suffix of the benchmark in them by binary search. That finds the places
-where a document repeats a window of benchmark words verbatim.
+where a document repeats a window of benchmark words verbatim. From there, each
+match is followed as far as document and benchmark item agree.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -41,25 +43,26 @@ class Windows:
     width: int
     starts: np.ndarray  # of dtype S: each window's words as big-endian numbers
     sizes: np.ndarray
-    items: np.ndarray  # positions in item_ids
+    items: np.ndarray  # positions in item_ids and item_words
     item_ids: list[str | None]
+    item_words: list[bytes]  # as of _as_bytes
 
     @classmethod
     def of(cls, items: list[tuple[int | None, bytes | None]], width: int) -> Windows:
         numbers: dict[bytes, int] = {}
         windows: dict[tuple[int, ...], set[int]] = {}
-        ids = list(dict.fromkeys(None if item is None else str(item) for item, _ in items))
-        place = {item: i for i, item in enumerate(ids)}
+        places: dict[tuple[str | None, bytes], int] = {}
         for item, text in items:
             row = [numbers.setdefault(word, len(numbers) + 1) for word in words_of(text)]
+            place = places.setdefault((None if item is None else str(item), _as_bytes(np.array(row, dtype=np.uint32))), len(places))
             for at in range(max(1, len(row) - width + 1) if row else 0):
-                windows.setdefault(tuple(row[at : at + width]), set()).add(place[None if item is None else str(item)])
+                windows.setdefault(tuple(row[at : at + width]), set()).add(place)
         pairs = [(window, item) for window, found in windows.items() for item in sorted(found)]
         padded = np.zeros((len(pairs), width), dtype=">u4")
         for i, (window, _) in enumerate(pairs):
             padded[i, : len(window)] = window
         sizes = np.array([len(window) for window, _ in pairs], dtype=np.int64)
-        return cls(numbers, width, _as_text(padded), sizes, np.array([item for _, item in pairs], dtype=np.int64), ids)
+        return cls(numbers, width, _as_text(padded), sizes, np.array([item for _, item in pairs], dtype=np.int64), *([key[i] for key in places] for i in (0, 1)))
 
 
 def _as_text(rows: np.ndarray) -> np.ndarray:
@@ -67,6 +70,33 @@ def _as_text(rows: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(rows).view(f"S{rows.dtype.itemsize * rows.shape[1]}")[:, 0]
 
 
+def _as_bytes(words: np.ndarray) -> bytes:
+    """Five bytes a word, of which only the first is over 127, so that bytes are found in others only where words are."""
+    parts = words[:, None] >> np.array([28, 21, 14, 7, 0], dtype=np.uint32) & 127
+    parts[:, 0] |= 128
+    return parts.astype(np.uint8).tobytes()
+
+
+def longest_matches(text: bytes, item: bytes, hits: list[int], size: int) -> Iterator[tuple[int, int]]:
+    """(start, length) of each passage of ``text`` that stands in ``item`` and isn't part of a longer one.
+
+    ``hits`` are, in order, all places in ``text`` where ``size`` words in a row
+    do so. Texts are as of _as_bytes.
+    """
+    stands = lambda start, end: text[5 * start : 5 * end] in item
+    first = start = end = 0
+    for i, hit in enumerate(hits):
+        if not i or hit > hits[i - 1] + 1:  # no match reaches across a gap between hits
+            first = hit
+            last = next((k for k in range(i, len(hits) - 1) if hits[k + 1] > hits[k] + 1), len(hits) - 1)
+            start = end = hit
+        if hit + size > end:
+            start = first + bisect_left(range(first, hit), True, key=lambda at: stands(at, hit + size))
+            end = hit + size + bisect_left(range(hit + size + 1, hits[last] + size + 1), True, key=lambda at: not stands(start, at))
+            first = start + 1
+            yield start, end - start
+
+
 def suffix_array(text: np.ndarray, width: int, shortest: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted suffixes, cut to ``width`` words, and their positions.
 
@@ -95,21 +125,24 @@ def find_windows(text: np.ndarray, windows: Windows) -> tuple[np.ndarray, np.nda
     return positions[np.arange(len(found)) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(first, counts)], found
 
 
-_FOUND = "struct<n_words:long,hits:binary,items:array<string>>"
+_MATCHES = pa.list_(pa.struct([("item", pa.string()), ("start", pa.int64()), ("length", pa.int64())]))
+_FOUND = "struct<n_words:long,hits:binary,matches:array<struct<item:string,start:long,length:long>>>"
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
     """Add to every row of ``docs`` what its ``text`` shares with ``benchmark`` (item_id, text).
 
     Added, in place of columns of those names: n_words; n_hit, the words that lie
-    in an occurrence of a benchmark window; longest_match, the longest run of
-    such words; items, the sorted ids (as text) of the benchmark items whose
-    windows occur; and contaminated. An item of fewer than ``width`` words is one
-    window, an item or document without words has none. Items without an id
-    contaminate but aren't listed.
+    in an occurrence of a benchmark window; matches, the longest passages that
+    document and item share, as (item, start, length) in words of the document,
+    leaving out those within a longer one of the same item text; longest_match,
+    the greatest of these lengths or 0; items, the sorted ids (as text) of the
+    benchmark items whose windows occur; and contaminated. An item of fewer than
+    ``width`` words is one window, an item or document without words has none.
+    Items without an id contaminate and match but aren't listed in items.
     """
     spark = docs.sparkSession
-    added = ["n_words", "n_hit", "longest_match", "items", "contaminated"]
+    added = ["n_words", "n_hit", "longest_match", "items", "matches", "contaminated"]
     found = docs.drop(*added, "_found").withColumn("_found", F.lit(None).cast(_FOUND))
     for number, block in enumerate(_benchmark_blocks(benchmark)):
         if number:  # a pass of its own over the documents
@@ -118,24 +151,19 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10) -
             found = spark.read.schema(found.schema).parquet(path)
         found = found.withColumn("_found", _find(spark.sparkContext.broadcast(Windows.of(block, width)))(F.col("text").cast("binary"), F.col("_found")))
 
-    @F.arrow_udf("struct<n_hit:long,longest_match:long>")
-    def measure(hits: pa.Array) -> pa.Array:
-        rows = [_measure(np.unpackbits(np.frombuffer(bits, dtype=np.uint8))) for bits in hits.to_pylist()]
-        return pa.StructArray.from_arrays([pa.array([row[i] for row in rows], pa.int64()) for i in (0, 1)], ["n_hit", "longest_match"])
+    @F.arrow_udf("long")
+    def count(hits: pa.Array) -> pa.Array:
+        return pa.array([int.from_bytes(bits).bit_count() for bits in hits.to_pylist()], pa.int64())
 
-    measured = found.withColumn("_measured", measure(F.col("_found.hits")))
+    measured = found.withColumn("_n_hit", count(F.col("_found.hits")))
     kept = [name for name in found.columns if name != "_found"]
+    ids = F.array_compact(F.array_distinct("_found.matches.item"))
     return measured.select(
-        *kept, "_found.n_words", "_measured.n_hit", "_measured.longest_match", F.array_sort("_found.items").alias("items"),
-        (F.col("_measured.n_hit") > 0).alias("contaminated"),
+        *kept, "_found.n_words", F.col("_n_hit").alias("n_hit"), F.coalesce(F.array_max("_found.matches.length"), F.lit(0).cast("long")).alias("longest_match"),
+        F.array_sort(ids).alias("items"), F.array_sort(F.array_distinct("_found.matches")).alias("matches"), (F.col("_n_hit") > 0).alias("contaminated"),
     )
 
 
-def _measure(hits: np.ndarray) -> tuple[int, int]:
-    edges = np.flatnonzero(np.diff(hits.astype(np.int8), prepend=0, append=0))
-    return int(hits.sum()), int((edges[1::2] - edges[::2]).max(initial=0))
-
-
 def _benchmark_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int | None, bytes | None]]]:
     """The benchmark in blocks of at most BENCHMARK_BYTES (or one item), at least one."""
     block, held, blocks = [], 0, 0
@@ -159,16 +187,16 @@ def _find(windows):
                 [
                     pa.array([row[0] for row in rows], pa.int64()),
                     pa.array([row[1] for row in rows], pa.binary()),
-                    pa.array([row[2] for row in rows], pa.list_(pa.string())),
+                    pa.array([row[2] for row in rows], _MATCHES),
                 ],
-                ["n_words", "hits", "items"],
+                ["n_words", "hits", "matches"],
             )
 
     return find
 
 
-def _search(texts: list[bytes | None], earlier: list[dict | None], windows: Windows) -> Iterator[tuple[int, bytes, list[str]]]:
-    """Word count, a bit per word that is set if it was hit, and item ids of each text."""
+def _search(texts: list[bytes | None], earlier: list[dict | None], windows: Windows) -> Iterator[tuple[int, bytes, list[dict]]]:
+    """Word count, a bit per word that is set if it was hit, and matches of each text."""
     shard: list[np.ndarray] = []
     held, first = 0, 0
     number = windows.numbers.get
@@ -181,7 +209,7 @@ def _search(texts: list[bytes | None], earlier: list[dict | None], windows: Wind
             shard, held, first = [], 0, i + 1
 
 
-def _search_shard(shard: list[np.ndarray], earlier: list[dict | None], windows: Windows) -> Iterator[tuple[int, bytes, list[str]]]:
+def _search_shard(shard: list[np.ndarray], earlier: list[dict | None], windows: Windows) -> Iterator[tuple[int, bytes, list[dict]]]:
     text = np.concatenate(shard)
     positions, found = find_windows(text, windows)
     edges = np.zeros(len(text) + 1, dtype=np.int64)
@@ -189,18 +217,23 @@ def _search_shard(shard: list[np.ndarray], earlier: list[dict | None], windows:
     np.add.at(edges, positions + windows.sizes[found], -1)
     hit = np.cumsum(edges) > 0
     ends = np.cumsum([len(row) for row in shard])
-    items: dict[int, list[str]] = {}
-    pairs = np.unique(np.searchsorted(ends, positions, side="right") * len(windows.item_ids) + windows.items[found]) if len(found) else []
-    for pair in pairs:
-        row, item = divmod(int(pair), len(windows.item_ids))
-        if windows.item_ids[item] is not None:
-            items.setdefault(row, []).append(windows.item_ids[item])
+    matches: dict[int, list[dict]] = {}
+    # Hits by document and item, in the order of their places.
+    pairs = np.searchsorted(ends, positions, side="right") * len(windows.item_ids) + windows.items[found]
+    order = np.lexsort((positions, pairs))
+    for group in np.split(order, np.flatnonzero(np.diff(pairs[order])) + 1) if len(order) else []:
+        row, item = divmod(int(pairs[group[0]]), len(windows.item_ids))
+        begin = ends[row] - len(shard[row])
+        if row not in matches:
+            matches[row], words = [], _as_bytes(shard[row])
+        spans = longest_matches(words, windows.item_words[item], (positions[group] - begin).tolist(), int(windows.sizes[found[group[0]]]))
+        matches[row] += [{"item": windows.item_ids[item], "start": start, "length": length} for start, length in spans]
     for i, (row, end, before) in enumerate(zip(shard, ends, earlier, strict=True)):
         bits = np.packbits(hit[end - len(row) : end - 1])
         if before is not None and before["hits"] is not None:
             bits |= np.frombuffer(before["hits"], dtype=np.uint8)
-            items[i] = sorted({*items.get(i, []), *before["items"]})
-        yield len(row) - 1, bits.tobytes(), items.get(i, [])
+            matches[i] = before["matches"] + matches.get(i, [])
+        yield len(row) - 1, bits.tobytes(), matches.get(i, [])
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:

@@ -137,16 +137,20 @@ def slow_contamination(text, items, width):
     def words(t):
         return "".join(c.lower() if "A" <= c <= "Z" else c if c.isdigit() and c < "\x7f" or "a" <= c <= "z" or c > "\x7f" else " " for c in t or "").split(" ")
 
-    doc, hit, found = [w for w in words(text) if w], set(), set()
+    doc, hit, found, matches = [w for w in words(text) if w], set(), set(), set()
     for item, other in items:
         other = [w for w in words(other) if w]
+        shared = set()
         for i in range(max(1, len(other) - width + 1) if other else 0):
             window = other[i : i + width]
             for j in range(len(doc) - len(window) + 1):
                 if doc[j : j + len(window)] == window:
                     hit |= set(range(j, j + len(window)))
                     found.add(str(item))
-    return len(doc), len(hit), sorted(found)
+                    end = next(k for k in range(len(window), len(doc) + 1) if doc[j : j + k + 1] != other[i : i + k + 1] or j + k == len(doc) or i + k == len(other))
+                    shared.add((j, j + end))
+        matches |= {(str(item), a, b - a) for a, b in shared if not any((c, d) != (a, b) and c <= a and b <= d for c, d in shared)}
+    return len(doc), len(hit), sorted(found), sorted(matches)
 
 
 def test_contamination_matches_trying_every_place(spark, monkeypatch):
@@ -155,8 +159,8 @@ def test_contamination_matches_trying_every_place(spark, monkeypatch):
     chance = random.Random(7)
     words = ["a", "B", "c", "é", "1"]
     make = lambda low, high: "  ".join(chance.choices(words, k=chance.randint(low, high)))
-    items = [(i, make(0, 9)) for i in range(30)] + [(3, make(3, 6)), (40, None), (41, ""), (42, "a B c"), (42, "a B c"), (43, "zz zz zz zz")]
-    rows = [(i, make(0, 60), "clash") for i in range(80)] + [(90, None, None), (91, "", None), (92, "zz " * 40, None), (92, "zz " * 40, None)]
+    items = [(i, make(0, 9)) for i in range(30)] + [(3, make(3, 6)), (40, None), (41, ""), (42, "a B c"), (42, "a B c"), (43, "zz zz zz zz"), (44, "p q r s t u"), (45, "v w x y z")]
+    rows = [(i, make(0, 60), "clash") for i in range(80)] + [(90, None, None), (91, "", None), (92, "zz " * 40, None), (92, "zz " * 40, None), (93, "o p q r s t u v w x y z", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, items string")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     expected = {i: slow_contamination(text, items, 4) for i, text, _ in rows}
@@ -166,8 +170,10 @@ def test_contamination_matches_trying_every_place(spark, monkeypatch):
         found = find_contamination(docs, benchmark, width=4).collect()
         assert len(found) == len(rows)
         for row in found:
-            assert (row.n_words, row.n_hit, row["items"]) == expected[row.doc_id]
-            assert row.contaminated == (row.n_hit > 0) and row.longest_match <= row.n_hit
+            assert (row.n_words, row.n_hit, row["items"], [tuple(match) for match in row.matches]) == expected[row.doc_id]
+            assert row.contaminated == (row.n_hit > 0) and row.longest_match == max((match.length for match in row.matches), default=0)
+        longest = {row.doc_id: row.longest_match for row in found}
+        assert (longest[92], longest[93]) == (4, 6)  # repeats and neighbours of other items don't add up
     clean = without_contaminated(docs, benchmark, width=4)
     assert clean.columns == docs.columns
     assert {row.doc_id for row in clean.collect()} == {i for i, found in expected.items() if not found[1]}
