@@ -15,8 +15,6 @@ from depotline.llm import exact_dedup, jobs, language_id, simhash
 from depotline.llm.decontamination import without_contaminated
 from depotline.session import fresh_path
 
-# A text that no language explains clearly better than the others is rejected.
-MIN_LANGUAGE_SCORE = 0.5
 # Texts that a Python worker is handed at once. Workers outlive a stage, and so does the memory they have taken.
 TEXTS_AT_ONCE = 1_000
 
@@ -26,12 +24,15 @@ def _hand_out_few_texts(spark: SparkSession) -> None:
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without text in a language that the labelled documents teach."""
+    """Drop documents without text in any language; keep all if no document is labelled with its language.
+
+    How sure the language is doesn't count: short texts and related languages are never clear.
+    """
     _hand_out_few_texts(spark)
     models = language_id.learn_languages(docs, jobs.multilingual_ranks())
-    found = language_id.with_language(docs, models)
-    clear = (F.col("lang_pred") != language_id.NO_LANGUAGE) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return found.where(clear).select(*docs.columns)
+    if not models.languages:
+        return docs
+    return language_id.with_language(docs, models).where(F.col("lang_pred") != language_id.NO_LANGUAGE).select(*docs.columns)
 
 
 def keep_one_of_each_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
