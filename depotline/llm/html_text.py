@@ -316,11 +316,13 @@ def train_labeller(texts: list[str], pages: int = 1_500, seed: int = 0) -> Block
     return labeller
 
 
-def learn_from_pages(pages: DataFrame, sample_pages: int = 200, sample_chars: int = 20_000) -> BlockLabeller:
-    """Train a labeller on texts of the pages whose html hashes lowest, at most so many pages and characters of each."""
-    sample = pages.select(F.substring("html", 1, sample_chars).alias("html")).where("html != ''").orderBy(F.xxhash64("html"), "html").limit(sample_pages)
-    texts = {block.text[:400] for row in sample.toLocalIterator() for block in leaf_blocks(row["html"])}
-    return train_labeller(list(texts))
+def learn_from_pages(pages: DataFrame, sample_pages: int = 200) -> BlockLabeller:
+    """Train a labeller on all texts of the pages whose html hashes lowest, at most so many pages."""
+    place = F.xxhash64("html")
+    # Only hashes are sorted; whole pages are read for those chosen, one of each.
+    chosen = [row[0] for row in pages.where("html != ''").select(place.alias("place")).orderBy("place").limit(sample_pages).collect()]
+    sample = pages.where(place.isin(chosen)).groupBy(place).agg(F.min("html").alias("html"))
+    return train_labeller(list({block.text for row in sample.toLocalIterator() for block in leaf_blocks(row["html"])}))
 
 
 def main_text(pages: DataFrame, column: Column, labeller: BlockLabeller) -> Column:

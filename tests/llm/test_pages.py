@@ -82,6 +82,14 @@ def test_main_text_of_real_and_odd_pages(spark):
     assert html_text.learn_from_pages(pages.limit(0)).predict([np.zeros((0, 3))])[0].size == 0
 
 
+def test_whole_pages_and_blocks_are_learned_from(spark, monkeypatch):
+    monkeypatch.setattr(html_text, "train_labeller", sorted)
+    # Pages made up for the test: one with a long head, one with a long paragraph, twice.
+    long = "word " * 9_000 + "end."
+    pages = [f"<head><style>{'p{} ' * 9_000}</style></head><p>One", f"<p>{long}", f"<p>{long}", "", None]
+    assert html_text.learn_from_pages(spark.createDataFrame([(page,) for page in pages], "html string")) == ["One", long]
+
+
 def test_most_practice_pages_are_labelled_right():
     texts = [f"some words number {i}" for i in range(50)]
     labeller = html_text.train_labeller(texts)
