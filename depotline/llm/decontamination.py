@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from depotline.session import fresh_path
 
-# Benchmark text that is sent to the tasks at once; a larger benchmark takes several passes.
-BENCHMARK_BYTES = 64_000_000
+# Words of the benchmark, and so windows at most, that are sent to the tasks at once; a larger benchmark takes several passes.
+BENCHMARK_WORDS = 1_000_000
 # Words of documents that share a suffix array.
 SHARD_WORDS = 1_000_000
 
@@ -50,19 +50,19 @@ class Windows:
     @classmethod
     def of(cls, items: list[tuple[int | None, bytes | None]], width: int) -> Windows:
         numbers: dict[bytes, int] = {}
-        windows: dict[tuple[int, ...], set[int]] = {}
         places: dict[tuple[str | None, bytes], int] = {}
+        starts, sizes = [np.zeros(0, dtype=f"S{4 * width}")], []
         for item, text in items:
-            row = [numbers.setdefault(word, len(numbers) + 1) for word in words_of(text)]
-            place = places.setdefault((None if item is None else str(item), _as_bytes(np.array(row, dtype=np.uint32))), len(places))
-            for at in range(max(1, len(row) - width + 1) if row else 0):
-                windows.setdefault(tuple(row[at : at + width]), set()).add(place)
-        pairs = [(window, item) for window, found in windows.items() for item in sorted(found)]
-        padded = np.zeros((len(pairs), width), dtype=">u4")
-        for i, (window, _) in enumerate(pairs):
-            padded[i, : len(window)] = window
-        sizes = np.array([len(window) for window, _ in pairs], dtype=np.int64)
-        return cls(numbers, width, _as_text(padded), sizes, np.array([item for _, item in pairs], dtype=np.int64), *([key[i] for key in places] for i in (0, 1)))
+            row = np.array([numbers.setdefault(word, len(numbers) + 1) for word in words_of(text)], dtype=np.uint32)
+            key = (None if item is None else str(item), _as_bytes(row))
+            if len(row) and key not in places:
+                places[key] = len(places)
+                padded = np.append(row, np.zeros(max(0, width - len(row)), dtype=np.uint32)).astype(">u4")
+                starts.append(np.unique(_as_text(np.lib.stride_tricks.sliding_window_view(padded, width))))
+                sizes.append(min(width, len(row)))
+        counts = [len(found) for found in starts[1:]]
+        repeated = (np.repeat(np.array(of, dtype=np.int64), np.array(counts, dtype=np.int64)) for of in (sizes, range(len(sizes))))
+        return cls(numbers, width, np.concatenate(starts), *repeated, *([key[i] for key in places] for i in (0, 1)))
 
 
 def _as_text(rows: np.ndarray) -> np.ndarray:
@@ -165,11 +165,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10) -
 
 
 def _benchmark_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int | None, bytes | None]]]:
-    """The benchmark in blocks of at most BENCHMARK_BYTES (or one item), at least one."""
+    """The benchmark in blocks of at most BENCHMARK_WORDS (or one item), at least one."""
     block, held, blocks = [], 0, 0
     for item, text in benchmark.select("item_id", F.col("text").cast("binary")).toLocalIterator():
-        size = len(text or b"")
-        if block and held + size > BENCHMARK_BYTES:
+        size = len(words_of(text))
+        if block and held + size > BENCHMARK_WORDS:
             yield block
             block, held, blocks = [], 0, blocks + 1
         block.append((item, None if text is None else bytes(text)))

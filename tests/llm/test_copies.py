@@ -1,5 +1,6 @@
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
 import xxhash
@@ -165,7 +166,7 @@ def test_contamination_matches_trying_every_place(spark, monkeypatch):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     expected = {i: slow_contamination(text, items, 4) for i, text, _ in rows}
     for size in (1_000_000, 40):  # the second takes many passes
-        monkeypatch.setattr(decontamination, "BENCHMARK_BYTES", 10 * size if size > 40 else 200)
+        monkeypatch.setattr(decontamination, "BENCHMARK_WORDS", size)
         monkeypatch.setattr(decontamination, "SHARD_WORDS", size)
         found = find_contamination(docs, benchmark, width=4).collect()
         assert len(found) == len(rows)
@@ -180,3 +181,13 @@ def test_contamination_matches_trying_every_place(spark, monkeypatch):
     assert find_contamination(docs, benchmark.limit(0)).where("contaminated").isEmpty()
     assert find_contamination(docs.limit(0), benchmark).isEmpty()
     assert len(Windows.of([], 4).sizes) == 0
+
+
+def test_benchmark_windows_take_little_memory():
+    chance = random.Random(8)
+    text = " ".join(chance.choices([f"w{i}" for i in range(1_000)], k=100_000)).encode()
+    tracemalloc.start()
+    windows = Windows.of([(1, text)], 10)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(windows.sizes) == 100_000 - 9 and peak < 250 * len(windows.sizes)
