@@ -1,7 +1,8 @@
-"""Connected components of a graph given as an edge table."""
+"""Connected components of a graph given as an edge table, and of the rows that one task holds."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,3 +51,20 @@ def _smaller_to_smallest(links: DataFrame) -> DataFrame:
     smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
     moved = links.join(smallest, "node").select(F.col("root").alias("node"), F.col("smallest").alias("root"))
     return moved.union(smallest).where("node > root").distinct()
+
+
+def merge_links(parent: np.ndarray, x: np.ndarray, y: np.ndarray) -> None:
+    """Join the trees of rows ``x`` and ``y`` pair by pair; ``parent`` names a smaller row of each row's tree, or itself."""
+    while x.size:
+        a, b = roots_of(parent, x), roots_of(parent, y)
+        apart = a != b
+        x, y, a, b = x[apart], y[apart], a[apart], b[apart]
+        parent[np.maximum(a, b)] = np.minimum(a, b)  # one link per root takes effect; the rest are tried again
+
+
+def roots_of(parent: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The smallest row of the tree of each of ``rows``."""
+    found = parent[rows]
+    while not np.array_equal(found, above := parent[found]):
+        found = above
+    return found

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotline.llm import byte_bpe, html_text, language_id, lm_scoring, quality, sharding, simhash, token_files
+from depotline.llm import byte_bpe, embeddings, html_text, language_id, lm_scoring, quality, resampling, sharding, simhash, token_files
 from depotline.llm.decontamination import find_contamination
 from depotline.llm.exact_dedup import exact_duplicates
 from depotline.llm.vocabulary import BYTE_BPE_JSON, MULTILINGUAL_RANKS, read_ranks, tokenizer_file
@@ -106,3 +106,14 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated", "longest_match",
     )
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw the 5 % of the documents of 20 words or more that resemble the benchmark most."""
+    return resampling.resample(documents(spark, data_dir).select("doc_id", "text"), benchmark(spark, data_dir))
+
+
+def embedding_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of one label that are linked by a cosine of 0.98 or more."""
+    vectors = spark.read.schema("vec_id long, embedding array<float>, label int").parquet(f"{data_dir}/embeddings.parquet")
+    return embeddings.near_duplicate_vectors(vectors, min_cosine=0.98)

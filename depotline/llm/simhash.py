@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotline.llm.components import connected_components
+from depotline.llm.components import connected_components, merge_links, roots_of
 from depotline.session import fresh_path
 
 BITS = 64
@@ -146,20 +146,6 @@ def link_tiles(buckets: np.ndarray, ones: np.ndarray, prints: np.ndarray, max_bi
             if key[j] - last > max_bits:
                 break
             near = np.bitwise_count(left ^ prints[None, j : j + _TILE]) <= max_bits
-            _merge(parent, *np.nonzero(np.triu(near, 1) if i == j else near), i, j)
-    return _roots(parent, parent)
-
-
-def _merge(parent: np.ndarray, x: np.ndarray, y: np.ndarray, i: int, j: int) -> None:
-    while x.size:
-        a, b = _roots(parent, i + x), _roots(parent, j + y)
-        apart = a != b
-        x, y, a, b = x[apart], y[apart], a[apart], b[apart]
-        parent[np.maximum(a, b)] = np.minimum(a, b)  # one link per root takes effect; the rest are tried again
-
-
-def _roots(parent: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    found = parent[rows]
-    while not np.array_equal(found, above := parent[found]):
-        found = above
-    return found
+            x, y = np.nonzero(np.triu(near, 1) if i == j else near)
+            merge_links(parent, i + x, j + y)
+    return roots_of(parent, parent)
