@@ -11,15 +11,22 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
+from depotline.operators.key_index import keys_by_partition
 from depotline.session import discard, fresh_path
-from depotline.sources.sinks import empty_partition, partition_values, read_table, stored_schema, stored_schema_or_none, write_partitioned
-
-# Directory name Spark gives the NULL partition value.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+from depotline.sources.sinks import (
+    NULL_PARTITION,
+    empty_partition,
+    files_by_partition,
+    partition_in,
+    read_table,
+    stored_schema,
+    stored_schema_or_none,
+    write_partitioned,
+)
 
 
 class DuplicateKeyError(ValueError):
@@ -38,18 +45,28 @@ def align_to(df: DataFrame, schema: StructType) -> DataFrame:
     """``df`` with exactly the columns of ``schema``, in its order.
 
     Missing columns become typed NULLs, extra columns are dropped, and columns
-    of another type are cast.
+    of another type are cast. The same holds for the fields of nested columns, at
+    any depth: every value stays under its field's name.
     """
     present = {f.name: f.dataType for f in df.schema.fields}
-    cols = []
-    for f in schema.fields:
-        if f.name not in present:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-        elif present[f.name].simpleString() != f.dataType.simpleString():
-            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.col(f.name))
-    return df.select(*cols)
+    return df.select(*(_aligned(F.col(f"`{f.name}`"), present.get(f.name), f.dataType).alias(f.name) for f in schema.fields))
+
+
+def _aligned(value: Column, present: DataType | None, wanted: DataType) -> Column:
+    """``value`` of type ``present`` (None: there is no such value) in the type ``wanted``, nested fields matched by name."""
+    if present is None:
+        return F.lit(None).cast(wanted)
+    if present.simpleString() == wanted.simpleString():
+        return value
+    if isinstance(present, StructType) and isinstance(wanted, StructType):
+        inner = {f.name: f.dataType for f in present.fields}
+        fields = [_aligned(value.getField(f.name) if f.name in inner else value, inner.get(f.name), f.dataType).alias(f.name) for f in wanted.fields]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(present, ArrayType) and isinstance(wanted, ArrayType):
+        return F.transform(value, lambda item: _aligned(item, present.elementType, wanted.elementType))
+    if isinstance(present, MapType) and isinstance(wanted, MapType) and present.keyType == wanted.keyType:
+        return F.transform_values(value, lambda _, item: _aligned(item, present.valueType, wanted.valueType))
+    return value.cast(wanted)
 
 
 def merge_upsert(target: DataFrame, delta: DataFrame, keys: list[str], check_unique: bool = True) -> DataFrame:
@@ -157,9 +174,10 @@ def _refresh(
     columns follow ``delta``'s. Without a table at ``path`` the delta becomes the
     table.
 
-    Whole rows are compared, NULLs and repeats included, to find the keys that
-    really change. Only partitions that hold such rows, before or after, are
-    rewritten, and a batch that changes nothing writes nothing.
+    The table's key index names the partitions that hold any of these keys, and
+    only they are read. Whole rows are compared, NULLs and repeats included, to
+    find the keys that really change. Only partitions that hold such rows, before
+    or after, are rewritten, and a batch that changes nothing writes nothing.
 
     ``partition_value`` computes the partition column; when it is None the
     delta already carries ``partition_column``. With ``stage_delta`` the delta is
@@ -175,24 +193,30 @@ def _refresh(
     if stage_delta:
         delta_path = fresh_path(spark, "delta")
         staging.append(delta_path)
-        write_partitioned(delta, delta_path, partition_column, None, cluster_keys)
+        delta.write.parquet(delta_path)
         delta = read_table(spark, delta_path, with_partition)
     if unique:
         assert_unique_keys(delta, keys)
     stored = stored_schema_or_none(spark, path)
     if stored is None:
         write_partitioned(delta, path, partition_column, None, cluster_keys)
-        return RefreshResult(path, True, sorted(partition_values(read_table(spark, path, with_partition), partition_column), key=str), [], False)
+        written = files_by_partition(read_table(spark, path, with_partition), partition_column)
+        return RefreshResult(path, True, sorted(map(_partition_name, written)), [], False)
 
     stored_data = [f for f in stored.fields if f.name != partition_column]
     table = read_table(spark, path, StructType([*stored_data, StructField(partition_column, StringType())]))
-    table = table.select(*[_aligned_col(table, f) for f in data_fields], partition_column)
+    files = files_by_partition(table, partition_column)
+    index = keys_by_partition(spark, path, table, keys, partition_column)
+    table = align_to(table, with_partition)
     schema_changed = _shape(stored_data) != _shape(data_fields)
 
     replaced = delta.select(*keys)
     if dead_keys is not None:
         replaced = replaced.unionByName(dead_keys.select(*keys))
-    before = table.join(replaced.distinct(), keys, "left_semi")
+    replaced = replaced.distinct()
+    # Here and below, what is collected is bounded by the number of partitions of the table (months).
+    holding = _collect_partition_values(index.join(replaced, keys, "left_semi"), partition_column)
+    before = table.where(partition_in(partition_column, holding)).join(replaced, keys, "left_semi")
     balance = delta.withColumn("__n", F.lit(1)).unionByName(before.withColumn("__n", F.lit(-1)))
     changed = balance.groupBy(*columns).agg(F.sum("__n").alias("__n")).where("__n != 0").select(*keys, partition_column).distinct()
     changed_path = fresh_path(spark, "changed")
@@ -200,25 +224,27 @@ def _refresh(
     changed.write.parquet(changed_path)
     changed = read_table(spark, changed_path, changed.schema)
 
-    # Bounded by the number of partitions of the table (months).
-    touched = _collect_partition_values(table if schema_changed else changed, partition_column)
+    touched = _collect_partition_values(changed, partition_column)
     if schema_changed:
-        touched = list({*touched, *_collect_partition_values(changed, partition_column)})
+        touched = list({*touched, *files})
     if not touched:
         return RefreshResult(path, False, [], [], False)
     changed_keys = changed.select(*keys).distinct()
-    kept = table.where(_partition_in(partition_column, touched)).join(changed_keys, keys, "left_anti")
+    kept = table.where(partition_in(partition_column, touched)).join(changed_keys, keys, "left_anti")
     rows = kept.unionByName(delta.join(changed_keys, keys, "left_semi"))
-    filled = Observation()
-    rows = rows.observe(filled, F.collect_set(F.coalesce(partition_column, F.lit(NULL_PARTITION))).alias("partitions"))
     # A dynamic overwrite replaces partitions only once every row is written, so it may read the table itself.
     write_partitioned(rows, path, partition_column, None, cluster_keys, dynamic=True)
-    written = set(filled.get["partitions"])
-    touched_names = {NULL_PARTITION if value is None else value for value in touched}
-    emptied = sorted(touched_names - written)
-    for name in emptied:
-        empty_partition(spark, path, partition_column, name, with_partition)
-    return RefreshResult(path, False, sorted(written), emptied, schema_changed)
+    # It leaves partitions alone that no row was written to.
+    now = files_by_partition(read_table(spark, path, with_partition), partition_column)
+    emptied = [value for value in touched if value in files and now.get(value) == files[value]]
+    for value in emptied:
+        empty_partition(spark, path, partition_column, _partition_name(value), with_partition)
+    rewritten = sorted(_partition_name(value) for value in touched if value not in emptied)
+    return RefreshResult(path, False, rewritten, sorted(map(_partition_name, emptied)), schema_changed)
+
+
+def _partition_name(value: str | None) -> str:
+    return NULL_PARTITION if value is None else value
 
 
 def _shape(fields) -> list[tuple[str, str]]:
@@ -226,23 +252,6 @@ def _shape(fields) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in fields]
 
 
-def _aligned_col(df: DataFrame, field) -> Column:
-    present = {f.name: f.dataType for f in df.schema.fields}
-    if field.name not in present:
-        return F.lit(None).cast(field.dataType).alias(field.name)
-    if present[field.name].simpleString() != field.dataType.simpleString():
-        return F.col(field.name).cast(field.dataType).alias(field.name)
-    return F.col(field.name)
-
-
-def _partition_in(column: str, values: list) -> Column:
-    non_null = [v for v in values if v is not None]
-    cond = F.col(column).isin(*non_null) if non_null else F.lit(False)
-    if any(v is None for v in values):
-        cond = cond | F.col(column).isNull()
-    return cond
-
-
 def purge_stored_table(spark: SparkSession, path: str, dead: DataFrame, keys: list[str]) -> str:
     """Delete the rows of ``dead`` keys from the unpartitioned table at ``path``.
 

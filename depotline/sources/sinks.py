@@ -6,10 +6,16 @@ value in a ``partition_column`` (``month`` for the marts), which readers drop.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Directory name Spark gives the NULL partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a readable Parquet table is stored at ``path``."""
@@ -91,17 +97,23 @@ def write_partitioned(
     writer.parquet(path)
 
 
-def partition_values(df: DataFrame, partition_column: str) -> set[str | None]:
-    """Partition values present in a stored table, from its file listing (no job is run)."""
-    from urllib.parse import unquote
-
+def files_by_partition(df: DataFrame, partition_column: str) -> dict[str | None, list[str]]:
+    """Names of a stored table's files by partition value, from its file listing (no job is run)."""
     marker = f"/{partition_column}="
-    values: set[str | None] = set()
-    for f in df.inputFiles():
-        if marker in f:
-            raw = unquote(f.split(marker, 1)[1].split("/", 1)[0])
-            values.add(None if raw == "__HIVE_DEFAULT_PARTITION__" else raw)
-    return values
+    found: dict[str | None, list[str]] = {}
+    for path in df.inputFiles():
+        if marker in path:
+            raw, name = path.split(marker, 1)[1].split("/", 1)
+            value = unquote(raw)
+            found.setdefault(None if value == NULL_PARTITION else value, []).append(name)
+    return found
+
+
+def partition_in(partition_column: str, values: list[str | None]) -> Column:
+    """Whether a row lies in one of the partitions ``values``; None stands for the NULL partition."""
+    given = [value for value in values if value is not None]
+    found = F.col(partition_column).isin(*given) if given else F.lit(False)
+    return found | F.col(partition_column).isNull() if None in values else found
 
 
 def empty_partition(spark: SparkSession, path: str, partition_column: str, value: str, schema: StructType) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,6 +43,58 @@ def test_keys_that_rebuild_to_nothing_leave_and_months_empty(spark):
     assert result.emptied_partitions == ["2024-01", "__HIVE_DEFAULT_PARTITION__"]
 
 
+def test_rows_that_leave_nothing_behind_in_their_month_go(spark):
+    path = fresh_path(spark, "notes")
+    refresh(spark, path, [(1, "x", None, "2024-01"), (2, "y", None, "2024-02"), (3, "z", None, None)])
+    assert refresh(spark, path, [], dead=[1]).emptied_partitions == ["2024-01"]
+    assert stored(spark, path) == [(2, "y", None, "2024-02"), (3, "z", None, None)]
+    assert refresh(spark, path, [], dead=[1]).emptied_partitions == []
+    assert refresh(spark, path, [], dead=[1, 2, 3]).emptied_partitions == ["2024-02", "__HIVE_DEFAULT_PARTITION__"]
+    assert read_table(spark, path, spark.createDataFrame([], SCHEMA).schema).count() == 0
+    refresh(spark, path, [(2, "back", None, "2024-02")])
+    assert stored(spark, path) == [(2, "back", None, "2024-02")]
+
+
+def test_a_refresh_reads_only_the_months_that_hold_its_keys(spark):
+    path = fresh_path(spark, "notes")
+    refresh(spark, path, [(i, "x", None, f"2024-{i:02d}") for i in range(1, 10)])
+    refresh(spark, path, [(1, "y", None, "2024-01")])  # indexes the table
+    for month in range(4, 10):  # whatever reads these months from now on fails
+        for file in glob.glob(f"{path}/month=2024-{month:02d}/*.parquet"):
+            with open(file, "r+b") as broken:
+                broken.truncate(10)
+    result = refresh(spark, path, [(2, "moved", None, "2024-03")], dead=[1, 77])
+    assert (result.rewritten_partitions, result.emptied_partitions) == (["2024-03"], ["2024-01", "2024-02"])
+    left = read_table(spark, path, spark.createDataFrame([], SCHEMA).schema).where("month < '2024-04'")
+    assert sorted(map(tuple, left.collect())) == [(2, "moved", None, "2024-03"), (3, "x", None, "2024-03")]
+
+
+def test_rows_written_past_the_index_are_found(spark):
+    path = fresh_path(spark, "notes")
+    refresh(spark, path, [(1, "x", None, "2024-01"), (2, "y", None, "2024-02")])
+    refresh(spark, path, [(1, "z", None, "2024-01")])
+    more = spark.createDataFrame([(5, "added", None, "2024-01"), (6, "added", None, "2024-04")], SCHEMA)
+    more.write.mode("append").partitionBy("month").parquet(path)
+    refresh(spark, path, [(6, "new", None, "2024-02")], dead=[5])
+    assert stored(spark, path) == [(1, "z", None, "2024-01"), (2, "y", None, "2024-02"), (6, "new", None, "2024-02")]
+
+
+def test_nested_fields_keep_their_values_when_they_are_added_dropped_moved_or_retyped(spark):
+    path = fresh_path(spark, "nested")
+    older = "id long, items array<struct<b:string,a:long,gone:string>>, place struct<y:string,x:struct<q:long,p:long>>, month string"
+    newer = "id long, items array<struct<a:long,b:long,added:double>>, place struct<x:struct<p:long,q:long>,y:string,z:date>, month string"
+    rows = [(1, [("7", 1, "g"), None], ("why", (2, 3)), "2024-01"), (2, None, None, "2024-02"), (3, [], ("w", None), "2024-02")]
+    refresh(spark, path, rows, older)
+    result = refresh(spark, path, [(4, [(5, 6, 0.5)], ((8, 9), "t", None), "2024-03")], newer)
+    assert result.schema_changed
+    table = read_table(spark, path)
+    assert table.schema.simpleString() == spark.createDataFrame([], newer).schema.simpleString()
+    assert sorted(map(tuple, table.collect())) == [
+        (1, [(1, 7, None), None], ((3, 2), "why", None), "2024-01"), (2, None, None, "2024-02"),
+        (3, [], (None, "w", None), "2024-02"), (4, [(5, 6, 0.5)], ((8, 9), "t", None), "2024-03"),
+    ]
+
+
 @pytest.mark.parametrize("schema", [SCHEMA, SCHEMA.replace("internal_notes string", "internal_notes string, extra long")])
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, schema):
     path = fresh_path(spark, "notes")
