@@ -51,6 +51,11 @@ def synced_before(as_of: dt.date, column: str = "_fivetran_synced", days: int =
     return F.col(column) < F.lit(start.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
 
 
+def synced_from(mark: str | None, column: str = "_fivetran_synced") -> Column:
+    """Rows replicated at or after ``mark``, a UTC time as text; every row when it is None."""
+    return F.lit(True) if mark is None else F.col(column) >= F.lit(mark).cast("timestamp")
+
+
 def created_since(cutoff: dt.date | None, column: str = "created_at") -> Column:
     """Rows created on or after ``cutoff`` (inclusive); every row when ``cutoff`` is None."""
     if cutoff is None:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +21,7 @@ from depotline.functions.times import (
     DEFAULT_CUTOFF,
     as_date,
     month_of,
+    synced_from,
     synced_since,
 )
 from depotline.operators.liveness import dead_keys
@@ -28,8 +29,15 @@ from depotline.operators.maintain import RefreshResult, refresh_stored_table, ta
 from depotline.plans.appointments import APPOINTMENTS_MART_COLUMNS, ORDER_SOURCE_TYPE, appointments_mart
 from depotline.plans.orders import ORDERS_MART_COLUMNS, orders_mart
 from depotline.plans.shipments import CARRIER_METHOD, SHIPMENTS_MART_COLUMNS, shipments_mart
-from depotline.plans.tickets import MAPPING_COLUMNS, recent_tickets, ticket_order_mapping, ticket_order_mapping_with_month
-from depotline.session import fresh_path
+from depotline.plans.tickets import (
+    MAPPING_COLUMNS,
+    recent_tickets,
+    ticket_order_mapping,
+    ticket_order_mapping_with_month,
+    tickets_to_map_again,
+)
+from depotline.session import discard, fresh_path
+from depotline.sources.progress import read_progress, store_progress
 from depotline.sources.sinks import read_table, replace_table, table_exists, write_partitioned
 from depotline.sources.tables import SourceTables, open_sources
 
@@ -150,16 +158,18 @@ def refresh_orders_table(
     live order is built. Partner locations come from the stored appointments
     table at ``appointments_path`` when given.
     """
-    src = open_sources(spark, data_dir)
-    day = as_date(as_of, DEFAULT_AS_OF)
-    visits = _stored_appointments(spark, appointments_path)
-    if table_exists(spark, path):
-        delta = orders_mart(src, None, orders=src.orders.where(synced_since(day)), appointments=visits)
+    recent = synced_since(as_date(as_of, DEFAULT_AS_OF))
+    return _refresh_orders(open_sources(spark, data_dir), path, recent, _stored_appointments(spark, appointments_path))
+
+
+def _refresh_orders(src: SourceTables, path: str, recent: Column, visits: DataFrame | None = None) -> RefreshResult:
+    if table_exists(src.spark, path):
+        delta = orders_mart(src, None, orders=src.orders.where(recent), appointments=visits)
     else:
         delta = orders_mart(src, None, appointments=visits)
     dead = dead_keys(src.orders, "id", soft_delete="deleted_at")
     return refresh_stored_table(
-        spark, path, delta, ["id"], PARTITION, month_of("created_at"), dead_keys=dead, unique=True
+        src.spark, path, delta, ["id"], PARTITION, month_of("created_at"), dead_keys=dead, unique=True
     )
 
 
@@ -172,15 +182,17 @@ def refresh_appointments_table(spark: SparkSession, data_dir: str, path: str, as
     to the new month and emptied months are emptied. Without a table every
     live appointment is built.
     """
-    src = open_sources(spark, data_dir)
-    day = as_date(as_of, DEFAULT_AS_OF)
-    if table_exists(spark, path):
-        delta = appointments_mart(src, None, appointments=src.appointments.where(synced_since(day)))
+    return _refresh_appointments(open_sources(spark, data_dir), path, synced_since(as_date(as_of, DEFAULT_AS_OF)))
+
+
+def _refresh_appointments(src: SourceTables, path: str, recent: Column) -> RefreshResult:
+    if table_exists(src.spark, path):
+        delta = appointments_mart(src, None, appointments=src.appointments.where(recent))
     else:
         delta = appointments_mart(src, None)
-    dead = dead_keys(src.appointments, "id").unionByName(src.appointments.where(synced_since(day)).select("id"))
+    dead = dead_keys(src.appointments, "id").unionByName(src.appointments.where(recent).select("id"))
     return refresh_stored_table(
-        spark, path, delta, ["id"], PARTITION, month_of("delivery_date"), dead_keys=dead,
+        src.spark, path, delta, ["id"], PARTITION, month_of("delivery_date"), dead_keys=dead,
         cluster_keys=["id", "logistics_shipment_id"],
     )
 
@@ -190,14 +202,16 @@ def refresh_shipments_table(spark: SparkSession, data_dir: str, path: str, as_of
 
     Shipments whose own row or whose carrier record was replicated since the
     start of the day before ``as_of`` are rebuilt and replace their stored row, or
-    remove it if they no longer qualify (a repeated id fails the run). Shipments tombstoned in the source, or whose method is
-    no longer an external carrier shipment, are purged. Without a table every
-    qualifying shipment is built.
+    remove it if they no longer qualify (a repeated id fails the run). Shipments
+    tombstoned in the source, or whose method is no longer an external carrier
+    shipment, are purged. Without a table every qualifying shipment is built.
     """
-    src = open_sources(spark, data_dir)
-    day = as_date(as_of, DEFAULT_AS_OF)
-    recent = _recent_shipments(src, day)
-    if table_exists(spark, path):
+    return _refresh_shipments(open_sources(spark, data_dir), path, synced_since(as_date(as_of, DEFAULT_AS_OF)))
+
+
+def _refresh_shipments(src: SourceTables, path: str, recently: Column) -> RefreshResult:
+    recent = _recent_shipments(src, recently)
+    if table_exists(src.spark, path):
         delta = shipments_mart(src, None, shipments=src.shipments.join(recent, "id", "left_semi"))
     else:
         delta = shipments_mart(src, None)
@@ -206,16 +220,16 @@ def refresh_shipments_table(spark: SparkSession, data_dir: str, path: str, as_of
         (F.col("_fivetran_deleted") == F.lit(True)) | (method.isNotNull() & (method != F.lit(CARRIER_METHOD)))
     ).select("id")
     return refresh_stored_table(
-        spark, path, delta, ["id"], PARTITION, month_of("shipped_at"), dead_keys=dead.unionByName(recent), unique=True
+        src.spark, path, delta, ["id"], PARTITION, month_of("shipped_at"), dead_keys=dead.unionByName(recent), unique=True
     )
 
 
-def _recent_shipments(src: SourceTables, day: dt.date) -> DataFrame:
-    """Ids of shipments whose own row or carrier record, live or not, was replicated in the window."""
+def _recent_shipments(src: SourceTables, recently: Column) -> DataFrame:
+    """Ids of shipments whose own row or carrier record, live or not, was replicated ``recently``."""
     carrier = F.when(F.col("shipping_method_type") == F.lit(CARRIER_METHOD), F.col("shipping_method_id"))
-    records = src.carrier_shipments.where(synced_since(day)).select("id").distinct()
+    records = src.carrier_shipments.where(recently).select("id").distinct()
     by_record = src.shipments.select("id", carrier.alias("record")).join(records.withColumnRenamed("id", "record"), "record", "left_semi")
-    return src.shipments.where(synced_since(day)).select("id").unionByName(by_record.select("id")).distinct()
+    return src.shipments.where(recently).select("id").unionByName(by_record.select("id")).distinct()
 
 
 def refresh_ticket_mapping(spark: SparkSession, data_dir: str, path: str, as_of: str | dt.date | None = None) -> RefreshResult:
@@ -225,10 +239,36 @@ def refresh_ticket_mapping(spark: SparkSession, data_dir: str, path: str, as_of:
     stored rows of the re-mapped tickets are deleted and the new rows
     inserted, so older mappings accumulate. Creates the table when absent.
     """
+    return _refresh_mapping(open_sources(spark, data_dir), path, synced_since(as_date(as_of, DEFAULT_AS_OF)))
+
+
+def _refresh_mapping(src: SourceTables, path: str, recent: Column) -> RefreshResult:
+    return _store_mapping(src, path, ticket_order_mapping_with_month(src, src.tickets.where(recent)))
+
+
+def _store_mapping(src: SourceTables, path: str, delta: DataFrame, dead: DataFrame | None = None) -> RefreshResult:
+    keys = ["ticket_id", "fulfillment_orders_id"]
+    return refresh_stored_table(src.spark, path, delta, ["ticket_id"], PARTITION, None, dead_keys=dead, cluster_keys=keys)
+
+
+def refresh_ticket_mapping_from_orders(spark: SparkSession, data_dir: str, path: str, as_of: str | dt.date | None = None) -> RefreshResult:
+    """Correct the stored ticket mapping at ``path`` for orders replicated since the start of the day before ``as_of``.
+
+    Only tickets whose mapping such an order can alter are mapped again, whenever
+    the ticket itself was replicated; the others keep their rows.
+    """
     src = open_sources(spark, data_dir)
-    staged = src.tickets.where(synced_since(as_date(as_of, DEFAULT_AS_OF)))
-    delta = ticket_order_mapping_with_month(src, staged)
-    return refresh_stored_table(spark, path, delta, ["ticket_id"], PARTITION, None, cluster_keys=["ticket_id", "fulfillment_orders_id"])
+    changed = src.orders.where(synced_since(as_date(as_of, DEFAULT_AS_OF)))
+    found = tickets_to_map_again(src, changed, read_stored(spark, path, MAPPING_COLUMNS))
+    ids_path = fresh_path(spark, "tickets-to-map")
+    found.write.parquet(ids_path)
+    found = read_table(spark, ids_path, found.schema)
+    try:
+        again = src.tickets.join(found, "id", "left_semi")
+        dead = found.select(F.col("id").cast("string").alias("ticket_id"))
+        return _store_mapping(src, path, ticket_order_mapping_with_month(src, again), dead)
+    finally:
+        discard(spark, ids_path)
 
 
 def refresh_orders_from_children(spark: SparkSession, data_dir: str, path: str, as_of: str | dt.date | None = None) -> RefreshResult:
@@ -270,6 +310,56 @@ def audit_orders_table(spark: SparkSession, data_dir: str, path: str) -> DataFra
     return table_drift(read_stored(spark, path, ORDERS_MART_COLUMNS), orders_mart(open_sources(spark, data_dir), None), "id")
 
 
+# Catching up -----------------------------------------------------------------------
+
+# The stored tables that one run brings up to date, in this order.
+_REFRESHES = {
+    "orders": _refresh_orders,
+    "appointments": _refresh_appointments,
+    "shipments": _refresh_shipments,
+    "tickets": _refresh_mapping,
+}
+
+
+def sync_times(src: SourceTables, mart: str) -> DataFrame:
+    """(id, synced) of every source row that ``mart`` has rows for; a carrier shipment's record counts as part of it."""
+    if mart != "shipments":
+        return src.table({"orders": "fulfillment_orders"}.get(mart, mart)).select("id", F.col("_fivetran_synced").alias("synced"))
+    record = F.when(F.col("shipping_method_type") == F.lit(CARRIER_METHOD), F.col("shipping_method_id"))
+    shipments = src.shipments.select("id", "_fivetran_synced", record.alias("record"))
+    records = src.carrier_shipments.groupBy(F.col("id").alias("record")).agg(F.max("_fivetran_synced").alias("record_synced"))
+    # The later of the two; a missing record is NULL, which greatest() passes over.
+    return shipments.join(records, "record", "left").select("id", F.greatest("_fivetran_synced", "record_synced").alias("synced"))
+
+
+def catch_up(spark: SparkSession, data_dir: str, paths: dict[str, str], progress_path: str) -> DataFrame:
+    """Bring the stored tables at ``paths`` (by name: orders, appointments, shipments, tickets) up to date, however long ago they were.
+
+    The progress table remembers per stored table up to which sync time its
+    sources have been taken in. Rows replicated at or after that time are taken in
+    now; without a remembered time, all are. A table's time moves on only
+    when the table is written, so a run that fails repeats what it had not finished.
+
+    Returns one row per table: mart, changed_parents, rows_before, rows_after and
+    next_mark, the sync time it has now reached.
+    """
+    src = open_sources(spark, data_dir)
+    report = []
+    for mart, path in paths.items():
+        mark = read_progress(spark, progress_path, mart)
+        times = sync_times(src, mart)
+        changed = F.count_distinct(F.when(synced_from(mark, "synced"), F.col("id")))
+        # Read before the refresh, so that rows which arrive meanwhile are taken in by the next run.
+        parents, reached = times.agg(changed, F.max("synced").cast("string")).first()
+        before = read_table(spark, path).count() if table_exists(spark, path) else 0
+        _REFRESHES[mart](src, path, synced_from(mark))
+        if reached is not None:
+            store_progress(spark, progress_path, mart, reached)
+        report.append((mart, parents, before, read_table(spark, path).count(), reached))
+    found = spark.createDataFrame(report, "mart string, changed_parents long, rows_before long, rows_after long, next_mark string")
+    return found.withColumn("next_mark", F.col("next_mark").cast("timestamp"))
+
+
 # Table reports ---------------------------------------------------------------------
 
 
@@ -295,31 +385,3 @@ def mart_clustered_write(spark: SparkSession, data_dir: str, path: str | None =
     return stored.groupBy(PARTITION, "file_name").agg(
         F.min("id").alias("min_id"), F.max("id").alias("max_id"), F.count(F.lit(1)).alias("rows")
     ).select(F.col(PARTITION).alias("month"), "file_name", "min_id", "max_id", F.col("rows").cast("long"))
-
-
-def ticket_order_mapping_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ticket_order_mapping_build(spark, data_dir)
-
-
-def ticket_order_mapping_replace_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ticket_order_mapping_replace(spark, data_dir)
-
-
-def orders_mart_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orders_mart_build(spark, data_dir)
-
-
-def appointments_mart_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return appointments_mart_build(spark, data_dir)
-
-
-def shipments_mart_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return shipments_mart_build(spark, data_dir)
-
-
-def mart_month_partitions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mart_month_partitions(spark, data_dir)
-
-
-def mart_clustered_write_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mart_clustered_write(spark, data_dir)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from depotline.plans.appointments_sql import APPOINTMENT_HEADER_SQL
-from depotline.plans.orders_sql import ORDER_HEADER_SQL
+from depotline.plans.orders_sql import ORDER_HEADER_SQL, ORDERS_MART_ALL_SQL
 from depotline.plans.sql_expr import since
 
 RECENT_ORDER_IDS = f"(SELECT id FROM fulfillment_orders WHERE {since('_fivetran_synced')})"
@@ -38,3 +38,18 @@ SELECT * FROM ({ORDER_HEADER_SQL})
 UNION ALL
 SELECT * FROM ({ORDER_HEADER_SQL}) WHERE id IN {RECENT_ORDER_IDS}
 """
+
+# Orders stored before the window with an older layout of their nested columns: two fields weren't stored then.
+NESTED_LAYOUT_SYNCED_SQL = f"""
+SELECT id, created_at,
+       CASE WHEN id IN {RECENT_ORDER_IDS} THEN items ELSE list_transform(items, lambda x: {{
+           'id': x.id, 'fulfillment_product_id': x.fulfillment_product_id, 'quantity': x.quantity, 'position': x.position,
+           'sku': x.sku, 'fulfillment_stock_id': CAST(NULL AS BIGINT)}}) END AS items,
+       CASE WHEN shipping_address IS NULL OR id IN {RECENT_ORDER_IDS} THEN shipping_address ELSE {{
+           'street': shipping_address.street, 'city': shipping_address.city, 'name': shipping_address.name,
+           'province_iso': shipping_address.province_iso, 'province': shipping_address.province,
+           'postal_code': shipping_address.postal_code, 'country': shipping_address.country,
+           'country_iso': CAST(NULL AS VARCHAR), 'latitude': shipping_address.latitude, 'longitude': shipping_address.longitude}} END
+           AS shipping_address
+FROM ({ORDERS_MART_ALL_SQL})
+"""

@@ -48,6 +48,7 @@ REFERENCE_SQL: dict[str, str] = {
     "ticket_field_matches": tickets_sql.TICKET_FIELD_MATCHES_SQL,
     "ticket_text_matches": tickets_sql.TICKET_TEXT_MATCHES_SQL,
     "ticket_order_number_extract": tickets_sql.TICKET_ORDER_NUMBER_EXTRACT_SQL,
+    "ticket_reference_ambiguity": tickets_sql.TICKET_REFERENCE_AMBIGUITY_SQL,
     "unmapped_tickets": tickets_sql.UNMAPPED_TICKETS_SQL,
     "liveness_counts": reports_sql.LIVENESS_COUNTS_SQL,
     "changed_keys": reports_sql.CHANGED_KEYS_SQL,
@@ -73,5 +74,7 @@ REFERENCE_SQL: dict[str, str] = {
     "mart_delete_insert": maintenance_sql.DELETE_INSERTED_HEADER_SQL,
     "mart_tombstone_purge": maintenance_sql.PURGED_SHIPMENT_NUMBERS_SQL,
     "mart_schema_sync": maintenance_sql.SCHEMA_SYNCED_HEADER_SQL,
+    "mart_nested_schema_sync": maintenance_sql.NESTED_LAYOUT_SYNCED_SQL,
+    "ticket_order_mapping_refresh_from_orders": tickets_sql.TICKET_ORDER_MAPPING_BUILD_SQL,
     "mart_append_rows": maintenance_sql.APPENDED_HEADER_SQL,
 }

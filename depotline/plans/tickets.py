@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from depotline.functions.text import split_part, strip_ws, text_after_marker
 from depotline.functions.times import DEFAULT_AS_OF, as_date, month_of, synced_since, utc_instant
-from depotline.operators.linking import earliest_per_key, earliest_prior_match, explode_keys, prior_matches
+from depotline.operators.linking import count_prior_matches, earliest_per_key, earliest_prior_match, explode_keys, prior_matches
 from depotline.sources.tables import SourceTables, open_sources
 
 # Separator of composite marketplace ids such as STORE___REF.
@@ -72,13 +72,13 @@ def _unusable_tickets(src: SourceTables, tickets: DataFrame | None) -> DataFrame
     )
 
 
-def order_keys(src: SourceTables) -> DataFrame:
-    """Every order (live or not) once per distinct candidate key (``match_key``).
+def order_keys(src: SourceTables, orders: DataFrame | None = None) -> DataFrame:
+    """Every order (live or not; all orders by default) once per distinct candidate key (``match_key``).
 
     Keys: the public number as stored, the stripped marketplace id and number,
     and the first two pieces of the stripped marketplace id split on ``___``.
     """
-    o = src.orders
+    o = src.orders if orders is None else orders
     ext = strip_ws("external_order_id")
     keys = [
         F.col("order_id"),
@@ -156,6 +156,35 @@ def ticket_order_mapping_with_month(src: SourceTables, tickets: DataFrame | None
     return ticket_field_matches(src, tickets, True).unionByName(ticket_text_matches(src, tickets, True))
 
 
+def tickets_to_map_again(src: SourceTables, changed: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Distinct ids of the tickets whose rows in the stored ``mapping`` the ``changed`` orders may alter.
+
+    These are tickets with a typed reference for which a changed order is an
+    earlier match than the stored one, or the first; tickets that the mapping
+    links to a changed order; and tickets whose description cites one.
+    """
+    stored = mapping.select(F.col("ticket_id").cast("long").alias("id"), "fulfillment_orders_id")
+    created = src.orders.select(F.col("id").alias("fulfillment_orders_id"), utc_instant("created_at").alias("stored_created_at"))
+    first = earliest_prior_match(
+        _usable_refs(src, None), "reference", "ticket_created_at", order_keys(src, changed), "order_created_at", "fulfillment_orders_id"
+    ).select(F.col("ticket_id").alias("id"), F.struct("order_created_at", "fulfillment_orders_id").alias("found"))
+    # Only the stored matches of these tickets are looked up.
+    matches = stored.join(first, "id", "left_semi").join(created, "fulfillment_orders_id")
+    matches = matches.select("id", F.struct("stored_created_at", "fulfillment_orders_id").alias("stored"))
+    earlier = first.join(matches, "id", "left").where(F.col("stored").isNull() | (F.col("found") < F.col("stored"))).select("id")
+    linked = stored.join(changed.select(F.col("id").alias("fulfillment_orders_id")), "fulfillment_orders_id", "left_semi").select("id")
+    cited = _unusable_tickets(src, None).select("ticket_id", text_after_marker("description").alias("order_id"))
+    cited = cited.join(changed.select("order_id").distinct(), "order_id", "left_semi").select(F.col("ticket_id").alias("id"))
+    return earlier.union(linked).union(cited).distinct()
+
+
+def ticket_reference_ambiguity(src: SourceTables) -> DataFrame:
+    """How many earlier orders each ticket's usable reference matches."""
+    refs = _usable_refs(src, None)
+    counted = count_prior_matches(refs, "ticket_id", "reference", "ticket_created_at", order_keys(src), "order_created_at")
+    return counted.select("ticket_id", F.col("matches").alias("candidate_orders"))
+
+
 # Jobs over a data folder -------------------------------------------------------
 
 
@@ -185,3 +214,7 @@ def ticket_order_number_extract_job(spark: SparkSession, data_dir: str) -> DataF
 
 def unmapped_tickets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return unmapped_tickets(open_sources(spark, data_dir))
+
+
+def ticket_reference_ambiguity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ticket_reference_ambiguity(open_sources(spark, data_dir))

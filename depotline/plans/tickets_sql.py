@@ -70,3 +70,8 @@ WHERE {USABLE} AND CAST(id AS VARCHAR) NOT IN (SELECT ticket_id FROM ({_field_ma
 TICKET_ORDER_MAPPING_BUILD_SQL = mapping_sql(TICKETS)
 
 TICKET_ORDER_MAPPING_REPLACE_SQL = mapping_sql(RECENT_TICKETS)
+
+TICKET_REFERENCE_AMBIGUITY_SQL = f"""
+SELECT t.id AS ticket_id, count(DISTINCT c.fulfillment_orders_id) AS candidate_orders
+FROM {TICKETS} t LEFT JOIN ({_candidates(TICKETS)}) c ON c.ticket_id = t.id WHERE {USABLE} GROUP BY t.id
+"""

@@ -64,19 +64,20 @@ CASES = {
     "ticket_text_matches": (tickets.ticket_text_matches_job, tickets_sql.TICKET_TEXT_MATCHES_SQL),
     "ticket_order_number_extract": (tickets.ticket_order_number_extract_job, tickets_sql.TICKET_ORDER_NUMBER_EXTRACT_SQL),
     "unmapped_tickets": (tickets.unmapped_tickets_job, tickets_sql.UNMAPPED_TICKETS_SQL),
+    "ticket_reference_ambiguity": (tickets.ticket_reference_ambiguity_job, tickets_sql.TICKET_REFERENCE_AMBIGUITY_SQL),
     "liveness_counts": (reports.liveness_counts_job, reports_sql.LIVENESS_COUNTS_SQL),
     "changed_keys": (reports.changed_keys_job, reports_sql.CHANGED_KEYS_SQL),
     "shipments_either_synced": (reports.shipments_either_synced_job, reports_sql.SHIPMENTS_EITHER_SYNCED_SQL),
     "order_timeline": (service.order_timeline_job, service_sql.ORDER_TIMELINE_SQL),
     "support_contact_rates": (service.support_contact_rates_job, service_sql.SUPPORT_CONTACT_RATES_SQL),
     "unshipped_backlog_by_product": (service.unshipped_backlog_by_product_job, service_sql.UNSHIPPED_BACKLOG_BY_PRODUCT_SQL),
-    "orders_mart_build": (maintenance.orders_mart_build_job, orders_sql.ORDERS_MART_BUILD_SQL),
-    "appointments_mart_build": (maintenance.appointments_mart_build_job, appointments_sql.APPOINTMENTS_MART_BUILD_SQL),
-    "shipments_mart_build": (maintenance.shipments_mart_build_job, shipments_sql.SHIPMENTS_MART_BUILD_SQL),
-    "ticket_order_mapping_build": (maintenance.ticket_order_mapping_build_job, tickets_sql.TICKET_ORDER_MAPPING_BUILD_SQL),
+    "orders_mart_build": (maintenance.orders_mart_build, orders_sql.ORDERS_MART_BUILD_SQL),
+    "appointments_mart_build": (maintenance.appointments_mart_build, appointments_sql.APPOINTMENTS_MART_BUILD_SQL),
+    "shipments_mart_build": (maintenance.shipments_mart_build, shipments_sql.SHIPMENTS_MART_BUILD_SQL),
+    "ticket_order_mapping_build": (maintenance.ticket_order_mapping_build, tickets_sql.TICKET_ORDER_MAPPING_BUILD_SQL),
     "ticket_order_mapping_replace": (
-        maintenance.ticket_order_mapping_replace_job, tickets_sql.TICKET_ORDER_MAPPING_REPLACE_SQL),
-    "mart_month_partitions": (maintenance.mart_month_partitions_job, orders_sql.MART_MONTH_PARTITIONS_SQL),
+        maintenance.ticket_order_mapping_replace, tickets_sql.TICKET_ORDER_MAPPING_REPLACE_SQL),
+    "mart_month_partitions": (maintenance.mart_month_partitions, orders_sql.MART_MONTH_PARTITIONS_SQL),
 }
 
 SCALES = ("sf0.01", "odd")
