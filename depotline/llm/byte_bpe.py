@@ -9,7 +9,7 @@ together. Whether two tokens go together is worked out once and remembered.
 
 from __future__ import annotations
 
-import struct
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -143,8 +143,7 @@ def _encoder(ranks: Broadcast) -> TextEncoder:
     bpe = ByteBpe(ranks.value)
 
     def encode(piece: str) -> bytes:
-        ids = bpe.encode(piece.encode())
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return array("I", bpe.encode(piece.encode())).tobytes()
 
     return TextEncoder(encode)
 

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depotline.llm.pretokens import release_memory
 from depotline.session import fresh_path
 
 # Words of the benchmark, and so windows at most, that are sent to the tasks at once; a larger benchmark takes several passes.
@@ -126,7 +127,7 @@ def find_windows(text: np.ndarray, windows: Windows) -> tuple[np.ndarray, np.nda
 
 
 _MATCHES = pa.list_(pa.struct([("item", pa.string()), ("start", pa.int64()), ("length", pa.int64())]))
-_FOUND = "struct<n_words:long,hits:binary,matches:array<struct<item:string,start:long,length:long>>>"
+_FOUND = "struct<n_words:long,n_hit:long,hits:binary,matches:array<struct<item:string,start:long,length:long>>>"
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
@@ -151,16 +152,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10) -
             found = spark.read.schema(found.schema).parquet(path)
         found = found.withColumn("_found", _find(spark.sparkContext.broadcast(Windows.of(block, width)))(F.col("text").cast("binary"), F.col("_found")))
 
-    @F.arrow_udf("long")
-    def count(hits: pa.Array) -> pa.Array:
-        return pa.array([int.from_bytes(bits).bit_count() for bits in hits.to_pylist()], pa.int64())
-
-    measured = found.withColumn("_n_hit", count(F.col("_found.hits")))
     kept = [name for name in found.columns if name != "_found"]
     ids = F.array_compact(F.array_distinct("_found.matches.item"))
-    return measured.select(
-        *kept, "_found.n_words", F.col("_n_hit").alias("n_hit"), F.coalesce(F.array_max("_found.matches.length"), F.lit(0).cast("long")).alias("longest_match"),
-        F.array_sort(ids).alias("items"), F.array_sort(F.array_distinct("_found.matches")).alias("matches"), (F.col("_n_hit") > 0).alias("contaminated"),
+    return found.select(
+        *kept, "_found.n_words", "_found.n_hit", F.coalesce(F.array_max("_found.matches.length"), F.lit(0).cast("long")).alias("longest_match"),
+        F.array_sort(ids).alias("items"), F.array_sort(F.array_distinct("_found.matches")).alias("matches"), (F.col("_found.n_hit") > 0).alias("contaminated"),
     )
 
 
@@ -186,11 +182,13 @@ def _find(windows):
             yield pa.StructArray.from_arrays(
                 [
                     pa.array([row[0] for row in rows], pa.int64()),
+                    pa.array([int.from_bytes(row[1]).bit_count() for row in rows], pa.int64()),
                     pa.array([row[1] for row in rows], pa.binary()),
                     pa.array([row[2] for row in rows], _MATCHES),
                 ],
-                ["n_words", "hits", "matches"],
+                ["n_words", "n_hit", "hits", "matches"],
             )
+        release_memory()
 
     return find
 

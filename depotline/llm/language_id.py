@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotline.llm.lattice import PieceLattice
+from depotline.llm.pretokens import release_memory
 from depotline.llm.vocabulary import SPLIT_PATTERN, word_pieces
 
 NO_LANGUAGE = "und"
@@ -55,6 +56,8 @@ def learn_languages(labelled: DataFrame, ranks: dict[bytes, int], smoothing: flo
                 yield from _piece_counts(words, sent.value)
                 words.clear()
         yield from _piece_counts(words, sent.value)
+        words.clear()
+        release_memory()
 
     counts = (
         labelled.select("text", "lang")
@@ -106,6 +109,8 @@ def with_language(docs: DataFrame, models: LanguageModels, text: str = "text") -
                 [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())],
                 ["lang_pred", "score"],
             )
+        del scorer
+        release_memory()
 
     found = docs.drop("lang_pred", "score").withColumn("_found", identify(F.col(text)))
     return found.select("*", "_found.lang_pred", "_found.score").drop("_found")

@@ -10,7 +10,7 @@ that all documents share. ``dictionary`` holds that dictionary beside its hash.
 from __future__ import annotations
 
 import hashlib
-import struct
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,9 +24,8 @@ from tokenizers import Tokenizer
 
 from depotline.llm.pretokens import TextEncoder
 
-# The dictionary learns from this many documents, up to so many characters of each.
+# The dictionary learns from this many documents.
 SAMPLE_DOCS = 1_000
-SAMPLE_CHARS = 10_000
 DICTIONARY_BYTES = 112_640
 # A block is closed beyond this many compressed bytes.
 BLOCK_BYTES = 2_000_000
@@ -80,19 +79,26 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
 @lru_cache(maxsize=1)  # lasts as long as the worker, so that its tasks share what they have encoded
 def _encoder(tokenizer_json: str) -> TextEncoder:
     merge = Tokenizer.from_str(tokenizer_json).model.tokenize
+    space = chr(_BYTE_CHARACTERS[ord(" ")])
 
     def encode(piece: str) -> bytes:
-        ids = [token.id for token in merge(piece.encode().decode("latin-1").translate(_BYTE_CHARACTERS))]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        if piece.isascii() and piece[1:].isalpha() and piece[0] == " ":
+            spelt = space + piece[1:]
+        else:
+            spelt = piece.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+        return array("I", [token.id for token in merge(spelt)]).tobytes()
 
-    return TextEncoder(encode, cached=700_000)
+    return TextEncoder(encode, cached=250_000)
 
 
 def _learn_dictionary(docs: DataFrame, tokenizer_json: str) -> bytes:
     """A dictionary trained on the documents whose ids hash lowest, or their plain ids if they are too few to train on."""
-    sample = docs.select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text")).where("text != ''")
+    # The sample is chosen by ids alone, so that texts needn't be sorted.
+    chosen = F.xxhash64("doc_id")
+    last = docs.select(chosen.alias("hash")).orderBy("hash").limit(SAMPLE_DOCS).agg(F.max("hash")).first()[0]
     encode = _encoder(tokenizer_json)
-    rows = [encode(row["text"]) for row in sample.orderBy(F.xxhash64("doc_id"), "text").limit(SAMPLE_DOCS).select("text").toLocalIterator()]
+    texts = docs.where(chosen <= F.lit(last)).where("text != ''").select("text").orderBy("text").limit(SAMPLE_DOCS)
+    rows = [encode(row["text"]) for row in texts.toLocalIterator()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, rows).as_bytes()
     except (zstandard.ZstdError, ValueError):
