@@ -17,10 +17,12 @@ from depotline.session import fresh_path
 
 # Texts that a Python worker is handed at once. Workers outlive a stage, and so does the memory they have taken.
 TEXTS_AT_ONCE = 1_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def _hand_out_few_texts(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_ONCE)
+    """Stages return before Spark runs them, so the setting stays until ``run`` or the caller restores it."""
+    spark.conf.set(_BATCH_SETTING, TEXTS_AT_ONCE)
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -71,8 +73,12 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``data_dir``."""
     docs = jobs.documents(spark, data_dir)
-    for name, stage in STAGES:
-        path = fresh_path(spark, name.replace(" ", "-"))
-        stage(spark, docs, data_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    usual = spark.conf.get(_BATCH_SETTING)
+    try:
+        for name, stage in STAGES:
+            path = fresh_path(spark, name.replace(" ", "-"))
+            stage(spark, docs, data_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
+    finally:
+        spark.conf.set(_BATCH_SETTING, usual)
     return docs
