@@ -10,7 +10,7 @@ import regex
 from depotline.llm.vocabulary import SPLIT_PATTERN
 
 # New encodings of words and of pre-tokens after which those that went unused since the last time are forgotten.
-CACHED = 100_000
+CACHED = 250_000
 # Longer words and pre-tokens are encoded anew each time, so that what is kept stays small.
 CACHED_CHARS = 100
 _ENDS = (".", ",", ";", ":", "!", "?")
