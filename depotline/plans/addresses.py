@@ -5,10 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotline.functions.text import classify_location, strip_ws, title_case
+from depotline.functions.text import WHITESPACE_CLASS, classify_location, strip_ws, title_case
 from depotline.sources.tables import SourceTables, open_sources
 
 
+def _country_keys(src: SourceTables) -> DataFrame:
+    """Each country once under its lower-cased id and once under its lower-cased name (once when equal)."""
+    return src.codes("countries").select(
+        F.explode(F.array_distinct(F.array(F.lower(F.col("id")), F.lower(F.col("name"))))).alias("__ckey"),
+        F.col("id").alias("__cid"),
+    ).where(F.col("__ckey").isNotNull())
+
+
 def resolve_province(df: DataFrame, src: SourceTables, country: Column, province: Column, prefix: str = "") -> DataFrame:
     """Add ``province_iso``, ``province_name``, ``country_iso`` and ``country_name`` (with ``prefix``).
 
@@ -20,12 +28,7 @@ def resolve_province(df: DataFrame, src: SourceTables, country: Column, province
     ``countries`` row gives the country name. Unresolved parts are NULL. Every
     lookup is a small broadcast list, so rows stay where they are.
     """
-    countries = src.codes("countries")
-    # Each country once under its lower-cased id and once under its lower-cased name (once when equal).
-    country_keys = countries.select(
-        F.explode(F.array_distinct(F.array(F.lower(F.col("id")), F.lower(F.col("name"))))).alias("__ckey"),
-        F.col("id").alias("__cid"),
-    ).where(F.col("__ckey").isNotNull())
+    country_keys = _country_keys(src)
     aliases = src.codes("province_aliases").select(
         F.col("id").alias("__akey"), F.col("parent_id").alias("__acountry"), F.col("name").alias("__aiso")
     )
@@ -59,6 +62,38 @@ def province_resolution(src: SourceTables) -> DataFrame:
     return out.select("id", "province_iso", "province_name", "country_iso", "country_name")
 
 
+def address_province_from_postal_code(src: SourceTables) -> DataFrame:
+    """The likely province of addresses that name their country but no known province.
+
+    It is the most frequent province among addresses of the same country whose
+    postal code begins like this one; the longest beginning that any of them
+    shares counts. Known codes are counted per beginning once, and each distinct
+    open code is looked up once, so neither a large town nor a common code is gathered.
+    """
+    code = F.regexp_replace(F.upper("postal_code"), f"[{WHITESPACE_CLASS}]+", "")
+    a = src.addresses.select("id", "country", "province", code.alias("code"))
+    a = resolve_province(a, src, F.col("country"), F.col("province")).withColumn("__ctext", F.lower(strip_ws("country")))
+    a = a.join(_country_keys(src), F.col("__ctext") == F.col("__ckey"), "left").select("id", "code", "province_iso", F.col("__cid").alias("of"))
+
+    beginnings = F.explode(F.transform(F.sequence(F.lit(1), F.char_length("code")), lambda size: F.substring("code", F.lit(1), size))).alias("prefix")
+    coded = F.col("code") != ""
+    counts = a.where(coded & F.col("province_iso").isNotNull()).groupBy("of", "code", "province_iso").count()
+    counts = counts.select("of", "province_iso", "count", beginnings).groupBy("of", "prefix", "province_iso").agg(F.sum("count").alias("n"))
+    # The smallest of (-n, code): the most frequent province, ties in text order.
+    known = counts.groupBy("of", "prefix").agg(F.sum("n").alias("known"), F.min(F.struct((-F.col("n")).alias("less"), "province_iso")).alias("best"))
+
+    missing = a.where(F.col("province_iso").isNull() & F.col("of").isNotNull()).select("id", "of", "code")
+    codes = missing.where(coded).select("of", "code").distinct().select("of", "code", beginnings).join(known, ["of", "prefix"])
+    found = codes.groupBy("of", "code").agg(F.max(F.struct(F.char_length("prefix").alias("size"), "prefix", "known", "best")).alias("hit"))
+    return missing.join(found, ["of", "code"], "left").select(
+        "id",
+        F.col("hit.prefix").alias("postal_prefix"),
+        F.coalesce("hit.known", F.lit(0)).cast("long").alias("known_addresses"),
+        F.col("hit.best.province_iso").alias("province_iso"),
+        (-F.col("hit.best.less") / F.col("hit.known")).alias("share"),
+    )
+
+
 def address_title_case(src: SourceTables) -> DataFrame:
     """City, province and country title-cased and postal code upper-cased, for every address row."""
     a = src.addresses
@@ -81,6 +116,10 @@ def province_resolution_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return province_resolution(open_sources(spark, data_dir))
 
 
+def address_province_from_postal_code_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return address_province_from_postal_code(open_sources(spark, data_dir))
+
+
 def address_title_case_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return address_title_case(open_sources(spark, data_dir))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from depotline.functions.text import WHITESPACE_CLASS
 from depotline.plans.sql_expr import (
     LENIENT,
     STRICT,
@@ -145,3 +146,19 @@ LEFT JOIN ({APPOINTMENT_ADDRESSES_SQL}) d ON d.appointment_id = h.id
 
 APPOINTMENTS_MART_BUILD_SQL = appointments_mart_sql("2023-03-01")
 APPOINTMENTS_MART_ALL_SQL = appointments_mart_sql(None)
+
+# Every open address is compared with every known one, letter by letter of its postal code.
+ADDRESS_PROVINCE_FROM_POSTAL_CODE_SQL = f"""
+WITH a AS (SELECT ad.id, r_al.name AS iso, r_ck.cid AS c, regexp_replace(upper(ad.postal_code), '[{WHITESPACE_CLASS}]+', '', 'g') AS code
+           FROM addresses ad {province_joins('ad.country', 'ad.province')}),
+     missing AS (SELECT * FROM a WHERE iso IS NULL AND c IS NOT NULL),
+     shared AS (SELECT o.id, left(o.code, n.size) AS prefix, k.iso, count(*) AS found
+                FROM missing o JOIN (SELECT unnest(generate_series(1, 60)) AS size) n ON n.size <= length(o.code)
+                JOIN a k ON k.c = o.c AND k.iso IS NOT NULL AND starts_with(k.code, left(o.code, n.size)) GROUP BY ALL),
+     longest AS (SELECT * FROM shared QUALIFY length(prefix) = max(length(prefix)) OVER (PARTITION BY id)),
+     best AS (SELECT *, sum(found) OVER (PARTITION BY id) AS known FROM longest
+              QUALIFY row_number() OVER (PARTITION BY id ORDER BY found DESC, iso) = 1)
+SELECT m.id, b.prefix AS postal_prefix, CAST(coalesce(b.known, 0) AS BIGINT) AS known_addresses, b.iso AS province_iso,
+       CAST(b.found / b.known AS DOUBLE) AS share
+FROM missing m LEFT JOIN best b ON b.id = m.id
+"""

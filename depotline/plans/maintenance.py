@@ -286,19 +286,32 @@ def refresh_orders_from_children(spark: SparkSession, data_dir: str, path: str,
 def orders_of_changed_children(src: SourceTables, day: dt.date) -> DataFrame:
     """Distinct ids of the orders that a recently replicated item, customer or address belongs to."""
     recent = synced_since(day)
-    customers = src.customers.where(recent).select(F.col("id").alias("fulfillment_customer_id")).distinct()
-    places = src.addresses.where(recent).select("id").distinct()
-    visits = src.appointments.where(F.col("source_type") == F.lit(ORDER_SOURCE_TYPE)).select(F.col("source_id").alias("order"), "location_id")
+    return orders_of_children(
+        src, src.order_items.where(recent).select("fulfillment_order_id"), src.customers.where(recent).select("id"), src.addresses.where(recent).select("id")
+    )
+
+
+def orders_of_children(src: SourceTables, of_items: DataFrame, customers: DataFrame, places: DataFrame) -> DataFrame:
+    """Distinct ids of the orders in ``of_items``, of these customers, and shipped to or picked up at these addresses."""
+    customers, places = customers.toDF("key").distinct(), places.toDF("key").distinct()
+    visits = src.appointments.where(F.col("source_type") == F.lit(ORDER_SOURCE_TYPE)).select(F.col("source_id").alias("id"), F.col("location_id").alias("key"))
     found = [
-        src.order_items.where(recent).select("fulfillment_order_id"),
-        src.orders.select("id", "fulfillment_customer_id").join(customers, "fulfillment_customer_id", "left_semi").select("id"),
-        src.orders.select("id", "fulfillment_customer_address_id")
-        .join(places.withColumnRenamed("id", "fulfillment_customer_address_id"), "fulfillment_customer_address_id", "left_semi").select("id"),
-        visits.join(places.withColumnRenamed("id", "location_id"), "location_id", "left_semi").select("order"),
+        of_items,
+        src.orders.select("id", F.col("fulfillment_customer_id").alias("key")).join(customers, "key", "left_semi").select("id"),
+        src.orders.select("id", F.col("fulfillment_customer_address_id").alias("key")).join(places, "key", "left_semi").select("id"),
+        visits.join(places, "key", "left_semi").select("id"),
     ]
     return reduce(DataFrame.union, found).toDF("id").distinct()
 
 
+def shipments_of_parts(src: SourceTables, records: DataFrame, packages: DataFrame) -> DataFrame:
+    """Ids of the shipments that these carrier records or packages belong to."""
+    carrier = F.when(F.col("shipping_method_type") == F.lit(CARRIER_METHOD), F.col("shipping_method_id")).alias("key")
+    items = src.packages.join(packages.toDF("id"), "id", "left_semi").select(F.explode("shipment_item_ids").alias("id")).distinct()
+    by_record = src.shipments.select("id", carrier).join(records.toDF("key"), "key", "left_semi").select("id")
+    return by_record.union(src.shipment_items.join(items, "id", "left_semi").select("logistics_shipment_id"))
+
+
 def replay_orders_refresh(spark: SparkSession, data_dir: str, path: str, first_day: dt.date, last_day: dt.date) -> None:
     """Backfill the orders table at ``path`` by running its refresh for every day in order."""
     for day in range((last_day - first_day).days + 1):

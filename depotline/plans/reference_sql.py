@@ -25,6 +25,7 @@ REFERENCE_SQL: dict[str, str] = {
     "order_number_collisions": orders_sql.ORDER_NUMBER_COLLISIONS_SQL,
     "location_type_classify": orders_sql.LOCATION_TYPE_CLASSIFY_SQL,
     "province_resolution": appointments_sql.PROVINCE_RESOLUTION_SQL,
+    "address_province_from_postal_code": appointments_sql.ADDRESS_PROVINCE_FROM_POSTAL_CODE_SQL,
     "address_title_case": appointments_sql.ADDRESS_TITLE_CASE_SQL,
     "appointment_labels": appointments_sql.APPOINTMENT_LABELS_SQL,
     "appointment_header": appointments_sql.APPOINTMENT_HEADER_SQL,
@@ -65,6 +66,7 @@ REFERENCE_SQL: dict[str, str] = {
     "orders_mart_refresh_from_children": orders_sql.ORDERS_MART_ALL_SQL,
     "orders_mart_stream": orders_sql.ORDERS_MART_ALL_SQL,
     "appointments_mart_stream": appointments_sql.APPOINTMENTS_MART_ALL_SQL,
+    "shipments_mart_stream": shipments_sql.SHIPMENTS_MART_ALL_SQL,
     "ticket_order_mapping_stream": tickets_sql.TICKET_ORDER_MAPPING_BUILD_SQL,
     "orders_mart_refresh": orders_sql.ORDERS_MART_ALL_SQL,
     "appointments_mart_refresh": appointments_sql.APPOINTMENTS_MART_ALL_SQL,

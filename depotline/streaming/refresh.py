@@ -12,6 +12,9 @@ stored table itself.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
@@ -20,12 +23,14 @@ from depotline.functions.times import month_of
 from depotline.operators.liveness import dead_keys
 from depotline.operators.maintain import refresh_stored_table
 from depotline.plans.appointments import APPOINTMENTS_MART_COLUMNS, appointments_mart
+from depotline.plans.maintenance import orders_of_children, shipments_of_parts
 from depotline.plans.orders import ORDERS_MART_COLUMNS, orders_mart
+from depotline.plans.shipments import SHIPMENTS_MART_COLUMNS, shipments_mart
 from depotline.plans.tickets import MAPPING_COLUMNS, ticket_order_mapping_with_month
 from depotline.session import fresh_path
 from depotline.sources.schemas import SOURCE_SCHEMAS
 from depotline.sources.sinks import read_table
-from depotline.sources.tables import open_sources
+from depotline.sources.tables import SourceTables, open_sources
 
 PARTITION = "month"
 
@@ -139,6 +144,79 @@ def stream_ticket_mapping(
     return _run(writer.option("checkpointLocation", checkpoint_path), available_now)
 
 
+# Streamed tables and the column that names the changed row, or the parent it belongs to.
+ORDER_PARTS = {"fulfillment_orders": "id", "fulfillment_order_items": "fulfillment_order_id", "fulfillment_customers": "id", "addresses": "id"}
+SHIPMENT_PARTS = {"logistics_shipments": "id", "shipment_items": "logistics_shipment_id", "carrier_shipments": "id", "shipment_packages": "id"}
+
+
+def read_changed_keys(spark: SparkSession, data_dir: str, parts: dict[str, str], max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streams of several tables merged into one stream of (table, key), with one checkpoint for all of them."""
+    streams = [
+        read_change_stream(spark, data_dir, table, max_files_per_trigger).select(F.lit(table).alias("table"), F.col(column).alias("key"))
+        for table, column in parts.items()
+    ]
+    return reduce(DataFrame.union, streams)
+
+
+def stream_orders_with_parts(
+    spark: SparkSession, data_dir: str, table_path: str, checkpoint_path: str, available_now: bool = True, max_files_per_trigger: int | None = None
+) -> StreamingQuery:
+    """Keep the orders table current from the streams of orders, items, customers and addresses together.
+
+    A change to a part alone rebuilds the orders that it belongs to. An order that
+    no longer qualifies loses its row.
+    """
+    def rebuild(src: SourceTables, changed: Callable[[str], DataFrame]) -> None:
+        parts = orders_of_children(src, changed("fulfillment_order_items"), changed("fulfillment_customers"), changed("addresses"))
+        ids = _stored_ids(parts.union(changed("fulfillment_orders")))
+        rows = latest_per_key(src.orders.join(ids, "id", "left_semi"))
+        refresh_stored_table(spark, table_path, orders_mart(src, None, orders=rows), ["id"], PARTITION, month_of("created_at"), dead_keys=ids, unique=True)
+
+    return _stream_parts(spark, data_dir, ORDER_PARTS, rebuild, checkpoint_path, available_now, max_files_per_trigger)
+
+
+def stream_shipments_table(
+    spark: SparkSession, data_dir: str, table_path: str, checkpoint_path: str, available_now: bool = True, max_files_per_trigger: int | None = None
+) -> StreamingQuery:
+    """Keep the shipments table current from the streams of shipments, their items, carrier records and packages together."""
+    def rebuild(src: SourceTables, changed: Callable[[str], DataFrame]) -> None:
+        parts = shipments_of_parts(src, changed("carrier_shipments"), changed("shipment_packages"))
+        ids = _stored_ids(parts.union(changed("logistics_shipments")).union(changed("shipment_items")))
+        rows = latest_per_key(src.shipments.join(ids, "id", "left_semi"))
+        refresh_stored_table(spark, table_path, shipments_mart(src, None, shipments=rows), ["id"], PARTITION, month_of("shipped_at"), dead_keys=ids, unique=True)
+
+    return _stream_parts(spark, data_dir, SHIPMENT_PARTS, rebuild, checkpoint_path, available_now, max_files_per_trigger)
+
+
+def _stored_ids(ids: DataFrame) -> DataFrame:
+    """The distinct ids as a written table, which every step of a batch reads."""
+    path = fresh_path(ids.sparkSession, "changed-parents")
+    ids.toDF("id").where("id is not null").distinct().write.parquet(path)
+    return read_table(ids.sparkSession, path, ids.toDF("id").schema)
+
+
+def _stream_parts(
+    spark: SparkSession, data_dir: str, parts: dict[str, str], rebuild: Callable, checkpoint_path: str, available_now: bool, max_files_per_trigger: int | None
+) -> StreamingQuery:
+    def apply(batch: DataFrame, epoch_id: int) -> None:
+        keys = batch.distinct().persist()
+        try:
+            # The tables are listed anew, so each batch sees the files of its time.
+            rebuild(open_sources(spark, data_dir), lambda table: keys.where(F.col("table") == F.lit(table)).select("key"))
+        finally:
+            keys.unpersist()
+
+    writer = read_changed_keys(spark, data_dir, parts, max_files_per_trigger).writeStream.foreachBatch(apply)
+    return _run(writer.option("checkpointLocation", checkpoint_path), available_now)
+
+
+def shipments_mart_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the shipments stream over everything available and return the resulting table."""
+    table = fresh_path(spark, "shipments_mart")
+    stream_shipments_table(spark, data_dir, table, fresh_path(spark, "shipments_stream_checkpoint"))
+    return read_table(spark, table).select(*SHIPMENTS_MART_COLUMNS)
+
+
 def orders_mart_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the orders stream over everything available and return the resulting table."""
     table = fresh_path(spark, "orders_mart")

@@ -38,6 +38,8 @@ CASES = {
     "order_number_collisions": (orders.order_number_collisions_job, orders_sql.ORDER_NUMBER_COLLISIONS_SQL),
     "location_type_classify": (addresses.location_type_classify_job, orders_sql.LOCATION_TYPE_CLASSIFY_SQL),
     "province_resolution": (addresses.province_resolution_job, appointments_sql.PROVINCE_RESOLUTION_SQL),
+    "address_province_from_postal_code": (
+        addresses.address_province_from_postal_code_job, appointments_sql.ADDRESS_PROVINCE_FROM_POSTAL_CODE_SQL),
     "address_title_case": (addresses.address_title_case_job, appointments_sql.ADDRESS_TITLE_CASE_SQL),
     "appointment_labels": (appointments.appointment_labels_job, appointments_sql.APPOINTMENT_LABELS_SQL),
     "appointment_header": (appointments.appointment_header_job, appointments_sql.APPOINTMENT_HEADER_SQL),

@@ -9,6 +9,7 @@ import pytest
 from depotline.plans import maintenance
 from depotline.plans.appointments_sql import APPOINTMENTS_MART_ALL_SQL
 from depotline.plans.orders_sql import ORDERS_MART_ALL_SQL
+from depotline.plans.shipments_sql import SHIPMENTS_MART_ALL_SQL
 from depotline.plans.tickets_sql import TICKET_ORDER_MAPPING_BUILD_SQL
 from depotline.session import fresh_path
 from depotline.sources.sinks import read_table
@@ -119,3 +120,26 @@ def test_continuous_ticket_stream_can_be_drained_and_stopped(spark, split_folder
     finally:
         query.stop()
     _check(spark, source, read_table(spark, table).select("ticket_id", "fulfillment_orders_id"), TICKET_ORDER_MAPPING_BUILD_SQL)
+
+
+@pytest.mark.parametrize(
+    ("late", "stream", "columns", "sql"),
+    [
+        ("fulfillment_order_items", streaming.stream_orders_with_parts, maintenance.ORDERS_MART_COLUMNS, ORDERS_MART_ALL_SQL),
+        ("carrier_shipments", streaming.stream_shipments_table, maintenance.SHIPMENTS_MART_COLUMNS, SHIPMENTS_MART_ALL_SQL),
+    ],
+)
+def test_parts_that_arrive_alone_update_their_parents(spark, late, stream, columns, sql):
+    source = f"{data_root()}/sf0.01"
+    folder = fresh_path(spark, "arriving_parts")
+    for t in TABLES:
+        rows = spark.read.parquet(f"{source}/{t}.parquet")
+        (rows.where("id % 3 != 0") if t == late else rows).write.parquet(f"{folder}/{t}.parquet")
+    table, checkpoint = fresh_path(spark, "mart"), fresh_path(spark, "ck")
+    stream(spark, folder, table, checkpoint)
+    first = spark_rows(read_table(spark, table).select(*columns))
+    spark.read.parquet(f"{source}/{late}.parquet").where("id % 3 = 0").write.mode("append").parquet(f"{folder}/{late}.parquet")
+    stream(spark, folder, table, checkpoint)
+    final = read_table(spark, table).select(*columns)
+    assert spark_rows(final) != first
+    _check(spark, source, final, sql)
