@@ -7,7 +7,7 @@ checked against the full build they must equal.
 
 from __future__ import annotations
 
-from depotline.plans import appointments_sql, maintenance_sql, orders_sql, reports_sql, service_sql, shipments_sql, tickets_sql
+from depotline.plans import appointments_sql, maintenance_sql, operations_sql, orders_sql, reports_sql, service_sql, shipments_sql, tickets_sql
 
 REFERENCE_SQL: dict[str, str] = {
     "live_order_items_with_status": orders_sql.LIVE_ORDER_ITEMS_WITH_STATUS_SQL,
@@ -57,6 +57,9 @@ REFERENCE_SQL: dict[str, str] = {
     "order_timeline": service_sql.ORDER_TIMELINE_SQL,
     "support_contact_rates": service_sql.SUPPORT_CONTACT_RATES_SQL,
     "unshipped_backlog_by_product": service_sql.UNSHIPPED_BACKLOG_BY_PRODUCT_SQL,
+    "order_lead_times": operations_sql.ORDER_LEAD_TIMES_SQL,
+    "carrier_scorecard": operations_sql.CARRIER_SCORECARD_SQL,
+    "peak_crews_by_area": operations_sql.PEAK_CREWS_BY_AREA_SQL,
     "orders_mart_build": orders_sql.ORDERS_MART_BUILD_SQL,
     "appointments_mart_build": appointments_sql.APPOINTMENTS_MART_BUILD_SQL,
     "shipments_mart_build": shipments_sql.SHIPMENTS_MART_BUILD_SQL,

@@ -9,6 +9,8 @@ from depotline.plans import (
     appointments,
     appointments_sql,
     maintenance,
+    operations,
+    operations_sql,
     orders,
     orders_sql,
     reports,
@@ -73,6 +75,9 @@ CASES = {
     "order_timeline": (service.order_timeline_job, service_sql.ORDER_TIMELINE_SQL),
     "support_contact_rates": (service.support_contact_rates_job, service_sql.SUPPORT_CONTACT_RATES_SQL),
     "unshipped_backlog_by_product": (service.unshipped_backlog_by_product_job, service_sql.UNSHIPPED_BACKLOG_BY_PRODUCT_SQL),
+    "order_lead_times": (operations.order_lead_times_job, operations_sql.ORDER_LEAD_TIMES_SQL),
+    "carrier_scorecard": (operations.carrier_scorecard_job, operations_sql.CARRIER_SCORECARD_SQL),
+    "peak_crews_by_area": (operations.peak_crews_by_area_job, operations_sql.PEAK_CREWS_BY_AREA_SQL),
     "orders_mart_build": (maintenance.orders_mart_build, orders_sql.ORDERS_MART_BUILD_SQL),
     "appointments_mart_build": (maintenance.appointments_mart_build, appointments_sql.APPOINTMENTS_MART_BUILD_SQL),
     "shipments_mart_build": (maintenance.shipments_mart_build, shipments_sql.SHIPMENTS_MART_BUILD_SQL),
