@@ -2,8 +2,10 @@
 
 A page is cut into its leaf blocks of text. The network reads them in page
 order, each as hashed features of its tag path and of its words, and labels
-every block with the whole page in view. It is trained on practice pages: the
-corpus's own blocks of text, laid out anew with known parts.
+every block with the whole page in view. It learns from pages that name their parts (article, menu,
+footer, comments): the names are hidden from it in most of them, so that it also
+knows such parts by their words, links and places where names tell nothing.
+Practice pages, the corpus's own blocks laid out anew, add layouts it hasn't.
 """
 
 from __future__ import annotations
@@ -11,15 +13,19 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PATH_SLOTS, WORD_SLOTS, HIDDEN = 512, 64, 24
+PATH_SLOTS, WORD_SLOTS, HIDDEN = 512, 256, 24
+# Length, how the text ends, links, the page's title, other pages with the same text, and how the block stands to its neighbours.
+SIGNS = 14
+WIDTH = PATH_SLOTS + WORD_SLOTS + SIGNS
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -31,6 +37,7 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _NAME = re.compile(r"[A-Za-z][a-z]*")
+_TITLE = re.compile(r"<title\b[^>]*>([^<]*)", re.IGNORECASE)
 # The head's end tag can be left out, and what it may hold is no text or stands in _UNREAD, so its tags bound nothing.
 _VOID = frozenset("area base br col embed head hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
@@ -44,10 +51,17 @@ _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
 
 @dataclass(slots=True)
 class Block:
-    """A leaf block: its text, and the tags, classes and ids of the elements around it."""
+    """A leaf block: its text, the tags, classes and ids of the elements around it, and its characters within links.
+
+    ``inside`` numbers those elements in page order, so that neighbours show which they share. ``ends_linked`` tells
+    whether the last words are a link.
+    """
 
     text: str
     path: tuple[str, ...]
+    linked: int = 0
+    inside: tuple[int, ...] = ()
+    ends_linked: bool = False
 
 
 def leaf_blocks(page: str | None) -> list[Block]:
@@ -59,18 +73,21 @@ def leaf_blocks(page: str | None) -> list[Block]:
     scripts, styles and text areas then reach to the end of the page.
     """
     blocks: list[Block] = []
-    opened: list[tuple[str, tuple[str, ...]]] = []
+    opened: list[tuple[str, tuple[str, ...], int]] = []
     path: tuple[str, ...] = ()
+    inside: tuple[int, ...] = ()
     parts: list[str] = []
-    unread = False
+    linked = 0
+    unread = in_link = ends_linked = False
     # For each open unread element its place in ``opened`` and what to return to at its end tag.
-    before: list[tuple[int, int, list[str], tuple[str, ...], bool]] = []
+    before: list[tuple[int, int, list[str], tuple[str, ...], tuple[int, ...], int, bool]] = []
 
     def close() -> None:
-        nonlocal unread
+        nonlocal unread, linked
         if not unread and (text := " ".join(html.unescape("".join(parts)).split())):
-            blocks.append(Block(text, path))
+            blocks.append(Block(text, path, linked, inside, ends_linked))
         parts.clear()
+        linked = 0
         unread = False
 
     def leave(at: int) -> None:
@@ -78,16 +95,22 @@ def leaf_blocks(page: str | None) -> list[Block]:
         while before and before[-1][0] >= at:
             before.pop()
 
-    for token in _TOKEN.finditer(page or ""):
+    for number, token in enumerate(_TOKEN.finditer(page or "")):
         if token["text"]:
             if not parts:
-                path = tuple(name for _, names in opened for name in names)
+                path = tuple(name for _, names, _ in opened for name in names)
+                inside = tuple(at for _, _, at in opened)
             parts.append(token["text"])
+            if token["text"].strip():
+                ends_linked = in_link
+                linked += len(token["text"].strip()) if in_link else 0
             continue
         tag = (token["tag"] or "").lower()
         if not tag:
             continue
         if tag in _INLINE:
+            if tag == "a":
+                in_link = not token["end"] and "href" in token["attributes"].lower()
             if tag == "br":
                 parts.append(" ")
             elif unread and token["end"]:
@@ -97,9 +120,9 @@ def leaf_blocks(page: str | None) -> list[Block]:
             if not token["attributes"].endswith("/"):
                 if opened and opened[-1][0] in _ENDED_BY.get(tag, ()):
                     leave(len(opened) - 1)
-                before.append((len(opened), len(blocks), parts[:], path, unread))
+                before.append((len(opened), len(blocks), parts[:], path, inside, linked, unread))
                 close()
-                opened.append((tag, ()))
+                opened.append((tag, (), number))
                 unread = True
             continue
         close()
@@ -107,29 +130,54 @@ def leaf_blocks(page: str | None) -> list[Block]:
             at = next((i for i in range(len(opened) - 1, -1, -1) if opened[i][0] == tag), None)
             if at is not None:
                 if tag in _UNREAD:
-                    _, count, parts, path, unread = next(held for held in reversed(before) if held[0] == at)
+                    _, count, parts, path, inside, linked, unread = next(held for held in reversed(before) if held[0] == at)
                     del blocks[count:]
                 leave(at)
         elif tag not in _VOID and not token["attributes"].endswith("/"):
             if opened and (opened[-1][0] == "p" or opened[-1][0] in _ENDED_BY.get(tag, ())):
                 leave(len(opened) - 1)
             names = [word.lower() for found in _ATTRIBUTE.findall(token["attributes"]) for word in _NAME.findall("".join(found))]
-            opened.append((tag, (f"<{tag}>", *names)))
+            opened.append((tag, (f"<{tag}>", *names), number))
     close()
     return blocks
 
 
-def block_features(block: Block) -> np.ndarray:
-    """Hashed tag path and hashed words of one block, its length and how its text ends."""
-    out = np.zeros(PATH_SLOTS + WORD_SLOTS + 3, dtype=np.float32)
-    for name in block.path:
-        out[zlib.crc32(name.encode()) % PATH_SLOTS] = 1
-    if block.path:
-        out[zlib.crc32(("." + block.path[-1]).encode()) % PATH_SLOTS] = 1
-    words = block.text.lower().split()
-    slots = np.bincount([zlib.crc32(word.encode()) % WORD_SLOTS for word in words], minlength=WORD_SLOTS)
-    out[PATH_SLOTS:-3] = slots / np.sqrt((slots * slots).sum()) / 4
-    out[-3:] = np.log1p(len(words)) / 5, block.text[-1] in ".!?…", 1
+def page_title(page: str | None) -> str:
+    """What the page calls itself in its head; empty if it has no title."""
+    found = _TITLE.search(page or "")
+    return " ".join(html.unescape(found[1]).split()) if found else ""
+
+
+def text_key(text: str) -> int:
+    return zlib.crc32(text.encode())
+
+
+def page_features(blocks: list[Block], title: str = "", familiar: dict[int, int] | None = None) -> np.ndarray:
+    """One row per block: its hashed tag path, its hashed words and its signs.
+
+    ``familiar`` tells by ``text_key`` on how many pages of a sample a text stands, for those on several.
+    """
+    familiar = familiar or {}
+    out = np.zeros((len(blocks), WIDTH), dtype=np.float32)
+    for row, block in zip(out, blocks, strict=True):
+        for name in block.path:
+            row[zlib.crc32(name.encode()) % PATH_SLOTS] = 1
+        if block.path:
+            row[zlib.crc32(("." + block.path[-1]).encode()) % PATH_SLOTS] = 1
+        words = block.text.lower().split()
+        slots = np.bincount([zlib.crc32(word.encode()) % WORD_SLOTS for word in words], minlength=WORD_SLOTS)
+        row[PATH_SLOTS:-SIGNS] = slots / np.sqrt((slots * slots).sum())
+        share = min(1.0, block.linked / len(block.text))
+        row[-SIGNS:-5] = (
+            np.log1p(len(words)) / 5, block.text[-1] in ".!?…", 1, share, share > 0.8, block.ends_linked,
+            len(words) > 1 and block.text in title, np.log(familiar.get(text_key(block.text), 1)) / 2, len(block.inside) / 10,
+        )
+    # How many elements end and begin between a block and the one before it, and whether they are children of one element.
+    for at, (earlier, later) in enumerate(zip(blocks, blocks[1:], strict=False), 1):
+        shared = next((i for i, (a, b) in enumerate(zip(earlier.inside, later.inside, strict=False)) if a != b), min(len(earlier.inside), len(later.inside)))
+        ended, begun = len(earlier.inside) - shared, len(later.inside) - shared
+        out[at, -5:-2] = ended / 4, begun / 4, ended <= 1 and begun <= 1
+        out[at - 1, -2:] = ended / 4, begun / 4
     return out
 
 
@@ -148,10 +196,10 @@ class BlockLabeller:
 
     def __init__(self, seed: int = 0):
         chance = np.random.default_rng(seed)
-        wide = PATH_SLOTS + WORD_SLOTS + 3
+        self.familiar: dict[int, int] = {}
         self.weights = {}
         for side in ("left", "right"):
-            self.weights[f"{side} in"] = chance.normal(0, 0.1, (wide, 4 * HIDDEN)).astype(np.float32)
+            self.weights[f"{side} in"] = chance.normal(0, 0.1, (WIDTH, 4 * HIDDEN)).astype(np.float32)
             self.weights[f"{side} state"] = chance.normal(0, 0.2, (HIDDEN, 4 * HIDDEN)).astype(np.float32)
             self.weights[f"{side} bias"] = np.repeat(np.float32([0, 1, 0, 0]), HIDDEN)
         self.weights["out"] = chance.normal(0, 0.2, (2 * HIDDEN, 1)).astype(np.float32)
@@ -255,6 +303,15 @@ def _pad(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return out, sizes
 
 
+# Names of elements by which pages tell what is main text and what isn't.
+_MAIN_NAMES = frozenset("<article> <main> article content entry main post story".split())
+_REST_NAMES = frozenset(
+    "<aside> <footer> <form> <nav> ad ads advert advertisement alert aside banner breadcrumbs comment comments consent contentinfo cookie cookies copyright"
+    " discussion foot footer form legal login menu nav navbar navigation newsletter note notice popup promo related replies share side sidebar social"
+    " sponsored subscribe talk teaser widget".split()
+)
+_HIDDEN_TAGS = frozenset("<article> <aside> <footer> <header> <main> <nav> <section>".split())
+
 _MAIN = ["article", "main", *(f"div class={x}" for x in "content post-body entry-content article-body story main-text post".split()), "section class=article", "div id=content", "div role=main"]
 _REST = [
     "nav", "header", "footer", "aside", "form", "div class=ad", "div class=ads", "div class=advert", "div class=advertisement", "div class=banner",
@@ -266,8 +323,74 @@ _REST = [
 _WRAPPERS = ["div", "div class=wrapper", "div class=page", "div id=main-wrap", "section", "div class=row", "div class=container", "div class=inner"]
 
 
-def practice_page(chance: np.random.Generator, texts: list[str]) -> tuple[str, list[bool]]:
-    """A page of known layout over texts of real pages, and whether each of its blocks is main text."""
+def named_parts(blocks: list[Block]) -> list[bool] | None:
+    """Whether each block is main text by the names around it, or None if the page doesn't name both kinds of parts."""
+    rest = [not _REST_NAMES.isdisjoint(block.path) for block in blocks]
+    main = [not other and not _MAIN_NAMES.isdisjoint(block.path) for block, other in zip(blocks, rest, strict=True)]
+    return main if any(main) and any(rest) else None
+
+
+def without_names(chance: np.random.Generator, blocks: list[Block]) -> list[Block]:
+    """The blocks of a page as if its elements had meaningless names or none."""
+    meaningless = chance.random() < 0.5
+    hidden: dict[str, tuple[str, ...]] = {}
+    for name in dict.fromkeys(name for block in blocks for name in block.path):
+        if name in _HIDDEN_TAGS:
+            hidden[name] = ("<div>",)
+        elif name.startswith("<"):
+            hidden[name] = (name,)
+        else:
+            hidden[name] = ("abcdefghijklmnopqrstuvwxyz"[chance.integers(26)],) if meaningless else ()
+    return [replace(block, path=tuple(new for name in block.path for new in hidden[name])) for block in blocks]
+
+
+def flattened(blocks: list[Block], parts: list[bool]) -> tuple[list[Block], list[bool]]:
+    """A page's blocks as if all stood side by side, those of one comment or other item run together in one paragraph."""
+    out: list[Block] = []
+    labels: list[bool] = []
+    around: tuple[int, ...] = ()
+    for block, part in zip(blocks, parts, strict=True):
+        if out and not part and not labels[-1] and len(around) > 2 and block.inside[: len(around)] == around:
+            last = out[-1]
+            out[-1] = replace(last, text=f"{last.text} {block.text}", path=("<body>", "<p>"), linked=last.linked + block.linked, ends_linked=block.ends_linked)
+        else:
+            around = block.inside
+            own = next((name for name in reversed(block.path) if name.startswith("<")), "<body>")
+            out.append(replace(block, path=("<body>", own), inside=(0, *block.inside[-1:])))
+            labels.append(part)
+    return out, labels
+
+
+def in_cells(blocks: list[Block], parts: list[bool], line_breaks: bool) -> tuple[list[Block], list[bool]]:
+    """A page's blocks as if a table laid them out, with the main text in a cell and no element of its own.
+
+    With ``line_breaks``, nothing else parts its paragraphs, so that they are one block.
+    """
+    out: list[Block] = []
+    labels: list[bool] = []
+    cell, number = ("<body>", "<table>", "<tr>", "<td>"), -1
+    for at, (block, part) in enumerate(zip(blocks, parts, strict=True)):
+        if not at or part != parts[at - 1]:
+            number -= part or not at  # what follows the main text may stand in its cell
+        if part and line_breaks and block.path[-1] == "<p>":
+            if labels and labels[-1] and out[-1].path == cell:
+                out[-1] = replace(out[-1], text=f"{out[-1].text} {block.text}", linked=out[-1].linked + block.linked, ends_linked=block.ends_linked)
+                continue
+            block = replace(block, path=cell, inside=(0, -1, number))
+        elif part:
+            block = replace(block, path=(*cell, block.path[-1]), inside=(0, -1, number, block.inside[-1]))
+        else:
+            block = replace(block, path=(*cell, *block.path[1:]), inside=(0, -1, number, *block.inside[1:]))
+        out.append(block)
+        labels.append(part)
+    return out, labels
+
+
+def practice_page(chance: np.random.Generator, texts: list[str], rest_texts: list[str] | None = None) -> tuple[str, list[bool]]:
+    """A page of known layout over texts of real pages, and whether each of its blocks is main text.
+
+    What isn't main text has its words from ``rest_texts``, if given.
+    """
     labels: list[bool] = []
     pick = lambda options: options[chance.integers(len(options))]
 
@@ -276,7 +399,7 @@ def practice_page(chance: np.random.Generator, texts: list[str]) -> tuple[str, l
 
     def leaves(tags: list[str], count: int, main: bool) -> str:
         labels.extend([main] * count)
-        return "".join(inside(pick(tags), html.escape(pick(texts))) for _ in range(count))
+        return "".join(inside(pick(tags), html.escape(pick(texts if main else rest_texts or texts))) for _ in range(count))
 
     def rest(count: int) -> str:
         parts = []
@@ -285,7 +408,7 @@ def practice_page(chance: np.random.Generator, texts: list[str]) -> tuple[str, l
             element = pick(_REST)
             if tags == [""]:  # the text stands in the element itself
                 labels.append(False)
-                parts.append(inside(element, html.escape(pick(texts))))
+                parts.append(inside(element, html.escape(pick(rest_texts or texts))))
             else:
                 parts.append(inside(element, leaves(tags, int(chance.integers(1, 7)), False)))
         return "".join(parts)
@@ -302,27 +425,49 @@ def practice_page(chance: np.random.Generator, texts: list[str]) -> tuple[str, l
     return inside("body", inside(pick(_WRAPPERS), page) if chance.random() < 0.4 else page), labels
 
 
-def train_labeller(texts: list[str], pages: int = 1_500, seed: int = 0) -> BlockLabeller:
-    """Fit a labeller on practice pages that are laid out from ``texts``."""
+def train_labeller(pages: list[tuple[list[Block], str]], practice: int = 1_200, lessons: int = 1_000, seed: int = 0) -> BlockLabeller:
+    """Fit a labeller on real pages, given as their blocks and title, and on practice pages with the same texts.
+
+    Pages that name their parts are shown ``lessons`` times in all, three times in four with the names hidden; without
+    such pages there is more practice instead.
+    """
     chance = np.random.default_rng(seed)
-    texts = sorted(texts) or ["text"]
     inputs, labels = [], []
-    for _ in range(pages):
-        page, truth = practice_page(chance, texts)
-        inputs.append(np.array([block_features(block) for block in leaf_blocks(page)]))
+    on_pages = Counter(key for blocks, _ in pages for key in {text_key(block.text) for block in blocks})
+    familiar = {key: count for key, count in on_pages.items() if count > 1}
+    named = [(blocks, title, parts) for blocks, title in pages if (parts := named_parts(blocks))]
+    for at in range(lessons if named else 0):
+        blocks, title, parts = named[at % len(named)]
+        if chance.random() < 0.75:
+            blocks = without_names(chance, blocks)
+        layout = chance.random()
+        if layout < 0.2:
+            blocks, parts = flattened(blocks, parts)
+        elif layout < 0.45:
+            blocks, parts = in_cells(blocks, parts, line_breaks=chance.random() < 0.5)
+        inputs.append(page_features(blocks, title if chance.random() < 0.8 else "", familiar))
+        labels.append(np.array(parts, dtype=np.float32))
+    texts = sorted({block.text for blocks, _ in pages for block in blocks}) or ["text"]
+    main = sorted({block.text for blocks, _, parts in named for block, is_main in zip(blocks, parts, strict=True) if is_main})
+    rest = sorted({block.text for blocks, _, parts in named for block, is_main in zip(blocks, parts, strict=True) if not is_main})
+    for _ in range(practice if named else practice + lessons):
+        # Half of the pages say anything anywhere, so that telling names count whatever the words are.
+        page, truth = practice_page(chance, main, rest) if named and chance.random() < 0.5 else practice_page(chance, texts)
+        inputs.append(page_features(leaf_blocks(page), familiar=familiar))
         labels.append(np.array(truth, dtype=np.float32))
     labeller = BlockLabeller(seed)
+    labeller.familiar = familiar
     labeller.fit(inputs, labels, seed=seed)
     return labeller
 
 
-def learn_from_pages(pages: DataFrame, sample_pages: int = 200) -> BlockLabeller:
-    """Train a labeller on all texts of the pages whose html hashes lowest, at most so many pages."""
+def learn_from_pages(pages: DataFrame, sample_pages: int = 400) -> BlockLabeller:
+    """Train a labeller on the whole pages whose html hashes lowest, at most so many."""
     place = F.xxhash64("html")
     # Only hashes are sorted; whole pages are read for those chosen, one of each.
     chosen = [row[0] for row in pages.where("html != ''").select(place.alias("place")).orderBy("place").limit(sample_pages).collect()]
-    sample = pages.where(place.isin(chosen)).groupBy(place).agg(F.min("html").alias("html"))
-    return train_labeller(list({block.text for row in sample.toLocalIterator() for block in leaf_blocks(row["html"])}))
+    sample = pages.where(place.isin(chosen)).groupBy(place.alias("place")).agg(F.min("html").alias("html")).orderBy("place")
+    return train_labeller([(leaf_blocks(row["html"]), page_title(row["html"])) for row in sample.toLocalIterator()])
 
 
 def main_text(pages: DataFrame, column: Column, labeller: BlockLabeller) -> Column:
@@ -334,8 +479,9 @@ def main_text(pages: DataFrame, column: Column, labeller: BlockLabeller) -> Colu
         for column in columns:
             texts: list[str] = []
             for at in range(0, len(column), 500):
-                blocks = [leaf_blocks(page) for page in column[at : at + 500].to_pylist()]
-                chances = sent.value.predict([np.array([block_features(block) for block in page]) for page in blocks])
+                read = column[at : at + 500].to_pylist()
+                blocks = [leaf_blocks(page) for page in read]
+                chances = sent.value.predict([page_features(found, page_title(page), sent.value.familiar) for found, page in zip(blocks, read, strict=True)])
                 texts += ["\n".join(b.text for b, main in zip(page, found >= 0.5, strict=True) if main) for page, found in zip(blocks, chances, strict=True)]
             yield pa.array(texts, pa.string())
 

@@ -52,6 +52,13 @@ def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.withColumn("text", text).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
 
 
+def site_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page of many sites, whatever their layouts; NULL where a page wasn't fetched."""
+    pages = spark.read.schema("page_id long, url string, html string").parquet(f"{data_dir}/site_pages.parquet")
+    text = html_text.main_text(pages, F.col("html"), html_text.learn_from_pages(pages))
+    return pages.select("page_id", F.when(F.col("html").isNotNull(), text).alias("text"))
+
+
 def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learned from the labelled documents that aren't held out."""
     docs = documents(spark, data_dir).select("doc_id", "text", "lang", in_fold(5, 0).alias("held_out"))
