@@ -61,8 +61,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS)
 
     Per row: doc_id, evidence (the text's own chance of being good), host_rate,
     path_rate, quality (the combined chance) and keep (quality is at least one
-    half). Every document counts towards its host and path, by its label where
-    it has one and by its evidence otherwise. Conflicting labels of one document
+    half). The rates are those of the other documents of its host and path, each
+    counted by its label where it has one and by its evidence otherwise, so that
+    no document confirms itself. Conflicting labels of one document
     are averaged. NULL hosts and paths are groups of their own, and a NULL text
     is empty. With labels of one kind only, all evidence is one half.
     """
@@ -92,13 +93,13 @@ def score_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS)
     paths = scored.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("good").alias("good"))
     hosts = paths.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good"))
     overall, host_weight = _prior(hosts.select(F.col("host_n").alias("n"), F.col("host_good").alias("good"), F.lit(None).alias("centre")))
-    hosts = hosts.withColumn("host_rate", _shrunk("host_good", "host_n", F.lit(overall), host_weight))
     paths = paths.join(hosts, "host")
     _, path_weight = _prior(paths.select("n", "good", (F.col("host_good") / F.col("host_n")).alias("centre")))
-    paths = paths.withColumn("path_rate", _shrunk("good", "n", F.col("host_rate"), path_weight))
 
     chance = _log_odds(F.col("evidence")) + _log_odds(F.col("path_rate")) - float(np.log(overall / (1 - overall)))
-    combined = scored.drop("good").join(paths.select("host", "path", "host_rate", "path_rate"), ["host", "path"])
+    combined = scored.withColumnRenamed("good", "own").join(paths, ["host", "path"])
+    combined = combined.withColumn("host_rate", _rate_of_others("host_good", "host_n", F.lit(overall), host_weight))
+    combined = combined.withColumn("path_rate", _rate_of_others("good", "n", F.col("host_rate"), path_weight))
     return combined.withColumn("quality", 1 / (1 + F.exp(-chance))).select(
         "doc_id", "evidence", "host_rate", "path_rate", "quality", (F.col("quality") >= 0.5).alias("keep")
     )
@@ -109,8 +110,9 @@ def _group_key(name: str) -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col(name)), F.lit(""))
 
 
-def _shrunk(good: str, n: str, prior: Column, weight: float) -> Column:
-    return (F.col(good) + prior * weight) / (F.col(n) + weight)
+def _rate_of_others(good: str, n: str, prior: Column, weight: float) -> Column:
+    """A group's rate without the row's own part, drawn towards ``prior`` the more the smaller the group is."""
+    return (F.col(good) - F.col("own") + prior * weight) / (F.col(n) - 1 + weight)
 
 
 def _log_odds(chance: Column) -> Column:

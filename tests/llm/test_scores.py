@@ -109,3 +109,39 @@ def test_quality_is_learned_from_labelled_documents(spark):
     judged = found.join(labels.where("doc_id % 3 = 0").selectExpr("doc_id", "quality as label"), "doc_id")
     right, total = judged.selectExpr("sum(int(keep = (label = 1)))", "count(*)").first()
     assert right >= 0.97 * total
+
+
+def test_quality_equals_rates_of_the_other_documents(spark):
+    # Texts made up for the test; very long, repeated and missing ones among them.
+    hosts = ["a", "a", "a", "b", "b", None, "c"]
+    rows = [(i, [None, "", "Fine words, well put. " * (i % 5 + 1), "BUY!!! $$$ " * 3, "word " * 40_000][i % 5], hosts[i % 7], ["x", "y", None][i % 3]) for i in range(60)]
+    rows += rows[:3]
+    labelled = {i: i % 5 == 2 for i in range(0, 60, 2)}
+    docs = spark.createDataFrame(rows, "doc_id long, text string, host string, path string")
+    labels = spark.createDataFrame([(i, int(good)) for i, good in labelled.items()], "doc_id long, quality long")
+    found = quality.score_quality(docs, labels).collect()
+    assert sorted(row.doc_id for row in found) == sorted(row[0] for row in rows)
+
+    evidence = {row.doc_id: row.evidence for row in found}
+    own = {i: float(labelled[i]) if i in labelled else evidence[i] for i in evidence}
+
+    def weight(groups, centre):
+        """How many documents a group's expected rate counts for, by the method of moments."""
+        n = sum(map(len, groups))
+        spread = sum(len(group) * (sum(group) / len(group) - at) ** 2 for group, at in zip(groups, centre, strict=True))
+        between = (spread - (len(groups) - 1) * overall * (1 - overall)) / max(1.0, n - sum(len(group) ** 2 for group in groups) / n)
+        return min(1e4, max(1.0, overall * (1 - overall) / max(between, 1e-9) - 1))
+
+    overall = (sum(own[row[0]] for row in rows) + 0.5) / (len(rows) + 1)
+    by_host = {host: [own[r[0]] for r in rows if r[2] == host] for host in {r[2] for r in rows}}
+    by_path = {key: [own[r[0]] for r in rows if r[2:] == key] for key in {r[2:] for r in rows}}
+    host_weight = weight(list(by_host.values()), [overall] * len(by_host))
+    path_weight = weight(list(by_path.values()), [sum(by_host[host]) / len(by_host[host]) for host, _ in by_path])
+    odds = lambda chance: math.log(chance / (1 - chance))
+    places = {row[0]: row[2:] for row in rows}
+    for row in found:
+        host, section = by_host[places[row.doc_id][0]], by_path[places[row.doc_id]]
+        host_rate = (sum(host) - own[row.doc_id] + overall * host_weight) / (len(host) - 1 + host_weight)
+        path_rate = (sum(section) - own[row.doc_id] + host_rate * path_weight) / (len(section) - 1 + path_weight)
+        assert (row.host_rate, row.path_rate) == pytest.approx((host_rate, path_rate))
+        assert odds(row.quality) == pytest.approx(odds(min(max(row.evidence, 1e-6), 1 - 1e-6)) + odds(path_rate) - odds(overall), abs=1e-6)
