@@ -12,6 +12,9 @@ WHITESPACE_CLASS = (
     r"\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 )
 
+# The same characters as plain text.
+WHITESPACE = "\t\n\x0b\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
+
 # Characters after which title-casing starts a new word, besides white space.
 TITLE_CASE_PUNCTUATION = r"\-./_,():;"
 
@@ -25,7 +28,8 @@ def col_of(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space of any kind (tabs, newlines, Unicode spaces)."""
-    return F.regexp_replace(col_of(c), f"^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+$", "")
+    # Looks at both ends only; a pattern would be tried at every character of a long text.
+    return F.btrim(col_of(c), F.lit(WHITESPACE))
 
 
 def title_case(c: Column | str) -> Column:

@@ -17,17 +17,25 @@ def nest_sorted(df: DataFrame, key: str | list[str], element: Column, name: str)
     return df.groupBy(*keys).agg(F.sort_array(F.collect_list(element)).alias(name))
 
 
+def without_copies(df: DataFrame, name: str, key: str) -> DataFrame:
+    """``df`` whose sorted array ``name`` holds each ``key``, the first field of its structs, once."""
+    follows = lambda item, at: (at > 0) & F.get(F.col(name), at - 1)[key].eqNullSafe(item[key])
+    return df.withColumn(name, F.filter(name, lambda item, at: ~follows(item, at)))
+
+
 def rank_in_group(df: DataFrame, group: str, order: str, name: str = "position") -> DataFrame:
     """Distinct (group, id) rows numbered by id within their group from 1, in one window per group.
 
-    One hash exchange on the group serves both the removal of copies and the
-    window, so a whole group is numbered in one task. Use it where the result
-    holds each group in one row anyway (a nested array per group); otherwise
-    ``rank_ids_in_group`` spreads a large group over many tasks.
+    The window that numbers the ids also finds the copies, which follow each other
+    in it, so rows already dealt by the group aren't moved again. A whole group is
+    numbered in one task. Use it where the result holds each group in one row
+    anyway (a nested array per group); otherwise ``rank_ids_in_group`` spreads a
+    large group over many tasks.
     """
-    distinct = df.repartition(group).dropDuplicates([group, order])
     w = Window.partitionBy(group).orderBy(F.col(order).asc_nulls_first())
-    return distinct.withColumn(name, F.row_number().over(w).cast("long"))
+    is_copy = (F.row_number().over(w) > 1) & F.lag(order).over(w).eqNullSafe(F.col(order))
+    ranked = df.withColumns({name: F.dense_rank().over(w).cast("long"), "__is_copy": is_copy})
+    return ranked.where(~F.col("__is_copy")).drop("__is_copy")
 
 
 # Ids of one group are cut into ranges of 2**ID_RANGE_BITS consecutive values for numbering.

@@ -191,24 +191,21 @@ def appointment_items(src: SourceTables, appointment_ids: DataFrame | None = Non
     s = s.select(F.col("id").alias("__shipment_id"), F.col("shipping_method_id").alias("appointment_id"))
     if appointment_ids is not None:
         s = s.join(appointment_ids.select(F.col(appointment_ids.columns[0]).alias("appointment_id")), "appointment_id", "left_semi")
-    # Copies share their shipment, so one exchange on the shipment id removes them and feeds the join.
-    items = live_lenient(src.shipment_items).repartition("logistics_shipment_id").dropDuplicates(
-        ["logistics_shipment_id", "id"]
-    )
     lb, kg = item_weights("weight_value", "weight_unit")
-    items = items.select(
+    items = live_lenient(src.shipment_items).select(
         F.col("id").alias("__item_id"),
         F.col("logistics_shipment_id").alias("__item_shipment"),
         F.col("external_id").alias("__order_item_id"),
         F.col("logistics_shipment_item_group_id").alias("item_group_id"),
-        F.struct(
-            item_measure_in("length_value", "length_unit", "in").alias("length_in"),
-            item_measure_in("width_value", "width_unit", "in").alias("width_in"),
-            item_measure_in("height_value", "height_unit", "in").alias("height_in"),
-            lb.alias("weight_lb"),
-            kg.alias("weight_kg"),
-        ).alias("dimensions"),
+        item_measure_in("length_value", "length_unit", "in").alias("length_in"),
+        item_measure_in("width_value", "width_unit", "in").alias("width_in"),
+        item_measure_in("height_value", "height_unit", "in").alias("height_in"),
+        lb.alias("weight_lb"),
+        kg.alias("weight_kg"),
     )
+    # Copies share their shipment, so one exchange on the shipment id removes them and feeds the join. Only
+    # numbers are left by now, so they are found by hashing; rows with text would be sorted.
+    items = items.repartition("__item_shipment").dropDuplicates(["__item_shipment", "__item_id"])
     order_items = live_lenient(src.order_items).dropDuplicates(["id"]).select(
         F.col("id").alias("__oi_id"), "fulfillment_product_id"
     )
@@ -216,7 +213,7 @@ def appointment_items(src: SourceTables, appointment_ids: DataFrame | None = Non
     joined = joined.join(order_items, F.col("__order_item_id") == F.col("__oi_id"), "left")
     element = F.struct(
         F.col("__item_id").alias("id"),
-        F.struct("dimensions.*").alias("dimensions"),  # fields are NULL for an itemless shipment, the struct isn't
+        F.struct("length_in", "width_in", "height_in", "weight_lb", "weight_kg").alias("dimensions"),
         F.lit(1).cast("long").alias("quantity"),
         F.col("fulfillment_product_id"),
         F.col("item_group_id"),

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from depotline.operators.maintain import DuplicateKeyError, align_to, append, delete_insert, merge_upsert, purge
+from depotline.operators.nesting import nest_sorted, rank_in_group, without_copies
 
 
 def rows(df):
@@ -45,3 +47,11 @@ def test_align_to_adds_typed_nulls_drops_and_casts(spark):
     out = align_to(df, target)
     assert out.schema.simpleString() == "struct<id:bigint,n:bigint,new:string>"
     assert rows(out) == [(1, 7, None)]
+
+
+def test_copies_are_numbered_and_nested_once(spark):
+    items = spark.createDataFrame([(1, 7), (1, 5), (1, 7), (1, None), (1, None), (2, 7), (2, 7), (None, 3)], "parent long, id long")
+    ranked = rank_in_group(items, "parent", "id").collect()
+    assert sorted(ranked, key=str) == sorted([(1, None, 1), (1, 5, 2), (1, 7, 3), (2, 7, 1), (None, 3, 1)], key=str)
+    nested = without_copies(nest_sorted(items, "parent", F.struct("id"), "items"), "items", "id").collect()
+    assert {row.parent: [item.id for item in row["items"]] for row in nested} == {1: [None, 5, 7], 2: [7], None: [3]}

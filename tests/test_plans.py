@@ -74,6 +74,12 @@ def test_nested_items_share_one_exchange(spark):
     assert plan.count("hashpartitioning(") == 1
 
 
+def test_copies_of_shipment_items_are_found_without_sorting_all_items(spark):
+    src = open_sources(spark, f"{data_root()}/sf0.01")
+    for built in (appointments.appointment_items(src), shipments.shipment_items_nested(src)):
+        assert "SortAggregate" not in plan_text(built)
+
+
 def test_appointment_labels_need_no_join_of_appointments_with_themselves(spark):
     plan = plan_text(appointments.appointment_labels_job(spark, f"{data_root()}/sf0.01"))
     assert plan.count("/appointments.parquet") == 1
